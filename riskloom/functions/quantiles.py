@@ -23,6 +23,38 @@ from pyspark.sql import functions as F
 RANGES = 256
 
 
+def running_sums(df: DataFrame, group_cols: list[str], order_col: str, measures: list[str],
+                 ranges: int = RANGES) -> DataFrame:
+    """Inclusive running sums of ``measures`` per group in ``order_col`` order.
+
+    ``df`` must hold one row per group and distinct ``order_col`` value (an
+    aggregate). Returns those rows with ``cum_<m>`` and ``total_<m>`` per
+    measure. The work is spread over ``ranges`` value ranges per group: the
+    running sum inside a range plus the broadcast totals of earlier ranges.
+    """
+    if not group_cols:
+        out = running_sums(df.withColumn("_all", F.lit(0)), ["_all"], order_col, measures, ranges)
+        return out.drop("_all")
+    probs = [i / ranges for i in range(1, ranges)]
+    bounds = df.groupBy(*group_cols).agg(
+        F.percentile_approx(order_col, probs, 10 * ranges).alias("_bounds"),
+        *[F.sum(m).alias(f"total_{m}") for m in measures])
+    tagged = df.join(F.broadcast(bounds), group_cols).withColumn(
+        "_range", F.size(F.array_distinct(F.filter("_bounds", lambda b: b < F.col(order_col))))).drop("_bounds")
+    range_totals = tagged.groupBy(*group_cols, "_range").agg(*[F.sum(m).alias(f"_rt_{m}") for m in measures])
+    below = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = range_totals.select(
+        *group_cols, "_range",
+        *[F.coalesce(F.sum(f"_rt_{m}").over(below), F.lit(0)).alias(f"_off_{m}") for m in measures])
+    within = Window.partitionBy(*group_cols, "_range").orderBy(order_col).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    joined = tagged.join(F.broadcast(offsets), group_cols + ["_range"])
+    keep = [c for c in df.columns]
+    return joined.select(
+        *keep, *[F.col(f"total_{m}") for m in measures],
+        *[(F.col(f"_off_{m}") + F.sum(m).over(within)).alias(f"cum_{m}") for m in measures])
+
+
 def cumulative_counts(df: DataFrame, group_cols: list[str], value_col: str,
                       weight_col: str | None = None, ranges: int = RANGES) -> DataFrame:
     """Per group and distinct value: ``n`` (count or weight), ``cum`` and ``total``.
@@ -33,21 +65,8 @@ def cumulative_counts(df: DataFrame, group_cols: list[str], value_col: str,
     w = F.col(weight_col) if weight_col else F.lit(1)
     counts = (df.filter(F.col(value_col).isNotNull())
               .groupBy(*group_cols, value_col).agg(F.sum(w).alias("n")))
-    probs = [i / ranges for i in range(1, ranges)]
-    bounds = counts.groupBy(*group_cols).agg(
-        F.percentile_approx(value_col, probs, 10 * ranges).alias("_bounds"),
-        F.sum("n").alias("total"))
-    tagged = counts.join(F.broadcast(bounds), group_cols) if group_cols else counts.crossJoin(F.broadcast(bounds))
-    tagged = tagged.withColumn(
-        "_range", F.size(F.array_distinct(F.filter("_bounds", lambda b: b < F.col(value_col)))))
-    range_totals = tagged.groupBy(*group_cols, "_range").agg(F.sum("n").alias("_range_n"))
-    below = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = range_totals.withColumn("_offset", F.coalesce(F.sum("_range_n").over(below), F.lit(0)))
-    within = Window.partitionBy(*group_cols, "_range").orderBy(value_col).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    return (tagged.join(F.broadcast(offsets.select(*group_cols, "_range", "_offset")), group_cols + ["_range"])
-            .select(*group_cols, value_col, "n", "total",
-                    (F.col("_offset") + F.sum("n").over(within)).alias("cum")))
+    rs = running_sums(counts, group_cols, value_col, ["n"], ranges)
+    return rs.select(*group_cols, value_col, "n", F.col("total_n").alias("total"), F.col("cum_n").alias("cum"))
 
 
 def quantile_cuts_frame(df: DataFrame, group_cols: list[str], value_col: str, q: int,
@@ -82,18 +101,14 @@ def exact_quantiles_frame(df: DataFrame, group_cols: list[str], value_col: str,
                           probs: list[float]) -> DataFrame:
     """``group, p_index, value``: the smallest value whose cumulative share reaches each p."""
     cc = cumulative_counts(df, group_cols, value_col)
-    fracs = [Fraction(p).limit_denominator(100000) for p in probs]
     hits = []
-    for i, fr in enumerate(fracs):
+    for i, p in enumerate(probs):
+        fr = Fraction(p).limit_denominator(100000)
         num, den = fr.numerator, fr.denominator
-        reach = F.expr(f"cum * {den} >= {num} * total")
-        before = F.expr(f"(cum - n) * {den} < {num} * total")
-        hits.append(cc.filter(reach & before).select(*group_cols, F.lit(i).alias("p_index"),
-                                                     F.col(value_col).alias("value")))
-    out = hits[0]
-    for h in hits[1:]:
-        out = out.unionByName(h)
-    return out
+        hit = F.expr(f"cum * {den} >= {num} * total AND (cum - n) * {den} < {num} * total")
+        hits.append(F.when(hit, F.lit(i)))
+    return cc.select(*group_cols, F.col(value_col).alias("value"),
+                     F.explode(F.filter(F.array(*hits), lambda v: v.isNotNull())).alias("p_index"))
 
 
 def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,

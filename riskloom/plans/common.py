@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from riskloom.operators.delinquency import label_performance
 from riskloom.operators.ledger import as_date, distinct_payments
 from riskloom.operators.prepare import application_features, assign_parts
+from riskloom.session import checkpoint_root
 from riskloom.sources.tables import Tables
 
 AS_OF = "2024-12-31"
@@ -46,16 +47,20 @@ class Portfolio:
         """12-month performance label per loan."""
         return label_performance(self.t.loans, self.t.installments, self.ledger, self.as_of)
 
+    @cached_property
+    def features(self) -> DataFrame:
+        """Model features of every distinct application, any date and decision."""
+        return application_features(self.t.applications, self.t.borrowers)
+
     @cached_property
     def sample(self) -> DataFrame:
         """One row per distinct application with features, label, ``oot`` and ``part``."""
-        feats = application_features(self.t.applications, self.t.borrowers)
-        feats = feats.filter(F.col("decision").isin(*MODEL_DECISIONS))
+        feats = self.features.filter(F.col("decision").isin(*MODEL_DECISIONS))
         labels = self.labels.select("app_id", F.col("bad").alias("_loan_bad"))
         joined = feats.join(labels, "app_id", "left")
         bad = F.when(F.col("decision") == "approve", F.col("_loan_bad")).cast("int")
         out = joined.withColumn("bad", bad).drop("_loan_bad")
-        return assign_parts(out, self.oot_from, self.test_share)
+        return self.materialize(assign_parts(out, self.oot_from, self.test_share))
 
     @cached_property
     def labelled(self) -> DataFrame:
@@ -67,5 +72,15 @@ class Portfolio:
         """Labelled rows submitted before the out-of-time period (train and test parts)."""
         return self.labelled.filter(F.col("submitted_at") < F.lit(as_date(self.oot_from)).cast("timestamp_ntz"))
 
+    def materialize(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` to the session's checkpoint folder and read it back.
+
+        Many fitting steps reuse the sample; a reliable checkpoint computes
+        it once, cuts the lineage (so a lost executor does not replay the
+        settlement of every loan) and lives on the shared checkpoint storage.
+        """
+        checkpoint_root(self.spark)
+        return df.checkpoint(eager=True)
+
     def before_oot(self, df: DataFrame, col: str = "submitted_at") -> DataFrame:
         return df.filter(F.col(col) < F.lit(as_date(self.oot_from)).cast("timestamp_ntz"))
