@@ -155,9 +155,10 @@ def month_end_grid(loans: DataFrame, as_of, max_mob: int | None = None,
     n = F.lit(last_index) - (F.year("open_date") * 12 + F.month("open_date"))
     if max_mob is not None:
         n = F.least(n, F.lit(max_mob))
-    grid = (loans.select("loan_id", *keep, n.alias("_n"))
+    extra = [c for c in keep if c != "open_date"]
+    grid = (loans.select("loan_id", "open_date", *extra, n.alias("_n"))
             .filter(F.col("_n") >= 0)
-            .select("loan_id", *keep, F.explode(F.sequence(F.lit(0), F.col("_n"))).alias("mob")))
+            .select("loan_id", "open_date", *extra, F.explode(F.sequence(F.lit(0), F.col("_n"))).alias("mob")))
     return grid.select(
         "loan_id",
         F.last_day(F.add_months(F.trunc("open_date", "month"), F.col("mob"))).alias("s"),

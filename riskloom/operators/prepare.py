@@ -128,11 +128,12 @@ def impute(train: DataFrame, df: DataFrame, numeric: list[str], categorical: lis
     alphabetically. NaN and infinities count as missing. Adds
     ``<feature>_missing`` flags (1 when the original value was missing).
     """
-    medians = exact_quantiles(
-        train.select(*[F.struct(F.lit(c).alias("feature"), finite(c).alias("x")) for c in numeric])
-        .select(F.explode(F.array(*[F.col(f"col{i + 1}") for i in range(len(numeric))])).alias("v"))
-        .select("v.feature", "v.x").filter(F.col("x").isNotNull()),
-        ["feature"], "x", probs=[0.5]) if numeric else {}
+    medians = {}
+    if numeric:
+        long = (train.select(F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), finite(c).alias("x"))
+                                                for c in numeric])).alias("v"))
+                .select("v.feature", "v.x").filter(F.col("x").isNotNull()))
+        medians = exact_quantiles(long, ["feature"], "x", probs=[0.5])
     fills: dict[str, object] = {f: (medians.get((f,), [None]) or [None])[0] for f in numeric}
     for c in categorical:
         top = (train.filter(F.col(c).isNotNull()).groupBy(c).count()
@@ -188,14 +189,22 @@ def rebalance(df: DataFrame, y: str = "bad", good_per_bad: float = 5.0, id_col:
               salt: str = "rebalance") -> DataFrame:
     """Keep every bad and a hashed share of goods, weighted back to the population.
 
-    ``rate = min(1, good_per_bad * bads / goods)``; a good is kept when a hash
-    of its id falls below the rate, so the same input gives the same rows;
-    kept goods weigh ``1 / rate``.
+    ``rate = min(1, good_per_bad * bads / goods)``. Goods are ranked by a hash
+    of their id and the first ``rate`` share is kept (the cut is an exact
+    quantile of the hash), so the same input always gives the same rows and
+    the kept count matches ``rate * goods``. Kept goods weigh ``1 / rate``.
     """
     counts = df.groupBy().agg(F.sum(F.when(F.col(y) == 1, 1).otherwise(0)).alias("bads"),
                               F.sum(F.when(F.col(y) == 0, 1).otherwise(0)).alias("goods")).first()
     bads, goods = int(counts["bads"] or 0), int(counts["goods"] or 0)
     rate = 1.0 if goods == 0 else min(1.0, good_per_bad * bads / goods)
-    kept = df.filter((F.col(y) == 1) | ((F.col(y) == 0) & (unit_hash(id_col, salt=salt) < rate)))
+    h = F.xxhash64(F.lit(salt), F.col(id_col))
+    hashed = df.withColumn("_h", h)
+    if rate < 1.0:
+        cut = exact_quantiles(hashed.filter(F.col(y) == 0).select("_h"), [], "_h", [rate]).get((), [None])[0]
+        keep_good = F.col("_h") <= F.lit(cut)
+    else:
+        keep_good = F.lit(True)
+    kept = hashed.filter((F.col(y) == 1) | ((F.col(y) == 0) & keep_good))
     return kept.select(id_col, F.col(y).cast("int").alias(y),
                        F.when(F.col(y) == 1, 1.0).otherwise(1.0 / rate).alias("weight"))
