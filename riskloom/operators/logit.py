@@ -1,8 +1,8 @@
 """Logistic regression by iteratively reweighted least squares on Spark.
 
-Each Newton step is one distributed aggregate that returns the gradient and
-the Hessian (``k + 1`` by ``k + 1`` for ``k`` features); only those small
-matrices reach the driver. WOE-encoded rows repeat heavily, so the input is
+Each Newton step is one distributed pass in which every task returns its
+share of the gradient and the Hessian (``k + 1`` by ``k + 1`` for ``k``
+features); only those small matrices reach the driver. WOE-encoded rows repeat heavily, so the input is
 first compressed to distinct ``(x..., y)`` rows with summed weights and
 cached, which makes every iteration (and every stepwise candidate) cheap
 while the deviance and counts still refer to the original rows.
@@ -13,10 +13,17 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import sys
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Newton steps evaluate partitions in Python workers; ship this module by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @dataclass
 class LogitFit:
@@ -57,18 +64,45 @@ def compress(df: DataFrame, cols: list[str], y: str, weight: str | None = None)
             .groupBy(*cols, y).agg(F.sum(w).alias("_w"), F.count(F.lit(1)).alias("_n")))
 
 
-def _eta(cols, beta) -> Column:
-    e = F.lit(float(beta[0]))
-    for c, b in zip(cols, beta[1:]):
-        e = e + F.col(c) * F.lit(float(b))
-    return e
+def _partial_sums(comp: DataFrame, cols: list[str], y: str, beta: np.ndarray):
+    """Gradient, Hessian and log-likelihood at ``beta``, summed over partitions.
+
+    Each task evaluates its rows with NumPy on Arrow batches and returns one
+    small row of partial sums; only ``k + 1`` by ``k + 1`` numbers per task
+    reach the driver.
+    """
+    b = [float(v) for v in beta]
+    k1 = len(cols) + 1
+
+    def partials(batches):
+        g = np.zeros(k1)
+        h = np.zeros((k1, k1))
+        ll = 0.0
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = np.column_stack([np.ones(len(pdf))] + [pdf[c].to_numpy(dtype=float) for c in cols])
+            w = pdf["_w"].to_numpy(dtype=float)
+            yy = pdf[y].to_numpy(dtype=float)
+            eta = x @ np.asarray(b)
+            p = 1.0 / (1.0 + np.exp(-eta))
+            g += x.T @ (w * (yy - p))
+            h += (x * (w * p * (1.0 - p))[:, None]).T @ x
+            pc = np.clip(p, 1e-300, 1.0)
+            qc = np.clip(1.0 - p, 1e-300, 1.0)
+            ll += float(np.sum(w * np.where(yy == 1.0, np.log(pc), np.log(qc))))
+        yield pd.DataFrame({"g": [g.tolist()], "h": [h.ravel().tolist()], "ll": [ll]})
+
+    rows = comp.select(*cols, y, "_w").mapInPandas(partials, "g array<double>, h array<double>, ll double").collect()
+    grad = np.sum([np.asarray(r["g"]) for r in rows], axis=0) if rows else np.zeros(k1)
+    hess = np.sum([np.asarray(r["h"]).reshape(k1, k1) for r in rows], axis=0) if rows else np.zeros((k1, k1))
+    return grad, hess, float(sum(r["ll"] for r in rows))
 
 
 def fit_compressed(comp: DataFrame, cols: list[str], y: str, max_iter: int = 30, tol: float = 1e-9) -> LogitFit:
     """Newton-Raphson on a compressed frame (see :func:`compress`)."""
     k = len(cols)
     beta = np.zeros(k + 1)
-    xs = [F.lit(1.0)] + [F.col(c).cast("double") for c in cols]
     yv = F.col(y).cast("double")
     info = comp.agg(F.sum("_w").alias("w"), F.sum(F.col("_w") * yv).alias("wy"), F.sum("_n").alias("n")).first()
     total_w, total_wy, n_rows = float(info["w"] or 0), float(info["wy"] or 0), int(info["n"] or 0)
@@ -76,43 +110,21 @@ def fit_compressed(comp: DataFrame, cols: list[str], y: str, max_iter: int = 30,
         raise ValueError("logistic fit needs both classes among the rows")
     # Start from the intercept-only solution.
     beta[0] = math.log(total_wy / (total_w - total_wy))
-    hess = np.eye(k + 1)
     converged, it = False, 0
     for it in range(1, max_iter + 1):
-        eta = _eta(cols, beta)
-        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
-        wv = F.col("_w") * p * (F.lit(1.0) - p)
-        resid = F.col("_w") * (yv - p)
-        aggs = [F.sum(resid * xs[i]).alias(f"g{i}") for i in range(k + 1)]
-        aggs += [F.sum(wv * xs[i] * xs[j]).alias(f"h{i}_{j}") for i in range(k + 1) for j in range(i, k + 1)]
-        r = comp.agg(*aggs).first()
-        grad = np.array([r[f"g{i}"] or 0.0 for i in range(k + 1)])
-        hess = np.zeros((k + 1, k + 1))
-        for i in range(k + 1):
-            for j in range(i, k + 1):
-                hess[i, j] = hess[j, i] = r[f"h{i}_{j}"] or 0.0
+        grad, hess, _ = _partial_sums(comp, cols, y, beta)
         step = np.linalg.lstsq(hess, grad, rcond=None)[0]
         beta = beta + step
         if np.max(np.abs(step)) < tol:
             converged = True
             break
-    # Deviance and Hessian at the final coefficients.
-    eta = _eta(cols, beta)
-    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
-    wv = F.col("_w") * p * (F.lit(1.0) - p)
-    loglik = F.when(yv == 1, F.log(F.greatest(p, F.lit(1e-300)))).otherwise(F.log(F.greatest(1 - p, F.lit(1e-300))))
-    aggs = [F.sum(F.col("_w") * loglik).alias("ll")]
-    aggs += [F.sum(wv * xs[i] * xs[j]).alias(f"h{i}_{j}") for i in range(k + 1) for j in range(i, k + 1)]
-    r = comp.agg(*aggs).first()
-    for i in range(k + 1):
-        for j in range(i, k + 1):
-            hess[i, j] = hess[j, i] = r[f"h{i}_{j}"] or 0.0
+    _, hess, ll = _partial_sums(comp, cols, y, beta)
     try:
         cov = np.linalg.inv(hess)
         se = np.sqrt(np.maximum(np.diag(cov), 0.0))
     except np.linalg.LinAlgError:
         se = np.full(k + 1, float("inf"))
-    return LogitFit(list(cols), beta, se, float(-2.0 * (r["ll"] or 0.0)), n_rows, it, converged)
+    return LogitFit(list(cols), beta, se, float(-2.0 * ll), n_rows, it, converged)
 
 
 def fit_logit(df: DataFrame, cols: list[str], y: str = "bad", weight: str | None = None,

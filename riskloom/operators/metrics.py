@@ -38,7 +38,8 @@ def ks_auc(df: DataFrame, score: str, y: str = "bad", by: list[str] | None = Non
     src = df if by else df.withColumn("_all", F.lit(0))
     src = src.withColumn("_s", -F.col(score) if higher_is_riskier else F.col(score))
     sd = score_distribution(src, "_s", y, groups)
-    gap = F.abs(F.col("cum_bads") / F.col("total_bads") - F.col("cum_goods") / F.col("total_goods"))
+    gap = F.abs(F.try_divide(F.col("cum_bads"), F.col("total_bads"))
+                - F.try_divide(F.col("cum_goods"), F.col("total_goods")))
     # pairs where the bad has the lower (riskier) score, plus half of ties
     auc_term = F.col("bads") * ((F.col("total_goods") - F.col("cum_goods")) + 0.5 * F.col("goods"))
     rows = sd.select(*groups, "_s", "total_bads", "total_goods", gap.alias("_gap"), auc_term.alias("_auc"))
@@ -50,7 +51,7 @@ def ks_auc(df: DataFrame, score: str, y: str = "bad", by: list[str] | None = Non
           .groupBy(*groups).agg(F.min("_s").alias("_at")))
     agg = per.join(at, groups, "left")
     one_class = (F.col("bads") == 0) | (F.col("_goods") == 0)
-    auc = F.when(~one_class, F.col("_auc_sum") / (F.col("bads") * F.col("_goods")))
+    auc = F.when(~one_class, F.try_divide(F.col("_auc_sum"), F.col("bads") * F.col("_goods")))
     at_score = -F.col("_at") if higher_is_riskier else F.col("_at")
     return agg.select(*by, (F.col("bads") + F.col("_goods")).cast("long").alias("n"),
                       F.col("bads").cast("long").alias("bads"),
