@@ -2,7 +2,8 @@
 
 Each Newton step is one distributed pass in which every task returns its
 share of the gradient and the Hessian (``k + 1`` by ``k + 1`` for ``k``
-features); only those small matrices reach the driver. WOE-encoded rows repeat heavily, so the input is
+features); only those small matrices reach the driver. Several models (the
+candidate moves of a stepwise step) share each pass. WOE-encoded rows repeat heavily, so the input is
 first compressed to distinct ``(x..., y)`` rows with summed weights and
 cached, which makes every iteration (and every stepwise candidate) cheap
 while the deviance and counts still refer to the original rows.
@@ -64,67 +65,125 @@ def compress(df: DataFrame, cols: list[str], y: str, weight: str | None = None)
             .groupBy(*cols, y).agg(F.sum(w).alias("_w"), F.count(F.lit(1)).alias("_n")))
 
 
-def _partial_sums(comp: DataFrame, cols: list[str], y: str, beta: np.ndarray):
-    """Gradient, Hessian and log-likelihood at ``beta``, summed over partitions.
+def _partial_sums(comp: DataFrame, cols: list[str], y: str, models: list[tuple[list[int], np.ndarray]]):
+    """Gradient, Hessian and log-likelihood of several models in one pass.
 
-    Each task evaluates its rows with NumPy on Arrow batches and returns one
-    small row of partial sums; only ``k + 1`` by ``k + 1`` numbers per task
-    reach the driver.
+    ``models`` holds ``(column indexes into cols, beta)`` pairs; each task
+    evaluates every model on its rows with NumPy over Arrow batches and
+    returns one small row of partial sums per model, so a whole set of
+    candidate fits (a stepwise step) costs one scan of the compressed frame
+    per Newton iteration, and only ``k + 1`` by ``k + 1`` numbers per model and
+    task reach the driver.
     """
-    b = [float(v) for v in beta]
-    k1 = len(cols) + 1
+    specs = [([int(i) for i in idx], [float(v) for v in beta]) for idx, beta in models]
 
     def partials(batches):
-        g = np.zeros(k1)
-        h = np.zeros((k1, k1))
-        ll = 0.0
+        acc = [None] * len(specs)
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            x = np.column_stack([np.ones(len(pdf))] + [pdf[c].to_numpy(dtype=float) for c in cols])
+            full = np.column_stack([np.ones(len(pdf))] + [pdf[c].to_numpy(dtype=float) for c in cols])
             w = pdf["_w"].to_numpy(dtype=float)
             yy = pdf[y].to_numpy(dtype=float)
-            eta = x @ np.asarray(b)
-            p = 1.0 / (1.0 + np.exp(-eta))
-            g += x.T @ (w * (yy - p))
-            h += (x * (w * p * (1.0 - p))[:, None]).T @ x
-            pc = np.clip(p, 1e-300, 1.0)
-            qc = np.clip(1.0 - p, 1e-300, 1.0)
-            ll += float(np.sum(w * np.where(yy == 1.0, np.log(pc), np.log(qc))))
-        yield pd.DataFrame({"g": [g.tolist()], "h": [h.ravel().tolist()], "ll": [ll]})
-
-    rows = comp.select(*cols, y, "_w").mapInPandas(partials, "g array<double>, h array<double>, ll double").collect()
-    grad = np.sum([np.asarray(r["g"]) for r in rows], axis=0) if rows else np.zeros(k1)
-    hess = np.sum([np.asarray(r["h"]).reshape(k1, k1) for r in rows], axis=0) if rows else np.zeros((k1, k1))
-    return grad, hess, float(sum(r["ll"] for r in rows))
-
-
-def fit_compressed(comp: DataFrame, cols: list[str], y: str, max_iter: int = 30, tol: float = 1e-9) -> LogitFit:
-    """Newton-Raphson on a compressed frame (see :func:`compress`)."""
-    k = len(cols)
-    beta = np.zeros(k + 1)
+            for m, (idx, b) in enumerate(specs):
+                x = full[:, [0] + [i + 1 for i in idx]]
+                p = 1.0 / (1.0 + np.exp(-(x @ np.asarray(b))))
+                g = x.T @ (w * (yy - p))
+                h = (x * (w * p * (1.0 - p))[:, None]).T @ x
+                pc = np.clip(p, 1e-300, 1.0)
+                qc = np.clip(1.0 - p, 1e-300, 1.0)
+                ll = float(np.sum(w * np.where(yy == 1.0, np.log(pc), np.log(qc))))
+                if acc[m] is None:
+                    acc[m] = [g, h, ll]
+                else:
+                    acc[m][0] += g
+                    acc[m][1] += h
+                    acc[m][2] += ll
+        ms, gs, hs, lls = [], [], [], []
+        for m, a in enumerate(acc):
+            if a is not None:
+                ms.append(m)
+                gs.append(a[0].tolist())
+                hs.append(a[1].ravel().tolist())
+                lls.append(a[2])
+        yield pd.DataFrame({"m": ms, "g": gs, "h": hs, "ll": lls})
+
+    rows = (comp.select(*cols, y, "_w")
+            .mapInPandas(partials, "m int, g array<double>, h array<double>, ll double").collect())
+    out = []
+    for m, (idx, _) in enumerate(specs):
+        k1 = len(idx) + 1
+        out.append([np.zeros(k1), np.zeros((k1, k1)), 0.0])
+    for r in rows:
+        o = out[r["m"]]
+        k1 = len(o[0])
+        o[0] = o[0] + np.asarray(r["g"])
+        o[1] = o[1] + np.asarray(r["h"]).reshape(k1, k1)
+        o[2] += float(r["ll"])
+    return out
+
+
+def _class_totals(comp: DataFrame, y: str) -> tuple[float, float, int]:
     yv = F.col(y).cast("double")
     info = comp.agg(F.sum("_w").alias("w"), F.sum(F.col("_w") * yv).alias("wy"), F.sum("_n").alias("n")).first()
     total_w, total_wy, n_rows = float(info["w"] or 0), float(info["wy"] or 0), int(info["n"] or 0)
     if total_w == 0 or total_wy <= 0 or total_wy >= total_w:
         raise ValueError("logistic fit needs both classes among the rows")
-    # Start from the intercept-only solution.
-    beta[0] = math.log(total_wy / (total_w - total_wy))
-    converged, it = False, 0
-    for it in range(1, max_iter + 1):
-        grad, hess, _ = _partial_sums(comp, cols, y, beta)
-        step = np.linalg.lstsq(hess, grad, rcond=None)[0]
-        beta = beta + step
-        if np.max(np.abs(step)) < tol:
-            converged = True
+    return total_w, total_wy, n_rows
+
+
+def fit_many(comp: DataFrame, col_sets: list[list[str]], y: str, max_iter: int = 30, tol: float = 1e-9,
+             totals: tuple | None = None, starts: list | None = None) -> list[LogitFit]:
+    """Newton-Raphson for several feature sets in lockstep on a compressed frame.
+
+    Every iteration is one distributed pass that updates all models not yet
+    converged; a converged model takes one more pass for its final Hessian
+    and deviance. ``starts`` optionally gives each model's starting
+    coefficients (intercept first), e.g. a neighbouring model's solution.
+    """
+    total_w, total_wy, n_rows = totals or _class_totals(comp, y)
+    cols = sorted({c for cs in col_sets for c in cs})
+    pos = {c: i for i, c in enumerate(cols)}
+    idxs = [[pos[c] for c in cs] for cs in col_sets]
+    betas = []
+    for m, cs in enumerate(col_sets):
+        if starts is not None and starts[m] is not None:
+            b = np.asarray(starts[m], dtype=float).copy()
+        else:
+            b = np.zeros(len(cs) + 1)
+            b[0] = math.log(total_wy / (total_w - total_wy))  # intercept-only solution
+        betas.append(b)
+    iters = [0] * len(col_sets)
+    pending = [False] * len(col_sets)
+    converged = [False] * len(col_sets)
+    fits: list = [None] * len(col_sets)
+    while True:
+        active = [m for m in range(len(col_sets)) if fits[m] is None]
+        if not active:
             break
-    _, hess, ll = _partial_sums(comp, cols, y, beta)
-    try:
-        cov = np.linalg.inv(hess)
-        se = np.sqrt(np.maximum(np.diag(cov), 0.0))
-    except np.linalg.LinAlgError:
-        se = np.full(k + 1, float("inf"))
-    return LogitFit(list(cols), beta, se, float(-2.0 * ll), n_rows, it, converged)
+        sums = _partial_sums(comp, cols, y, [(idxs[m], betas[m]) for m in active])
+        for m, (grad, hess, ll) in zip(active, sums):
+            if pending[m]:
+                try:
+                    se = np.sqrt(np.maximum(np.diag(np.linalg.inv(hess)), 0.0))
+                except np.linalg.LinAlgError:
+                    se = np.full(len(betas[m]), float("inf"))
+                fits[m] = LogitFit(list(col_sets[m]), betas[m], se, float(-2.0 * ll), n_rows, iters[m], converged[m])
+                continue
+            step = np.linalg.lstsq(hess, grad, rcond=None)[0]
+            betas[m] = betas[m] + step
+            iters[m] += 1
+            if np.max(np.abs(step)) < tol:
+                converged[m] = True
+                pending[m] = True
+            elif iters[m] >= max_iter:
+                pending[m] = True
+    return fits
+
+
+def fit_compressed(comp: DataFrame, cols: list[str], y: str, max_iter: int = 30, tol: float = 1e-9) -> LogitFit:
+    """Newton-Raphson on a compressed frame (see :func:`compress`)."""
+    return fit_many(comp, [list(cols)], y, max_iter, tol)[0]
 
 
 def fit_logit(df: DataFrame, cols: list[str], y: str = "bad", weight: str | None = None,
@@ -153,21 +212,25 @@ def stepwise(df: DataFrame, candidates: list[str], y: str = "bad", criterion: st
             k = len(fit.features) + 1
             return fit.deviance + (2 * k if criterion == "aic" else math.log(max(n_rows, 1)) * k)
 
+        totals = _class_totals(comp, y)
         included: list[str] = []
-        current = fit_compressed(comp, [], y)
+        current = fit_many(comp, [[]], y, totals=totals)[0]
         best_val = crit(current)
         log = []
         for step in range(1, max_steps + 1):
             moves = []
             for f in sorted(candidates):
                 if f in included:
-                    trial = [c for c in included if c != f]
-                    moves.append(("remove", f, trial))
+                    moves.append(("remove", f, [c for c in included if c != f]))
                 else:
                     moves.append(("add", f, included + [f]))
+            # Warm start each move from the current solution: Newton then
+            # needs a few passes instead of a cold start's six or seven.
+            now = dict(zip(current.features, current.coef[1:]))
+            starts = [np.array([current.coef[0]] + [now.get(c, 0.0) for c in cols]) for _, _, cols in moves]
+            fits = fit_many(comp, [cols for _, _, cols in moves], y, totals=totals, starts=starts)
             best = None
-            for action, f, cols in moves:
-                fit = fit_compressed(comp, cols, y)
+            for (action, f, cols), fit in zip(moves, fits):
                 v = crit(fit)
                 if best is None or v < best[0] - 1e-12 or (abs(v - best[0]) <= 1e-12 and f < best[2]):
                     best = (v, action, f, cols, fit)
