@@ -112,21 +112,26 @@ class Scorecard:
         scored = df.select(*cols)
         return scored.withColumn("pd", self.pd_expr(F.col("score"))).withColumn("grade", grade_expr(F.col("score")))
 
-    def reasons(self, df: DataFrame, keep: list[str], k: int = 3) -> DataFrame:
-        """Top ``k`` features by points lost against their best bin: ``keep..., reasons``.
+    def reasons_expr(self, k: int = 3) -> Column:
+        """Top ``k`` features by points lost against their best bin, as an array of ``(loss, feature)``.
 
-        ``reasons`` is an array of ``(loss, feature)`` structs, largest loss
-        first and feature name first on ties; only positive losses count.
+        Largest loss first, feature name first on ties; only positive losses count.
         """
         items = []
         for f in self.features:
-            best = max(self.bin_points(f).values()) if self.bin_points(f) else 0.0
+            pts = self.bin_points(f)
+            best = max(pts.values()) if pts else 0.0
             loss = F.lit(float(best)) - self.points_expr(f)
             items.append(F.struct((-loss).alias("neg_loss"), F.lit(f).alias("feature")))
+        if not items:
+            return F.array().cast("array<struct<loss:double,feature:string>>")
         arr = F.sort_array(F.filter(F.array(*items), lambda s: s["neg_loss"] < 0))
-        top = F.slice(arr, 1, k)
-        return df.select(*keep, F.transform(top, lambda s: F.struct((-s["neg_loss"]).alias("loss"),
-                                                                    s["feature"].alias("feature"))).alias("reasons"))
+        return F.transform(F.slice(arr, 1, k), lambda s: F.struct((-s["neg_loss"]).alias("loss"),
+                                                                   s["feature"].alias("feature")))
+
+    def reasons(self, df: DataFrame, keep: list[str], k: int = 3) -> DataFrame:
+        """``keep..., reasons`` with the array of :meth:`reasons_expr`."""
+        return df.select(*keep, self.reasons_expr(k).alias("reasons"))
 
 
 def grade_expr(score: Column) -> Column:
