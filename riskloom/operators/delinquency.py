@@ -95,13 +95,15 @@ def vintage(snaps: DataFrame, thresholds=(30, 60, 90)) -> DataFrame:
     return run.groupBy("open_month", "product_code", "mob").agg(*aggs)
 
 
-def behaviour_features(snaps: DataFrame) -> DataFrame:
+def behaviour_features(snaps: DataFrame, keep=()) -> DataFrame:
     """Trailing delinquency behaviour per loan and month end.
 
     worst DPD over the last 3, 6 and 12 MOBs, months late in the last 6,
     the current late streak, months since the last late month end and the
-    balance relative to three snapshots earlier.
+    balance relative to three snapshots earlier. ``keep`` snapshot columns
+    are passed through.
     """
+    keep = [c for c in keep if c not in ("loan_id", "snapshot_date", "mob", "dpd", "balance_cents")]
     by_loan = Window.partitionBy("loan_id").orderBy("mob")
 
     def trailing(n):
@@ -110,10 +112,10 @@ def behaviour_features(snaps: DataFrame) -> DataFrame:
     upto = by_loan.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     late = F.col("dpd") > 0
     rn = F.row_number().over(by_loan)
-    base = snaps.select("loan_id", "snapshot_date", "mob", "dpd", "balance_cents",
+    base = snaps.select("loan_id", "snapshot_date", "mob", "dpd", "balance_cents", *keep,
                         rn.alias("_rn"))
     feats = base.select(
-        "loan_id", "snapshot_date", "mob", "dpd", "balance_cents", "_rn",
+        "loan_id", "snapshot_date", "mob", "dpd", "balance_cents", *keep, "_rn",
         F.max("dpd").over(trailing(3)).alias("worst_dpd_3"),
         F.max("dpd").over(trailing(6)).alias("worst_dpd_6"),
         F.max("dpd").over(trailing(12)).alias("worst_dpd_12"),
@@ -132,18 +134,21 @@ def behaviour_features(snaps: DataFrame) -> DataFrame:
         .cast("int").alias("late_streak"),
         (F.col("mob") - F.col("_last_late_mob")).cast("int").alias("months_since_late"),
         F.when(F.col("_balance_3") != 0, F.col("balance_cents") / F.col("_balance_3")).alias("balance_ratio"),
+        *keep,
     )
 
 
-def collection_labels(snaps: DataFrame, horizon: int = 3) -> DataFrame:
+def collection_labels(snaps: DataFrame, horizon: int = 3, keep=()) -> DataFrame:
     """Outcome of every overdue snapshot ``horizon`` month ends later.
 
     cured (DPD 0), improved (lower bucket), unchanged or worse; null with
-    ``observed`` false when that snapshot lies beyond the data.
+    ``observed`` false when that snapshot lies beyond the data. ``keep``
+    snapshot columns are passed through.
     """
+    keep = [c for c in keep if c not in ("loan_id", "snapshot_date", "mob", "dpd", "bucket")]
     w = Window.partitionBy("loan_id").orderBy("mob")
     ahead = snaps.select(
-        "loan_id", "snapshot_date", "mob", "dpd", "bucket",
+        "loan_id", "snapshot_date", "mob", "dpd", "bucket", *keep,
         F.lead("mob", horizon).over(w).alias("_mob_after"),
         F.lead("dpd", horizon).over(w).alias("_dpd_after"),
         F.lead("bucket", horizon).over(w).alias("_bucket_after"),
@@ -157,7 +162,7 @@ def collection_labels(snaps: DataFrame, horizon: int = 3) -> DataFrame:
                .otherwise("worse"))
     return ahead.select("loan_id", "snapshot_date", "bucket",
                         bucket_after.cast("int").alias("bucket_after"),
-                        outcome.alias("outcome"), seen.alias("observed"))
+                        outcome.alias("outcome"), seen.alias("observed"), *keep)
 
 
 def recovery_curve(settled: DataFrame, as_of, days=(30, 60, 90, 180)) -> DataFrame:

@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import os
+
+from riskloom.operators import contacts as ct
 from riskloom.operators import delinquency as dq
+from riskloom.operators.autocard import LOG_SCHEMA, ScorecardEstimator
 from riskloom.operators.ledger import settle_installments
+from riskloom.operators.scorecard import save_scorecard
 from riskloom.plans.common import AS_OF, Portfolio
+from riskloom.sources.sinks import default_path
 
 
 def delinquency_snapshots(spark: SparkSession, data_dir: str, as_of: str = AS_OF, max_mob: int | None = 36) -> DataFrame:
@@ -74,3 +80,78 @@ def portfolio_summary(spark: SparkSession, data_dir: str, as_of: str = AS_OF) ->
 
 
 
+
+
+def promise_kept_rate(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Per agent and month: promises to pay, how many were kept and the cents promised and paid."""
+    p = Portfolio(spark, data_dir, as_of)
+    return ct.promise_kept_rate(ct.promise_outcomes(p.t.collection_actions, p.ledger, as_of))
+
+
+def contact_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per action type and outcome: share of contacts followed by a payment within seven days."""
+    p = Portfolio(spark, data_dir)
+    return ct.contact_effectiveness(p.t.collection_actions, p.ledger, 7)
+
+
+SAMPLE_FEATURES = ["dpd", "worst_dpd_6", "months_late_6", "late_streak", "balance_ratio", "actions_30",
+                   "promises_30", "broken_promises"]
+
+
+def collections_sample_frame(p: Portfolio, horizon: int = 3) -> DataFrame:
+    """Overdue (1-90 DPD) snapshots with an observed outcome, behaviour and contact features.
+
+    ``target`` is 1 unless the account cured ``horizon`` months later;
+    ``part`` splits by loan (``loan_id mod 10 < 7`` trains), so every
+    snapshot of a loan lies in one part. Features use only what was known
+    at the snapshot day.
+    """
+    snaps = dq.delinquency_snapshots(p.t.loans, p.t.installments, p.ledger, p.as_of, None)
+    # Behaviour and outcome come from windows over the same per-loan order.
+    beh = dq.behaviour_features(snaps.withColumn("dpd_now", F.col("dpd")), keep=("dpd_now", "bucket"))
+    lab = dq.collection_labels(beh.withColumnRenamed("dpd_now", "dpd"), horizon,
+                               keep=("worst_dpd_6", "months_late_6", "late_streak", "balance_ratio"))
+    rows = lab.filter(F.col("observed")).join(
+        snaps.select("loan_id", "snapshot_date", "dpd"), ["loan_id", "snapshot_date"]) \
+        .filter(F.col("dpd").between(1, 90))
+    promises = ct.promise_outcomes(p.t.collection_actions, p.ledger)
+    contacts = ct.contact_features(rows.select("loan_id", "snapshot_date"), p.t.collection_actions, promises, 30)
+    out = rows.join(contacts, ["loan_id", "snapshot_date"], "left")
+    return out.select(
+        "loan_id", "snapshot_date", F.col("dpd").cast("int").alias("dpd"), "worst_dpd_6", "months_late_6",
+        "late_streak", "balance_ratio",
+        F.coalesce(F.col("actions_30"), F.lit(0)).cast("long").alias("actions_30"),
+        F.coalesce(F.col("promises_30"), F.lit(0)).cast("long").alias("promises_30"),
+        F.coalesce(F.col("broken_promises"), F.lit(0)).cast("long").alias("broken_promises"),
+        F.when(F.col("outcome") == "cured", 0).otherwise(1).cast("int").alias("target"),
+        F.when(F.pmod(F.col("loan_id"), F.lit(10)) < 7, "train").otherwise("test").alias("part"))
+
+
+def collection_sample(spark: SparkSession, data_dir: str, as_of: str = AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Write and return the collections modelling sample."""
+    p = Portfolio(spark, data_dir, as_of)
+    path = default_path(spark, "collection_sample", out_dir)
+    collections_sample_frame(p).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def fit_collection_card(spark: SparkSession, data_dir: str, as_of: str = AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Fit a card ranking overdue accounts by chance to cure; score the test snapshots.
+
+    The sample is written, the card is fitted on the train loans (target 1 =
+    not cured, so a higher score is likelier to cure) and saved with its
+    decision log.
+    """
+    p = Portfolio(spark, data_dir, as_of)
+    root = default_path(spark, "collection_card", out_dir)
+    collections_sample_frame(p).write.mode("overwrite").parquet(os.path.join(root, "sample"))
+    sample = spark.read.parquet(os.path.join(root, "sample"))
+    model = ScorecardEstimator(labelCol="target", numericCols=SAMPLE_FEATURES, maxBins=10).fit(
+        sample.filter(F.col("part") == "train"))
+    save_scorecard(model.card, spark, os.path.join(root, "card"))
+    spark.createDataFrame(model.log or [], LOG_SCHEMA).coalesce(1).write.mode("overwrite") \
+        .parquet(os.path.join(root, "decisions"))
+    card = model.card
+    return sample.filter(F.col("part") == "test").select(
+        "loan_id", "snapshot_date", card.score_expr().alias("score")) \
+        .withColumn("pd", card.pd_expr(F.col("score")))
