@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
-from riskloom.session import table_root
+from riskloom.session import checkpoint_root, table_root
 
 
 def default_path(spark: SparkSession, name: str, out_dir: str | None) -> str:
@@ -40,3 +42,56 @@ def write_scores(df: DataFrame, path: str, partition_by: str = "submitted_month"
     write_partitions(df.select(*cols), path, [partition_by])
     out = df.sparkSession.read.parquet(path)
     return out.select(*cols)
+
+
+def _existing(spark: SparkSession, path: str, partition_col: str, values: list) -> DataFrame | None:
+    """Rows of the table at ``path`` in the given partitions, or None when the table does not exist yet."""
+    try:
+        table = spark.read.parquet(path)
+    except AnalysisException:
+        return None
+    return table.filter(F.col(partition_col).isin(values))
+
+
+def append_new(df: DataFrame, path: str, key: list[str], partition_col: str) -> int:
+    """Append the rows of ``df`` whose ``key`` is not yet in the table; returns how many were added.
+
+    Only the partitions the new rows fall into are read, so the cost follows
+    the batch, not the table. Replaying a batch (after a restart) adds
+    nothing, which makes a streaming sink built on it exactly-once.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    batch = df.dropDuplicates(key)
+    values = [r[0] for r in batch.select(partition_col).distinct().collect()]
+    if not values:
+        return 0
+    old = _existing(spark, path, partition_col, values)
+    new = batch if old is None else batch.join(old.select(*key), key, "left_anti")
+    new = new.checkpoint(eager=True)
+    added = new.count()
+    if added:
+        new.select(*df.columns).repartition(partition_col).write.mode("append") \
+            .partitionBy(partition_col).parquet(path)
+    return added
+
+
+def upsert(df: DataFrame, path: str, key: list[str], partition_col: str) -> None:
+    """Merge ``df`` into the table by ``key``: matched rows are replaced, new rows inserted.
+
+    Only the partitions holding the incoming rows are rewritten (dynamic
+    partition overwrite); the merged partitions are checkpointed first so
+    the write never reads the files it replaces. Merging the same rows
+    twice leaves the table unchanged.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    batch = df.dropDuplicates(key)
+    values = [r[0] for r in batch.select(partition_col).distinct().collect()]
+    if not values:
+        return
+    old = _existing(spark, path, partition_col, values)
+    merged = batch if old is None else old.join(batch.select(*key), key, "left_anti") \
+        .select(*df.columns).unionByName(batch.select(*df.columns))
+    merged = merged.checkpoint(eager=True)
+    write_partitions(merged, path, [partition_col])
