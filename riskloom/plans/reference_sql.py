@@ -1,8 +1,10 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return.
 
-Each ``sql/<name>.sql`` file is an independent, straightforward statement of
-a job's result over the raw tables registered as views under their names.
-The test suite runs it with DuckDB and compares it with the Spark job.
+Each statement is an independent, straightforward formulation of a job's
+result over the raw tables registered as views under their names. The test
+suite runs it with DuckDB and compares it with the Spark job. Statements are
+either ``sql/<name>.sql`` files or composed below from shared fragments
+(distinct payments, the schedule, month-end snapshots and 12-month labels).
 """
 
 from __future__ import annotations
@@ -10,12 +12,314 @@ from __future__ import annotations
 import os
 
 _HERE = os.path.join(os.path.dirname(__file__), "sql")
+AS_OF = "DATE '2024-12-31'"
+
+
+def _snapshots(max_mob: int | None) -> str:
+    """CTEs ending in ``snaps``: one row per loan and month end with dpd, bucket, overdue and balance."""
+    top = 37 if max_mob is None else max_mob + 1
+    return f"""
+pay AS (
+  SELECT DISTINCT payment_id, loan_id, CAST(paid_at AS DATE) AS paid_date, amount_cents FROM payments
+), sched AS (
+  SELECT loan_id, term, due_date, due_cents,
+         sum(due_cents) OVER (PARTITION BY loan_id ORDER BY due_date, term
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_due
+  FROM installments
+), grid AS (
+  SELECT l.loan_id, l.app_id, l.product_code, l.open_date, t.mob::INT AS mob,
+         last_day(CAST(date_trunc('month', l.open_date) AS DATE) + to_months(t.mob::INT))::DATE AS s
+  FROM loans l, range(0, {top}) t(mob)
+  WHERE last_day(CAST(date_trunc('month', l.open_date) AS DATE) + to_months(t.mob::INT)) <= {AS_OF}
+), paid AS (
+  SELECT g.loan_id, g.app_id, g.product_code, g.open_date, g.s, g.mob, coalesce(sum(p.amount_cents), 0) AS paid
+  FROM grid g LEFT JOIN pay p ON p.loan_id = g.loan_id AND p.paid_date <= g.s
+  GROUP BY ALL
+), pos AS (
+  SELECT pa.*,
+         (SELECT min(i.due_date) FROM sched i
+           WHERE i.loan_id = pa.loan_id AND i.cum_due > pa.paid AND i.due_date < pa.s) AS oldest,
+         (SELECT coalesce(sum(i.due_cents), 0) FROM sched i
+           WHERE i.loan_id = pa.loan_id AND i.due_date < pa.s) AS due_before,
+         (SELECT coalesce(sum(i.due_cents), 0) FROM sched i WHERE i.loan_id = pa.loan_id) AS total_due
+  FROM paid pa
+), snaps AS (
+  SELECT loan_id, app_id, product_code, open_date, s AS snapshot_date, mob,
+         coalesce(date_diff('day', oldest, s), 0)::INT AS dpd,
+         CASE WHEN oldest IS NULL THEN 0
+              WHEN date_diff('day', oldest, s) <= 30 THEN 1
+              WHEN date_diff('day', oldest, s) <= 60 THEN 2
+              WHEN date_diff('day', oldest, s) <= 90 THEN 3 ELSE 4 END AS bucket,
+         greatest(due_before - paid, 0)::BIGINT AS overdue_cents,
+         greatest(total_due - paid, 0)::BIGINT AS balance_cents
+  FROM pos
+)"""
+
+
+_LABELS = f"""
+labels AS (
+  SELECT l.loan_id, l.app_id, l.open_date, max(s.dpd)::INT AS worst_dpd,
+         CASE WHEN last_day(CAST(date_trunc('month', l.open_date) AS DATE) + INTERVAL 12 MONTH) > {AS_OF}
+                THEN 'immature'
+              WHEN max(s.dpd) > 90 THEN 'bad'
+              WHEN max(s.dpd) <= 60 THEN 'good'
+              ELSE 'indeterminate' END AS label
+  FROM loans l LEFT JOIN snaps s ON s.loan_id = l.loan_id
+  GROUP BY l.loan_id, l.app_id, l.open_date
+), apps AS (
+  SELECT * FROM applications QUALIFY row_number() OVER (PARTITION BY app_id ORDER BY received_at) = 1
+), labelled AS (
+  SELECT a.*, CASE lb.label WHEN 'bad' THEN 1 ELSE 0 END AS bad
+  FROM apps a JOIN labels lb ON lb.app_id = a.app_id
+  WHERE a.decision = 'approve' AND lb.label IN ('bad', 'good')
+), scored AS (
+  SELECT app_id, customer_id, submitted_at, upper(trim(product_code)) AS product_code, bureau_score, bad
+  FROM labelled WHERE bureau_score IS NOT NULL AND bureau_score <> 0
+)"""
+
+
+LABEL_PERFORMANCE = f"""
+WITH {_snapshots(12)}, {_LABELS.strip()}
+SELECT loan_id, app_id, open_date, worst_dpd, label,
+       CASE label WHEN 'bad' THEN 1 WHEN 'good' THEN 0 END AS bad
+FROM labels
+"""
+
+ROLL_RATES = f"""
+WITH {_snapshots(36)}, pairs AS (
+  SELECT a.bucket AS from_bucket, b.bucket AS to_bucket, a.balance_cents
+  FROM snaps a JOIN snaps b ON b.loan_id = a.loan_id AND b.mob = a.mob + 1
+), cells AS (
+  SELECT from_bucket, to_bucket, count(*) AS n, sum(balance_cents)::BIGINT AS balance_cents
+  FROM pairs GROUP BY ALL
+)
+SELECT from_bucket::INT AS from_bucket, to_bucket::INT AS to_bucket, n, balance_cents,
+       n / sum(n) OVER (PARTITION BY from_bucket) AS rate,
+       CASE WHEN sum(balance_cents) OVER (PARTITION BY from_bucket) <> 0
+            THEN balance_cents / sum(balance_cents) OVER (PARTITION BY from_bucket) END AS balance_rate
+FROM cells
+"""
+
+VINTAGE = f"""
+WITH {_snapshots(36)}, run AS (
+  SELECT loan_id, product_code, CAST(date_trunc('month', open_date) AS DATE) AS open_month, mob,
+         max(dpd) OVER (PARTITION BY loan_id ORDER BY mob
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS worst
+  FROM snaps
+)
+SELECT open_month, product_code, mob, count(*) AS loans,
+       avg(CASE WHEN worst > 30 THEN 1.0 ELSE 0.0 END) AS ever30,
+       avg(CASE WHEN worst > 60 THEN 1.0 ELSE 0.0 END) AS ever60,
+       avg(CASE WHEN worst > 90 THEN 1.0 ELSE 0.0 END) AS ever90
+FROM run GROUP BY ALL
+"""
+
+BAD_GOOD_SEPARATION = f"""
+WITH {_snapshots(12)}, {_LABELS.strip()},
+grp AS (SELECT product_code AS g, bureau_score AS s, bad FROM scored
+        UNION ALL SELECT 'ALL', bureau_score, bad FROM scored),
+dist AS (SELECT g, s, sum(bad) AS b, sum(1 - bad) AS gd FROM grp GROUP BY g, s),
+cum AS (
+  SELECT g, s, sum(b) OVER w AS cb, sum(gd) OVER w AS cg,
+         sum(b) OVER (PARTITION BY g) AS tb, sum(gd) OVER (PARTITION BY g) AS tg
+  FROM dist WINDOW w AS (PARTITION BY g ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), gap AS (
+  SELECT g, s, tb, tg, CASE WHEN tb > 0 AND tg > 0 THEN abs(cb / tb - cg / tg) END AS gap FROM cum
+), best AS (SELECT g, max(gap) AS ks FROM gap GROUP BY g)
+SELECT gap.g AS product_code, (gap.tb + gap.tg)::BIGINT AS n, gap.tb::BIGINT AS bads, best.ks AS ks,
+       min(CASE WHEN gap.gap >= best.ks - 1e-12 THEN gap.s END)::INT AS at_score
+FROM gap JOIN best ON best.g = gap.g
+GROUP BY gap.g, gap.tb, gap.tg, best.ks
+"""
+
+ROC_AUC = f"""
+WITH {_snapshots(12)}, {_LABELS.strip()},
+grp AS (SELECT product_code AS g, bureau_score AS s, bad FROM scored
+        UNION ALL SELECT 'ALL', bureau_score, bad FROM scored),
+dist AS (SELECT g, s, sum(bad) AS b, sum(1 - bad) AS gd FROM grp GROUP BY g, s),
+terms AS (
+  SELECT g, b, gd,
+         b * (sum(gd) OVER (PARTITION BY g) - sum(gd) OVER (PARTITION BY g ORDER BY s
+                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) + 0.5 * gd) AS t
+  FROM dist
+), agg AS (SELECT g, sum(b) AS bads, sum(gd) AS goods, sum(t) AS pairs FROM terms GROUP BY g)
+SELECT g AS product_code, (bads + goods)::BIGINT AS n, bads::BIGINT AS bads,
+       CASE WHEN bads > 0 AND goods > 0 THEN pairs / (bads * goods) END AS auc,
+       CASE WHEN bads > 0 AND goods > 0 THEN 2 * pairs / (bads * goods) - 1 END AS gini
+FROM agg
+"""
+
+CUTOFF_TABLE = f"""
+WITH {_snapshots(12)}, {_LABELS.strip()},
+cuts AS (SELECT c::INT AS cutoff FROM range(500, 776, 25) t(c)),
+cells AS (
+  SELECT c.cutoff, count(*) AS total,
+         sum(CASE WHEN s.bureau_score >= c.cutoff THEN 1 ELSE 0 END) AS approved,
+         sum(CASE WHEN s.bureau_score < c.cutoff AND s.bad = 1 THEN 1 ELSE 0 END) AS tp,
+         sum(CASE WHEN s.bureau_score < c.cutoff AND s.bad = 0 THEN 1 ELSE 0 END) AS fp,
+         sum(CASE WHEN s.bureau_score >= c.cutoff AND s.bad = 1 THEN 1 ELSE 0 END) AS fn,
+         sum(CASE WHEN s.bureau_score >= c.cutoff AND s.bad = 0 THEN 1 ELSE 0 END) AS tn
+  FROM cuts c, scored s GROUP BY c.cutoff
+)
+SELECT cutoff, approved::BIGINT AS approved, approved / total AS approval_rate,
+       CASE WHEN approved > 0 THEN fn / approved END AS approved_bad_rate,
+       tp::BIGINT AS tp, fp::BIGINT AS fp, fn::BIGINT AS fn, tn::BIGINT AS tn,
+       CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,
+       CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall,
+       (1.0 * tn - 5.0 * fn) AS profit
+FROM cells
+"""
+
+SWAP_SET = f"""
+WITH {_snapshots(12)}, {_LABELS.strip()},
+events AS (
+  SELECT DISTINCT event_id, customer_id, event_type, greatest(event_at, reported_at) AS known_at FROM bureau_events
+), inq AS (
+  SELECT s.app_id, count(e.event_id) AS n
+  FROM scored s LEFT JOIN events e
+    ON e.customer_id = s.customer_id AND e.event_type = 'inquiry'
+   AND e.known_at < s.submitted_at AND e.known_at >= s.submitted_at - INTERVAL 365 DAY
+  GROUP BY s.app_id
+), cells AS (
+  SELECT CASE WHEN s.bureau_score >= 620 THEN 'approve' ELSE 'decline' END AS old,
+         CASE WHEN s.bureau_score - 15 * i.n >= 600 THEN 'approve' ELSE 'decline' END AS new, s.bad
+  FROM scored s JOIN inq i ON i.app_id = s.app_id
+)
+SELECT coalesce(old, 'all') AS old, coalesce(new, 'all') AS new, count(*) AS n, sum(bad)::BIGINT AS bads,
+       sum(bad) / count(*) AS bad_rate
+FROM cells GROUP BY CUBE (old, new)
+"""
+
+DEDUPE_APPLICATIONS = """
+WITH apps AS (
+  SELECT * FROM applications QUALIFY row_number() OVER (PARTITION BY app_id ORDER BY received_at) = 1
+), nxt AS (
+  SELECT app_id, customer_id, product_code, submitted_at, decision, amount,
+         lead(submitted_at) OVER (PARTITION BY customer_id, upper(trim(product_code))
+                                  ORDER BY submitted_at, app_id) AS next_at
+  FROM apps
+)
+SELECT app_id, customer_id, product_code, submitted_at, decision, amount
+FROM nxt WHERE next_at IS NULL OR next_at > submitted_at + INTERVAL 30 DAY
+"""
+
+JOIN_AS_OF = """
+WITH apps AS (
+  SELECT * FROM applications QUALIFY row_number() OVER (PARTITION BY app_id ORDER BY received_at) = 1
+), events AS (
+  SELECT DISTINCT event_id, customer_id, event_type, event_at, days_late,
+         greatest(event_at, reported_at) AS known_at FROM bureau_events
+), hits AS (
+  SELECT a.app_id, a.customer_id, e.event_id, e.event_type, e.event_at, e.days_late,
+         row_number() OVER (PARTITION BY a.app_id ORDER BY e.known_at DESC, e.event_id DESC) AS rn
+  FROM apps a LEFT JOIN events e ON e.customer_id = a.customer_id AND e.known_at < a.submitted_at
+)
+SELECT app_id, customer_id, event_id, event_type, event_at, days_late FROM hits WHERE rn = 1
+"""
+
+LOOKBACK_FEATURES = """
+WITH apps AS (
+  SELECT * FROM applications QUALIFY row_number() OVER (PARTITION BY app_id ORDER BY received_at) = 1
+), events AS (
+  SELECT DISTINCT event_id, customer_id, event_type, days_late, amount,
+         nullif(upper(trim(lender)), '') AS lender, greatest(event_at, reported_at) AS known_at
+  FROM bureau_events
+), pairs AS (
+  SELECT a.app_id, a.submitted_at, e.*,
+         date_diff('microsecond', e.known_at, a.submitted_at) AS age_us
+  FROM apps a LEFT JOIN events e ON e.customer_id = a.customer_id AND e.known_at < a.submitted_at
+), agg AS (
+  SELECT app_id,
+    count(*) FILTER (WHERE event_type = 'inquiry' AND age_us <= 30 * 86400e6) AS inq_30,
+    count(*) FILTER (WHERE event_type = 'inquiry' AND age_us <= 90 * 86400e6) AS inq_90,
+    count(*) FILTER (WHERE event_type = 'inquiry' AND age_us <= 365 * 86400e6) AS inq_365,
+    count(*) FILTER (WHERE event_type = 'inquiry' AND age_us <= 730 * 86400e6) AS inq_730,
+    count(*) FILTER (WHERE event_type = 'delinquency' AND age_us <= 30 * 86400e6) AS dlq_30,
+    count(*) FILTER (WHERE event_type = 'delinquency' AND age_us <= 90 * 86400e6) AS dlq_90,
+    count(*) FILTER (WHERE event_type = 'delinquency' AND age_us <= 365 * 86400e6) AS dlq_365,
+    count(*) FILTER (WHERE event_type = 'delinquency' AND age_us <= 730 * 86400e6) AS dlq_730,
+    max(days_late) FILTER (WHERE event_type = 'delinquency' AND age_us <= 365 * 86400e6) AS max_late_365,
+    max(days_late) FILTER (WHERE event_type = 'delinquency' AND age_us <= 730 * 86400e6) AS max_late_730,
+    coalesce(sum(amount) FILTER (WHERE event_type = 'account_opened' AND age_us <= 365 * 86400e6), 0)
+      AS amt_365,
+    count(DISTINCT lender) FILTER (WHERE age_us <= 365 * 86400e6) AS lenders_365,
+    floor(min(age_us) FILTER (WHERE event_type = 'delinquency') / 86400e6)::INT AS days_since_dlq
+  FROM pairs GROUP BY app_id
+)
+SELECT app_id, inq_30, inq_90, inq_365, inq_730, dlq_30, dlq_90, dlq_365, dlq_730,
+       max_late_365::INT AS max_late_365, max_late_730::INT AS max_late_730, amt_365::DOUBLE AS amt_365,
+       lenders_365, days_since_dlq,
+       CASE WHEN inq_365 > 0 THEN inq_30 / inq_365 END AS ratio_inq
+FROM agg
+"""
+
+PROMISE_KEPT_RATE = f"""
+WITH pay AS (
+  SELECT loan_id, CAST(paid_at AS DATE) AS paid_date, sum(amount_cents) AS amt
+  FROM (SELECT DISTINCT payment_id, loan_id, paid_at, amount_cents FROM payments) GROUP BY ALL
+), promises AS (
+  SELECT action_id, loan_id, agent_id, action_at, CAST(action_at AS DATE) AS action_date, promise_date,
+         coalesce(promise_cents, 0) AS promise_cents
+  FROM collection_actions
+  WHERE outcome = 'promise' AND promise_date IS NOT NULL AND promise_date <= {AS_OF}
+), outcome AS (
+  SELECT p.action_id, p.agent_id, p.action_at, p.promise_cents, coalesce(sum(y.amt), 0) AS paid
+  FROM promises p LEFT JOIN pay y
+    ON y.loan_id = p.loan_id AND y.paid_date >= p.action_date AND y.paid_date <= p.promise_date
+  GROUP BY ALL
+)
+SELECT agent_id, CAST(date_trunc('month', action_at) AS DATE) AS month, count(*) AS promises,
+       sum(CASE WHEN paid >= promise_cents THEN 1 ELSE 0 END)::BIGINT AS kept,
+       avg(CASE WHEN paid >= promise_cents THEN 1.0 ELSE 0.0 END) AS kept_rate,
+       sum(promise_cents)::BIGINT AS promised_cents, sum(least(paid, promise_cents))::BIGINT AS paid_cents
+FROM outcome GROUP BY ALL
+"""
+
+CONTACT_EFFECTIVENESS = """
+WITH pays AS (
+  SELECT DISTINCT payment_id, loan_id, paid_at FROM payments WHERE status = 'posted' AND amount_cents > 0
+), acts AS (
+  SELECT a.action_id, a.loan_id, a.agent_id, a.action_type, coalesce(a.outcome, 'unknown') AS outcome,
+         EXISTS (SELECT 1 FROM pays p WHERE p.loan_id = a.loan_id AND p.paid_at > a.action_at
+                   AND p.paid_at <= a.action_at + INTERVAL 7 DAY) AS followed
+  FROM collection_actions a
+)
+SELECT action_type, outcome, count(*) AS actions, count(DISTINCT loan_id) AS loans,
+       avg(CASE WHEN followed THEN 1.0 ELSE 0.0 END) AS paid_share,
+       avg(CASE WHEN agent_id = 1 THEN 1.0 ELSE 0.0 END) AS hot_agent_share
+FROM acts GROUP BY ALL
+"""
+
+INGEST_BUREAU_EVENTS = """
+SELECT DISTINCT event_id, customer_id, event_at, greatest(event_at, reported_at) AS known_at, event_type,
+       nullif(upper(trim(lender)), '') AS lender, amount, days_late, source
+FROM bureau_events
+"""
+
+_COMPOSED = {
+    "label_performance": LABEL_PERFORMANCE,
+    "roll_rates": ROLL_RATES,
+    "vintage": VINTAGE,
+    "bad_good_separation": BAD_GOOD_SEPARATION,
+    "roc_auc": ROC_AUC,
+    "cutoff_table": CUTOFF_TABLE,
+    "swap_set": SWAP_SET,
+    "dedupe_applications": DEDUPE_APPLICATIONS,
+    "join_as_of": JOIN_AS_OF,
+    "lookback_features": LOOKBACK_FEATURES,
+    "promise_kept_rate": PROMISE_KEPT_RATE,
+    "contact_effectiveness": CONTACT_EFFECTIVENESS,
+    "ingest_bureau_events": INGEST_BUREAU_EVENTS,
+}
 
 
 def names() -> list[str]:
-    return sorted(f[:-4] for f in os.listdir(_HERE) if f.endswith(".sql"))
+    files = [f[:-4] for f in os.listdir(_HERE) if f.endswith(".sql")]
+    return sorted(set(files) | set(_COMPOSED))
 
 
 def load(name: str) -> str:
+    if name in _COMPOSED:
+        return _COMPOSED[name]
     with open(os.path.join(_HERE, f"{name}.sql"), encoding="utf-8") as fh:
         return fh.read()
