@@ -65,7 +65,7 @@ def save_card(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     """Store the fitted application card, load it back and score every application with both."""
     p = Portfolio(spark, data_dir)
     card = CardBuilder(p).card
-    path = sinks.default_path(spark, "cards/application", out_dir)
+    path = sinks.default_path(spark, "cards/application", out_dir, data_dir)
     save_scorecard(card, spark, path)
     loaded = load_scorecard(spark, path)
     return p.features.select("app_id", loaded.score_expr().alias("score_saved"),
@@ -76,7 +76,7 @@ def write_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Score all applications and write them by submission month, replacing only those months."""
     p = Portfolio(spark, data_dir)
     scored = scored_applications(p, CardBuilder(p).card)
-    return sinks.write_scores(scored, sinks.default_path(spark, "scores", out_dir))
+    return sinks.write_scores(scored, sinks.default_path(spark, "scores", out_dir, data_dir))
 
 
 def score_portfolio(spark: SparkSession, data_dir: str, card_dir: str | None = None, out_dir: str | None = None,
@@ -89,7 +89,7 @@ def score_portfolio(spark: SparkSession, data_dir: str, card_dir: str | None = N
     submission month so that only the scored months are replaced.
     ``months`` limits the run to an inclusive ``(first, last)`` month range.
     """
-    root = sinks.default_path(spark, "portfolio_scores", out_dir)
+    root = sinks.default_path(spark, "portfolio_scores", out_dir, data_dir)
     if card_dir is None:
         card_dir = os.path.join(root, "_card")
         save_scorecard(CardBuilder(Portfolio(spark, data_dir)).card, spark, card_dir)
@@ -126,7 +126,7 @@ def auto_fit_card(spark: SparkSession, data_dir: str, out_dir: str | None = None
     p = Portfolio(spark, data_dir)
     train = p.labelled.filter(F.col("part") == "train")
     model = application_estimator(**AUTO_OVERRIDES).fit(train)
-    root = sinks.default_path(spark, "auto_card", out_dir)
+    root = sinks.default_path(spark, "auto_card", out_dir, data_dir)
     save_scorecard(model.card, spark, os.path.join(root, "card"))
     _write_log(spark, model.log, os.path.join(root, "decisions"))
     return _card_rows(model.card, spark)
@@ -149,7 +149,7 @@ def fit_application_card(spark: SparkSession, data_dir: str, out_dir: str | None
     train deciles against the part.
     """
     p = Portfolio(spark, data_dir)
-    root = sinks.default_path(spark, "application_card", out_dir)
+    root = sinks.default_path(spark, "application_card", out_dir, data_dir)
     sample = p.sample
     sample.write.mode("overwrite").parquet(os.path.join(root, "sample"))
     model = application_estimator().fit(sample.filter((F.col("part") == "train") & F.col("bad").isNotNull()))

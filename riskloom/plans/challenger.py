@@ -52,7 +52,7 @@ def fit_challenger(spark: SparkSession, data_dir: str, kind: str = "gbt", seed:
     p = Portfolio(spark, data_dir)
     rows = challenger_rows(p)
     model = _fit(p, rows, kind, seed)
-    model.write().overwrite().save(default_path(spark, f"challenger_{kind}", out_dir))
+    model.write().overwrite().save(default_path(spark, f"challenger_{kind}", out_dir, data_dir))
     held = rows.filter(F.col("part").isin(*EVAL_PARTS) & F.col("bad").isNotNull())
     return model.transform(held).select("app_id", "part", F.lit(kind).alias("kind"),
                                         ch.predict_pd(model, held).alias("pd"))
@@ -98,6 +98,6 @@ def challenger_comparison(spark: SparkSession, data_dir: str, kind: str = "gbt",
                       .cast("long").alias("swap_in"),
                       F.coalesce(F.when(is_card, F.col("_ch_only")).otherwise(F.col("_card_only")), F.lit(0))
                       .cast("long").alias("swap_out")))
-    path = os.path.join(default_path(spark, "challenger_comparison", out_dir), "report")
+    path = os.path.join(default_path(spark, "challenger_comparison", out_dir, data_dir), "report")
     report.coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import datetime as dt
 import os
 
 from riskloom.operators import contacts as ct
 from riskloom.operators import delinquency as dq
+from riskloom.operators import tables as mt
 from riskloom.operators.autocard import LOG_SCHEMA, ScorecardEstimator
 from riskloom.operators.ledger import settle_installments
 from riskloom.operators.scorecard import save_scorecard
 from riskloom.plans.common import AS_OF, Portfolio
-from riskloom.sources.sinks import default_path
+from riskloom.sources.sinks import default_path, upsert
 
 
 def delinquency_snapshots(spark: SparkSession, data_dir: str, as_of: str = AS_OF, max_mob: int | None = 36) -> DataFrame:
@@ -130,7 +132,7 @@ def collections_sample_frame(p: Portfolio, horizon: int = 3) -> DataFrame:
 def collection_sample(spark: SparkSession, data_dir: str, as_of: str = AS_OF, out_dir: str | None = None) -> DataFrame:
     """Write and return the collections modelling sample."""
     p = Portfolio(spark, data_dir, as_of)
-    path = default_path(spark, "collection_sample", out_dir)
+    path = default_path(spark, "collection_sample", out_dir, data_dir)
     collections_sample_frame(p).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -143,7 +145,7 @@ def fit_collection_card(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
     decision log.
     """
     p = Portfolio(spark, data_dir, as_of)
-    root = default_path(spark, "collection_card", out_dir)
+    root = default_path(spark, "collection_card", out_dir, data_dir)
     collections_sample_frame(p).write.mode("overwrite").parquet(os.path.join(root, "sample"))
     sample = spark.read.parquet(os.path.join(root, "sample"))
     model = ScorecardEstimator(labelCol="target", numericCols=SAMPLE_FEATURES, maxBins=10).fit(
@@ -155,3 +157,33 @@ def fit_collection_card(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
     return sample.filter(F.col("part") == "test").select(
         "loan_id", "snapshot_date", card.score_expr().alias("score")) \
         .withColumn("pd", card.pd_expr(F.col("score")))
+
+
+def snapshot_table_job(spark: SparkSession, data_dir: str, first: str = "2022-01-31", last: str = AS_OF,
+                       grace_days: int = 5, out_dir: str | None = None) -> DataFrame:
+    """Run the monthly snapshot-table job for every month end from ``first`` to ``last``, in order.
+
+    Each run sees payments received by its month end plus ``grace_days``,
+    writes that month and restates earlier months changed by late payments.
+    Returns the table after the last run.
+    """
+    p = Portfolio(spark, data_dir)
+    path = default_path(spark, "snapshot_table", out_dir, data_dir)
+    prev = None
+    for m in mt.month_ends(dt.date.fromisoformat(first), dt.date.fromisoformat(last)):
+        mt.snapshot_month_run(p.t.loans, p.t.installments, p.t.payments, m, path, grace_days, prev)
+        prev = m
+    return spark.read.parquet(path).select(*dq.SNAPSHOT_COLUMNS)
+
+
+def upsert_loan_status(spark: SparkSession, data_dir: str, as_of: str = AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Merge the loan state at ``as_of`` into the loan master table (update changed loans, insert new ones)."""
+    p = Portfolio(spark, data_dir, as_of)
+    path = default_path(spark, "loan_master", out_dir, data_dir)
+    status = mt.loan_status(p.t.loans, p.t.installments, p.t.payments, as_of) \
+        .withColumn("loan_bucket", F.pmod(F.col("loan_id"), F.lit(64)).cast("int"))
+    changed = mt.changed_rows(status, path, "loan_bucket")
+    if changed.count():
+        upsert(changed, path, ["loan_id"], "loan_bucket")
+    return spark.read.parquet(path).select("loan_id", "customer_id", "paid_cents", "outstanding_cents", "dpd",
+                                           "state", "last_change")

@@ -169,7 +169,7 @@ def monitoring_report(spark: SparkSession, data_dir: str, out_dir: str | None =
            .select("month", "n", "approved", (F.col("approved") / F.col("n")).alias("approval_rate"),
                    "mean_bureau_score", "psi", F.coalesce(F.col("labelled"), F.lit(0)).cast("long").alias("labelled"),
                    "bad_rate", "auc", "ks"))
-    path = default_path(spark, "monitoring_report", out_dir)
+    path = default_path(spark, "monitoring_report", out_dir, data_dir)
     write_partitions(rep, path, ["month"])
     return spark.read.parquet(path).select("month", "n", "approved", "approval_rate", "mean_bureau_score", "psi",
                                            "labelled", "bad_rate", "auc", "ks")

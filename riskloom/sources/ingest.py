@@ -65,7 +65,7 @@ def clean_applications(apps: DataFrame, products: DataFrame) -> tuple[DataFrame,
 
 def ingest_applications(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read deliveries with the declared schema, write clean rows by month and quarantine the rest."""
-    root = default_path(spark, "applications", out_dir)
+    root = default_path(spark, "applications", out_dir, data_dir)
     clean, quarantine = clean_applications(read_table(spark, data_dir, "applications"),
                                            read_table(spark, data_dir, "products"))
     write_partitions(clean, os.path.join(root, "clean"), ["submitted_month"])
@@ -73,9 +73,10 @@ def ingest_applications(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(os.path.join(root, "clean")).select(*CLEAN_APPLICATION_COLUMNS)
 
 
-def write_bureau_history(spark: SparkSession, known: DataFrame, out_dir: str | None = None) -> DataFrame:
+def write_bureau_history(spark: SparkSession, known: DataFrame, out_dir: str | None = None,
+                         data_dir: str = "") -> DataFrame:
     """Write distinct bureau events (with ``known_at``) partitioned by event month."""
-    path = default_path(spark, "bureau_history", out_dir)
+    path = default_path(spark, "bureau_history", out_dir, data_dir)
     cols = ["event_id", "customer_id", "event_at", "known_at", "event_type", "lender", "amount", "days_late",
             "source"]
     write_partitions(known.select(*cols, F.trunc("event_at", "month").alias("event_month")), path, ["event_month"])

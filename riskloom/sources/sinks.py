@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,16 @@ from pyspark.sql import functions as F
 from riskloom.session import checkpoint_root, table_root
 
 
-def default_path(spark: SparkSession, name: str, out_dir: str | None) -> str:
-    """``out_dir`` when given, else ``<warehouse>/riskloom/<name>``."""
-    return out_dir if out_dir else os.path.join(table_root(spark), name)
+def default_path(spark: SparkSession, name: str, out_dir: str | None, source: str = "") -> str:
+    """``out_dir`` when given, else ``<warehouse>/riskloom/<source key>/<name>``.
+
+    The source key is a short hash of the input folder, so tables a job keeps
+    between runs never mix rows derived from different inputs.
+    """
+    if out_dir:
+        return out_dir
+    key = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12] if source else "default"
+    return os.path.join(table_root(spark), key, name)
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
