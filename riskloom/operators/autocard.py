@@ -42,6 +42,9 @@ class _CardParams(Params):
     specialValues = Param(Params._dummy(), "specialValues", "feature -> special codes with their own bins",
                           _identity)
     maxBins = Param(Params._dummy(), "maxBins", "quantile bins per numeric feature", TypeConverters.toInt)
+    binning = Param(Params._dummy(), "binning",
+                    "numeric binning: 'quantile', or supervised 'monotonic', 'chimerge' or 'tree'",
+                    TypeConverters.toString)
     manualCuts = Param(Params._dummy(), "manualCuts", "feature -> hand-written cut list", _identity)
     forceKeep = Param(Params._dummy(), "forceKeep", "features always kept", TypeConverters.toListString)
     forceDrop = Param(Params._dummy(), "forceDrop", "features always dropped", TypeConverters.toListString)
@@ -50,15 +53,17 @@ class _CardParams(Params):
     minIv = Param(Params._dummy(), "minIv", "drop below this information value", TypeConverters.toFloat)
     maxCorr = Param(Params._dummy(), "maxCorr", "drop above this absolute WOE correlation with a stronger feature",
                     TypeConverters.toFloat)
+    maxPValue = Param(Params._dummy(), "maxPValue", "drop the least significant feature while its p-value is above this",
+                      TypeConverters.toFloat)
     base = Param(Params._dummy(), "base", "score at the reference odds", TypeConverters.toFloat)
     odds = Param(Params._dummy(), "odds", "reference good:bad odds", TypeConverters.toFloat)
     pdo = Param(Params._dummy(), "pdo", "points to double the odds", TypeConverters.toFloat)
 
     def __init__(self):
         super().__init__()
-        self._setDefault(labelCol="bad", numericCols=[], categoricalCols=[], specialValues={}, maxBins=10,
+        self._setDefault(labelCol="bad", numericCols=[], categoricalCols=[], specialValues={}, maxBins=10, binning="quantile",
                          manualCuts={}, forceKeep=[], forceDrop=[], maxMissing=0.9, maxTop=0.95, minIv=0.02,
-                         maxCorr=0.7, base=600.0, odds=50.0, pdo=20.0)
+                         maxCorr=0.7, maxPValue=0.05, base=600.0, odds=50.0, pdo=20.0)
 
 
 class ScorecardModel(Model, _CardParams):
@@ -92,8 +97,9 @@ class ScorecardEstimator(Estimator, _CardParams):
     cuts), categorical ones a bin per level. Features are dropped by the
     screening rules (missing share, one dominant value, weak IV), then by
     WOE correlation with a stronger kept feature, then one at a time while
-    the fit gives a feature a negative coefficient (a sign flip). Forced
-    keeps survive every rule; forced drops never enter.
+    the fit gives a feature a negative coefficient (a sign flip) or while the
+    least significant feature's p-value exceeds ``maxPValue`` (backward
+    elimination). Forced keeps survive every rule; forced drops never enter.
     """
 
     def __init__(self, **kwargs):
@@ -115,15 +121,22 @@ class ScorecardEstimator(Estimator, _CardParams):
                 .persist(StorageLevel.MEMORY_AND_DISK))
         try:
             auto = [f for f in numeric if f not in manual]
-            bins = bn.bin_quantile(rows, auto, g("maxBins"), {f: specials.get(f, []) for f in auto}) if auto else {}
+            auto_specials = {f: specials.get(f, []) for f in auto}
+            method = g("binning")
+            if not auto:
+                bins = {}
+            elif method == "quantile":
+                bins = bn.bin_quantile(rows, auto, g("maxBins"), auto_specials)
+            else:
+                bins, _ = bn.supervised_bins(rows, auto, y, method, auto_specials, max_bins=g("maxBins"))
             for f in numeric:
                 if f in manual:
                     bins[f] = bn.manual_bins(f, manual[f], specials.get(f, []))
                     log.append(dict(step="binning", feature=f, decision="manual", reason="manual cuts",
                                     value=float(len(manual[f]) + 1)))
                 else:
-                    log.append(dict(step="binning", feature=f, decision="quantile",
-                                    reason=f"{g('maxBins')} exact quantile bins", value=float(len(bins[f].cuts) + 1)))
+                    log.append(dict(step="binning", feature=f, decision=method,
+                                    reason=f"{method} bins, at most {g('maxBins')}", value=float(len(bins[f].cuts) + 1)))
             if categorical:
                 bins.update(bn.level_bins(rows, categorical))
                 for f in categorical:
@@ -167,12 +180,20 @@ class ScorecardEstimator(Estimator, _CardParams):
             while True:
                 fit = fit_logit(woe_rows, model, y, weight)
                 flips = [(c, f) for f, c in fit.coefficients().items() if c < 0 and f not in keep]
-                if not flips:
+                if flips:
+                    coef, f = min(flips)
+                    model = [m for m in model if m != f]
+                    log.append(dict(step="fit", feature=f, decision="drop", reason="negative coefficient",
+                                    value=float(coef)))
+                    continue
+                pvals = [(r["p_value"] if r["p_value"] is not None else 1.0, r["term"]) for r in fit.table()[1:]
+                         if r["term"] not in keep]
+                worst = max(pvals, default=None)
+                if worst is None or worst[0] <= g("maxPValue"):
                     break
-                coef, f = min(flips)
-                model = [m for m in model if m != f]
-                log.append(dict(step="fit", feature=f, decision="drop", reason="negative coefficient",
-                                value=float(coef)))
+                model = [m for m in model if m != worst[1]]
+                log.append(dict(step="fit", feature=worst[1], decision="drop",
+                                reason=f"p-value > {g('maxPValue')}", value=float(worst[0])))
             for f, c in fit.coefficients().items():
                 log.append(dict(step="fit", feature=f, decision="keep", reason=None, value=float(c)))
         finally:
