@@ -106,7 +106,8 @@ def _partial_sums(comp: DataFrame, cols: list[str], y: str, models: list[tuple[l
                 gs.append(a[0].tolist())
                 hs.append(a[1].ravel().tolist())
                 lls.append(a[2])
-        yield pd.DataFrame({"m": ms, "g": gs, "h": hs, "ll": lls})
+        if ms:  # a task whose rows were all filtered out returns nothing
+            yield pd.DataFrame({"m": ms, "g": gs, "h": hs, "ll": lls})
 
     rows = (comp.select(*cols, y, "_w")
             .mapInPandas(partials, "m int, g array<double>, h array<double>, ll double").collect())
