@@ -74,10 +74,9 @@ def swap_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approve/decline cells of the bureau score (>= 620) against it less 15 points per recent inquiry (>= 600)."""
     p = Portfolio(spark, data_dir)
     rows = _scored_labelled(p)
-    inq = hx.lookback_pairs(rows.select("app_id", "customer_id", "submitted_at"),
-                            hx.known_events(p.t.bureau_events).filter(F.col("event_type") == "inquiry"),
-                            365, ["event_id"])
-    counts = inq.groupBy("app_id").agg(F.count("event_id").alias("_inq"))
+    inquiries = hx.known_events(p.t.bureau_events).filter(F.col("event_type") == "inquiry")
+    counts = hx.window_sums(rows.select("app_id", "customer_id", "submitted_at"), inquiries,
+                            {"inq": F.lit(1).cast("long")}, (365,)).select("app_id", F.col("inq_365").alias("_inq"))
     j = rows.join(counts, "app_id", "left").fillna(0, ["_inq"])
     old = F.col("bureau_score") >= 620
     new = (F.col("bureau_score") - 15 * F.col("_inq")) >= 600
