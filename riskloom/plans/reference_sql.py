@@ -17,7 +17,7 @@ AS_OF = "DATE '2024-12-31'"
 
 def _snapshots(max_mob: int | None) -> str:
     """CTEs ending in ``snaps``: one row per loan and month end with dpd, bucket, overdue and balance."""
-    top = 37 if max_mob is None else max_mob + 1
+    top = 400 if max_mob is None else max_mob + 1  # no cap: more months than any loan has been on book
     return f"""
 pay AS (
   SELECT DISTINCT payment_id, loan_id, CAST(paid_at AS DATE) AS paid_date, amount_cents FROM payments
@@ -296,6 +296,107 @@ SELECT DISTINCT event_id, customer_id, event_at, greatest(event_at, reported_at)
 FROM bureau_events
 """
 
+
+COLLECTION_QUEUE = f"""
+WITH pay AS (
+  SELECT DISTINCT payment_id, loan_id, CAST(paid_at AS DATE) AS paid_date, amount_cents FROM payments
+), sched AS (
+  SELECT loan_id, due_date, due_cents,
+         sum(due_cents) OVER (PARTITION BY loan_id ORDER BY due_date, term
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_due
+  FROM installments
+), paid AS (
+  SELECT l.loan_id, coalesce(sum(p.amount_cents), 0) AS paid
+  FROM loans l LEFT JOIN pay p ON p.loan_id = l.loan_id AND p.paid_date <= {AS_OF}
+  WHERE l.open_date <= {AS_OF} GROUP BY l.loan_id
+), pos AS (
+  SELECT pa.loan_id, pa.paid,
+         (SELECT min(i.due_date) FROM sched i
+           WHERE i.loan_id = pa.loan_id AND i.cum_due > pa.paid AND i.due_date < {AS_OF}) AS oldest,
+         (SELECT coalesce(sum(i.due_cents), 0) FROM sched i WHERE i.loan_id = pa.loan_id) AS total_due
+  FROM paid pa
+), od AS (
+  SELECT loan_id, date_diff('day', oldest, {AS_OF})::INT AS dpd,
+         greatest(total_due - paid, 0)::BIGINT AS balance_cents
+  FROM pos WHERE oldest IS NOT NULL
+), q AS (
+  SELECT CASE WHEN dpd <= 30 THEN 1 WHEN dpd <= 60 THEN 2 WHEN dpd <= 90 THEN 3 ELSE 4 END AS bucket,
+         loan_id, dpd, balance_cents, least(1.0, dpd / 120.0) * balance_cents AS priority
+  FROM od
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY bucket ORDER BY priority DESC, loan_id) AS rank FROM q
+)
+SELECT bucket, rank::INT AS rank, loan_id, dpd, balance_cents, priority FROM r WHERE rank <= 500
+"""
+
+PORTFOLIO_SUMMARY = f"""
+WITH {_snapshots(None)}
+SELECT snapshot_date, product_code, count(*) AS loans,
+       sum(CASE WHEN mob = 0 THEN 1 ELSE 0 END)::BIGINT AS new_loans,
+       sum(balance_cents)::BIGINT AS balance_cents, sum(overdue_cents)::BIGINT AS overdue_cents,
+       sum(CASE WHEN bucket = 1 THEN balance_cents ELSE 0 END) / sum(balance_cents) AS bucket_1_share,
+       sum(CASE WHEN bucket = 2 THEN balance_cents ELSE 0 END) / sum(balance_cents) AS bucket_2_share,
+       sum(CASE WHEN bucket = 3 THEN balance_cents ELSE 0 END) / sum(balance_cents) AS bucket_3_share,
+       sum(CASE WHEN bucket = 4 THEN balance_cents ELSE 0 END) / sum(balance_cents) AS bucket_4_share
+FROM snaps WHERE balance_cents > 0 GROUP BY ALL
+"""
+
+COLLECTION_LABELS = f"""
+WITH {_snapshots(None)}
+SELECT a.loan_id, a.snapshot_date, a.bucket, b.bucket AS bucket_after,
+       CASE WHEN b.loan_id IS NULL THEN NULL WHEN b.dpd = 0 THEN 'cured'
+            WHEN b.bucket < a.bucket THEN 'improved' WHEN b.bucket = a.bucket THEN 'unchanged'
+            ELSE 'worse' END AS outcome,
+       b.loan_id IS NOT NULL AS observed
+FROM snaps a LEFT JOIN snaps b ON b.loan_id = a.loan_id AND b.mob = a.mob + 3
+WHERE a.dpd > 0
+"""
+
+BEHAVIOUR_FEATURES = f"""
+WITH {_snapshots(36)}, f AS (
+  SELECT a.loan_id, a.snapshot_date, a.mob,
+         (SELECT max(b.dpd) FROM snaps b WHERE b.loan_id = a.loan_id AND b.mob BETWEEN a.mob - 2 AND a.mob) AS w3,
+         (SELECT max(b.dpd) FROM snaps b WHERE b.loan_id = a.loan_id AND b.mob BETWEEN a.mob - 5 AND a.mob) AS w6,
+         (SELECT max(b.dpd) FROM snaps b WHERE b.loan_id = a.loan_id AND b.mob BETWEEN a.mob - 11 AND a.mob) AS w12,
+         (SELECT count(*) FROM snaps b WHERE b.loan_id = a.loan_id AND b.mob BETWEEN a.mob - 5 AND a.mob
+            AND b.dpd > 0) AS late6,
+         CASE WHEN a.dpd = 0 THEN 0 ELSE a.mob - coalesce((SELECT max(b.mob) FROM snaps b
+            WHERE b.loan_id = a.loan_id AND b.mob < a.mob AND b.dpd = 0), -1) END AS streak,
+         a.mob - (SELECT max(b.mob) FROM snaps b WHERE b.loan_id = a.loan_id AND b.mob <= a.mob
+            AND b.dpd > 0) AS since,
+         (SELECT CASE WHEN b.balance_cents <> 0 THEN a.balance_cents / b.balance_cents END FROM snaps b
+            WHERE b.loan_id = a.loan_id AND b.mob = a.mob - 3) AS ratio
+  FROM snaps a
+)
+SELECT loan_id, snapshot_date, mob, w3::INT AS worst_dpd_3, w6::INT AS worst_dpd_6, w12::INT AS worst_dpd_12,
+       late6::INT AS months_late_6, streak::INT AS late_streak, since::INT AS months_since_late,
+       ratio::DOUBLE AS balance_ratio
+FROM f
+"""
+
+GAINS_TABLE = f"""
+WITH {_snapshots(12)}, {_LABELS.strip()},
+dist AS (SELECT bureau_score AS s, count(*) AS c, sum(bad) AS b FROM scored GROUP BY 1),
+cum AS (SELECT s, c, b, sum(c) OVER (ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cc,
+               sum(c) OVER () AS tot, min(s) OVER () AS mn FROM dist),
+cuts AS (SELECT DISTINCT s FROM cum, range(1, 10) r(i)
+         WHERE cc * 10 >= i * tot AND (cc - c) * 10 < i * tot AND s > mn),
+edges AS (SELECT s, row_number() OVER (ORDER BY s) AS k FROM cuts),
+banded AS (SELECT sc.bad, sc.bureau_score,
+                  1 + (SELECT count(*) FROM edges e WHERE e.s <= sc.bureau_score) AS band FROM scored sc),
+per AS (SELECT band, count(*) AS n, sum(bad) AS bads FROM banded GROUP BY band),
+totals AS (SELECT sum(n) AS tn, sum(bads) AS tb FROM per)
+SELECT band::INT AS band, (SELECT s FROM edges WHERE k = band - 1)::INT AS lo,
+       (SELECT s FROM edges WHERE k = band)::INT AS hi, n, bads::BIGINT AS bads, (n - bads)::BIGINT AS goods,
+       bads / n AS bad_rate, CASE WHEN bads > 0 THEN (n - bads) / bads END AS odds,
+       (bads / n) / (tb / tn) AS lift,
+       sum(bads) OVER (ORDER BY band ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / tb AS cum_bad_capture
+FROM per, totals
+UNION ALL
+SELECT 0, NULL, NULL, tn, tb::BIGINT, (tn - tb)::BIGINT, tb / tn, CASE WHEN tb > 0 THEN (tn - tb) / tb END, 1.0, 1.0
+FROM totals
+"""
+
 _COMPOSED = {
     "label_performance": LABEL_PERFORMANCE,
     "roll_rates": ROLL_RATES,
@@ -310,6 +411,11 @@ _COMPOSED = {
     "promise_kept_rate": PROMISE_KEPT_RATE,
     "contact_effectiveness": CONTACT_EFFECTIVENESS,
     "ingest_bureau_events": INGEST_BUREAU_EVENTS,
+    "collection_queue": COLLECTION_QUEUE,
+    "portfolio_summary": PORTFOLIO_SUMMARY,
+    "collection_labels": COLLECTION_LABELS,
+    "behaviour_features": BEHAVIOUR_FEATURES,
+    "gains_table": GAINS_TABLE,
 }
 
 
