@@ -397,6 +397,94 @@ SELECT 0, NULL, NULL, tn, tb::BIGINT, (tn - tb)::BIGINT, tb / tn, CASE WHEN tb >
 FROM totals
 """
 
+_APPS = """apps AS (
+  SELECT * FROM applications QUALIFY row_number() OVER (PARTITION BY app_id ORDER BY received_at) = 1
+)"""
+
+
+def _finite(col: str) -> str:
+    return f"CASE WHEN isnan({col}) OR isinf({col}) THEN NULL ELSE {col} END"
+
+
+def _quantile(expr: str, num: int, den: int, where: str) -> str:
+    """Smallest training value whose cumulative share reaches num/den (exact integer comparison)."""
+    return f"""(SELECT min(x) FROM (
+      SELECT x, row_number() OVER (ORDER BY x) AS rn, count(*) OVER () AS n
+      FROM (SELECT {expr} AS x FROM apps WHERE {where}) WHERE x IS NOT NULL) WHERE rn * {den} >= {num} * n)"""
+
+
+_TRAIN = "submitted_at < TIMESTAMP '2024-01-01 00:00:00'"
+
+IMPUTE = f"""
+WITH {_APPS}, norm AS (
+  SELECT app_id, income, debt_to_income, bureau_score, nullif(lower(trim(housing)), '') AS housing,
+         submitted_at FROM apps
+), fills AS (
+  SELECT {_quantile(_finite("income"), 1, 2, _TRAIN)} AS income,
+         {_quantile(_finite("debt_to_income"), 1, 2, _TRAIN)} AS dti,
+         {_quantile("bureau_score", 1, 2, _TRAIN)} AS bureau,
+         (SELECT housing FROM norm WHERE {_TRAIN} AND housing IS NOT NULL
+          GROUP BY housing ORDER BY count(*) DESC, housing LIMIT 1) AS housing
+)
+SELECT n.app_id,
+       coalesce({_finite("n.income")}, f.income) AS income,
+       coalesce({_finite("n.debt_to_income")}, f.dti) AS debt_to_income,
+       coalesce(n.bureau_score, f.bureau)::INT AS bureau_score,
+       coalesce(n.housing, f.housing) AS housing,
+       CASE WHEN {_finite("n.income")} IS NULL THEN 1 ELSE 0 END AS income_missing,
+       CASE WHEN {_finite("n.debt_to_income")} IS NULL THEN 1 ELSE 0 END AS debt_to_income_missing,
+       CASE WHEN n.bureau_score IS NULL THEN 1 ELSE 0 END AS bureau_score_missing,
+       CASE WHEN n.housing IS NULL THEN 1 ELSE 0 END AS housing_missing
+FROM norm n, fills f
+"""
+
+
+def _capped(col: str, special: str | None, cast: str) -> str:
+    x = _finite(col)
+    regular = f"({x}) IS NOT NULL" + (f" AND {col} <> {special}" if special is not None else "")
+    lo = _quantile(x, 1, 100, f"{_TRAIN} AND {regular}")
+    hi = _quantile(x, 99, 100, f"{_TRAIN} AND {regular}")
+    keep = f"({x}) IS NULL" + (f" OR {col} = {special}" if special is not None else "")
+    return f"(CASE WHEN {keep} THEN {x} ELSE least(greatest({x}, {lo}), {hi}) END)::{cast} AS {col}"
+
+
+CAP_OUTLIERS = f"""
+WITH {_APPS}
+SELECT app_id, {_capped("amount", None, "DOUBLE")}, {_capped("income", None, "DOUBLE")},
+       {_capped("debt_to_income", None, "DOUBLE")}, {_capped("employment_years", "-1", "INT")},
+       {_capped("inquiries_6m", "-1", "INT")}, {_capped("bureau_score", "0", "INT")}
+FROM apps
+"""
+
+APPLY_EXCLUSIONS = f"""
+WITH {_APPS}, broker AS (
+  SELECT customer_id FROM apps GROUP BY customer_id ORDER BY count(DISTINCT app_id) DESC, customer_id LIMIT 1
+), people AS (
+  SELECT customer_id, CASE WHEN birth_date = DATE '1900-01-01' THEN NULL ELSE birth_date END AS birth
+  FROM borrowers
+), tagged AS (
+  SELECT a.app_id,
+         CASE WHEN a.decision = 'review' THEN 1
+              WHEN b.customer_id IS NULL THEN 2
+              WHEN a.customer_id = (SELECT customer_id FROM broker) THEN 3
+              WHEN year(a.submitted_at) - year(b.birth)
+                   - CASE WHEN strftime(a.submitted_at, '%m%d') < strftime(b.birth, '%m%d') THEN 1 ELSE 0 END < 18
+                THEN 4
+              WHEN a.amount < 100 THEN 5 ELSE 6 END AS step
+  FROM apps a LEFT JOIN people b ON b.customer_id = a.customer_id
+), steps AS (
+  SELECT * FROM (VALUES (1, 'review'), (2, 'unknown_customer'), (3, 'broker'), (4, 'minor'),
+                        (5, 'tiny_amount'), (6, 'kept')) v(step, rule)
+), counts AS (
+  SELECT s.step, s.rule, count(t.app_id) AS c FROM steps s LEFT JOIN tagged t ON t.step = s.step GROUP BY ALL
+)
+SELECT step::INT AS step, rule, (CASE WHEN step = 6 THEN 0 ELSE c END)::BIGINT AS excluded,
+       (CASE WHEN step = 6 THEN c
+             ELSE (SELECT count(*) FROM tagged) - sum(c) OVER (ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING
+                                                                AND CURRENT ROW) END)::BIGINT AS remaining
+FROM counts
+"""
+
 _COMPOSED = {
     "label_performance": LABEL_PERFORMANCE,
     "roll_rates": ROLL_RATES,
@@ -416,6 +504,9 @@ _COMPOSED = {
     "collection_labels": COLLECTION_LABELS,
     "behaviour_features": BEHAVIOUR_FEATURES,
     "gains_table": GAINS_TABLE,
+    "impute": IMPUTE,
+    "cap_outliers": CAP_OUTLIERS,
+    "apply_exclusions": APPLY_EXCLUSIONS,
 }
 
 
