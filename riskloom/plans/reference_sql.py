@@ -485,6 +485,48 @@ SELECT step::INT AS step, rule, (CASE WHEN step = 6 THEN 0 ELSE c END)::BIGINT A
 FROM counts
 """
 
+# Numeric application features with their special code (None when there is none).
+_NUMERIC = [("amount", None), ("income", None), ("debt_to_income", None), ("employment_years", "-1"),
+            ("inquiries_6m", "-1"), ("bureau_score", "0")]
+
+
+def _bin_block(feature: str, special: str | None, where: str, cuts_sql: str) -> str:
+    """Bin rows of one feature: range bins from ``cuts_sql`` (a query over ``vals``), missing and special."""
+    x = _finite(feature)
+    is_special = f"{feature} = {special}" if special is not None else "FALSE"
+    return f"""(
+  WITH raw AS (SELECT {x} AS x, {is_special} AS sp FROM apps WHERE {where}),
+  vals AS (SELECT x FROM raw WHERE x IS NOT NULL AND NOT sp),
+  cuts AS ({cuts_sql}),
+  edges AS (SELECT x AS cut, row_number() OVER (ORDER BY x) AS k FROM cuts),
+  ranges AS (SELECT r.i AS bin_id FROM range(0, (SELECT count(*) FROM edges) + 1) r(i)
+             WHERE EXISTS (SELECT 1 FROM vals))
+  SELECT '{feature}' AS feature, bin_id::INT AS bin_id, 'range' AS kind,
+         (SELECT cut FROM edges WHERE k = bin_id)::DOUBLE AS lo,
+         (SELECT cut FROM edges WHERE k = bin_id + 1)::DOUBLE AS hi
+  FROM ranges
+  UNION ALL SELECT '{feature}', -1, 'missing', NULL, NULL WHERE EXISTS (SELECT 1 FROM raw WHERE x IS NULL)
+  UNION ALL SELECT '{feature}', -2, 'special', {special or 'NULL'}, {special or 'NULL'}
+    WHERE EXISTS (SELECT 1 FROM raw WHERE sp)
+)"""
+
+
+_DECILE_CUTS = """SELECT DISTINCT x FROM (
+      SELECT x, count(*) AS c, sum(count(*)) OVER (ORDER BY x) AS cc, sum(count(*)) OVER () AS n
+      FROM vals GROUP BY x) v, range(1, 10) r(i)
+    WHERE cc * 10 >= i * n AND (cc - c) * 10 < i * n AND x > (SELECT min(x) FROM vals)"""
+
+_WIDTH_CUTS = """SELECT DISTINCT mn + i * (mx - mn) / 10 AS x
+    FROM (SELECT min(x) AS mn, max(x) AS mx FROM vals) m, range(1, 10) r(i) WHERE mx > mn"""
+
+BIN_QUANTILE = f"""
+WITH {_APPS}
+""" + "\nUNION ALL\n".join(f"SELECT * FROM {_bin_block(f, sp, _TRAIN, _DECILE_CUTS)}" for f, sp in _NUMERIC)
+
+BIN_EQUAL_WIDTH = f"""
+WITH {_APPS}
+""" + "\nUNION ALL\n".join(f"SELECT * FROM {_bin_block(f, sp, 'TRUE', _WIDTH_CUTS)}" for f, sp in _NUMERIC)
+
 _COMPOSED = {
     "label_performance": LABEL_PERFORMANCE,
     "roll_rates": ROLL_RATES,
@@ -507,6 +549,8 @@ _COMPOSED = {
     "impute": IMPUTE,
     "cap_outliers": CAP_OUTLIERS,
     "apply_exclusions": APPLY_EXCLUSIONS,
+    "bin_quantile": BIN_QUANTILE,
+    "bin_equal_width": BIN_EQUAL_WIDTH,
 }
 
 
