@@ -527,6 +527,60 @@ BIN_EQUAL_WIDTH = f"""
 WITH {_APPS}
 """ + "\nUNION ALL\n".join(f"SELECT * FROM {_bin_block(f, sp, 'TRUE', _WIDTH_CUTS)}" for f, sp in _NUMERIC)
 
+
+def _cuts_of(rows: str, feature_expr: str, special: str | None) -> str:
+    """Exact decile cuts of one feature over the rows of CTE ``rows`` (missing and special left out)."""
+    x = _finite(feature_expr)
+    sp = f" AND {feature_expr} <> {special}" if special is not None else ""
+    return f"""(SELECT DISTINCT x FROM (
+      SELECT x, count(*) AS c, sum(count(*)) OVER (ORDER BY x) AS cc, sum(count(*)) OVER () AS n
+      FROM (SELECT {x} AS x FROM {rows} WHERE ({x}) IS NOT NULL{sp}) GROUP BY x) v, range(1, 10) r(i)
+    WHERE cc * 10 >= i * n AND (cc - c) * 10 < i * n
+      AND x > (SELECT min({x}) FROM {rows} WHERE ({x}) IS NOT NULL{sp}))"""
+
+
+def _bin_of(feature_expr: str, special: str | None, cuts: str) -> str:
+    x = _finite(feature_expr)
+    sp = f"WHEN {feature_expr} = {special} THEN -2 " if special is not None else ""
+    return f"CASE WHEN ({x}) IS NULL THEN -1 {sp}ELSE (SELECT count(*) FROM {cuts} c WHERE c.x <= {x}) END"
+
+
+APPLY_BINS = f"""
+WITH {_APPS}, train AS (SELECT * FROM apps WHERE {_TRAIN})
+""" + "\nUNION ALL\n".join(
+    f"SELECT app_id, '{f}' AS feature, ({_bin_of(f, sp, _cuts_of('train', f, sp))})::INT AS bin_id FROM apps"
+    for f, sp in _NUMERIC)
+
+_AGE = ("CASE WHEN b.birth_date IS NULL OR b.birth_date = DATE '1900-01-01' THEN NULL ELSE "
+        "year(a.submitted_at) - year(b.birth_date) - CASE WHEN strftime(a.submitted_at, '%m%d') < "
+        "strftime(b.birth_date, '%m%d') THEN 1 ELSE 0 END END")
+
+_IV_NUMERIC = _NUMERIC + [("age", None)]
+_IV_LEVELS = [("housing", "nullif(lower(trim(housing)), '')"), ("channel", "nullif(lower(trim(channel)), '')"),
+              ("product_code", "nullif(upper(trim(product_code)), '')")]
+
+INFORMATION_VALUE = f"""
+WITH {_snapshots(12)}, {_LABELS.strip()},
+train AS (
+  SELECT a.*, {_AGE} AS age FROM labelled a LEFT JOIN borrowers b ON b.customer_id = a.customer_id
+  WHERE a.{_TRAIN}
+), binned AS (
+""" + "\n  UNION ALL\n".join(
+    [f"  SELECT '{f}' AS feature, ({_bin_of(f, sp, _cuts_of('train', f, sp))})::VARCHAR AS bin, bad FROM train"
+     for f, sp in _IV_NUMERIC]
+    + [f"  SELECT '{f}', coalesce({e}, '-1'), bad FROM train" for f, e in _IV_LEVELS]) + """
+), cells AS (
+  SELECT feature, bin, sum(1 - bad) AS g, sum(bad) AS b FROM binned GROUP BY feature, bin
+), tot AS (SELECT feature, sum(g) AS tg, sum(b) AS tb FROM cells GROUP BY feature),
+terms AS (
+  SELECT c.feature,
+         (CASE WHEN c.g = 0 OR c.b = 0 THEN c.b + 0.5 ELSE c.b END) / t.tb AS bs,
+         (CASE WHEN c.g = 0 OR c.b = 0 THEN c.g + 0.5 ELSE c.g END) / t.tg AS gs
+  FROM cells c JOIN tot t USING (feature)
+), per AS (SELECT feature, sum((bs - gs) * ln(bs / gs)) AS iv, count(*)::INT AS n_bins FROM terms GROUP BY feature)
+SELECT feature, iv, n_bins, (rank() OVER (ORDER BY iv DESC))::INT AS rank FROM per
+"""
+
 _COMPOSED = {
     "label_performance": LABEL_PERFORMANCE,
     "roll_rates": ROLL_RATES,
@@ -551,6 +605,8 @@ _COMPOSED = {
     "apply_exclusions": APPLY_EXCLUSIONS,
     "bin_quantile": BIN_QUANTILE,
     "bin_equal_width": BIN_EQUAL_WIDTH,
+    "apply_bins": APPLY_BINS,
+    "information_value": INFORMATION_VALUE,
 }
 
 
