@@ -581,6 +581,171 @@ terms AS (
 SELECT feature, iv, n_bins, (rank() OVER (ORDER BY iv DESC))::INT AS rank FROM per
 """
 
+
+_SETTLED = f"""
+pays AS (
+  SELECT loan_id, CAST(paid_at AS DATE) AS d, sum(amount_cents) AS amt
+  FROM (SELECT DISTINCT payment_id, loan_id, paid_at, amount_cents FROM payments)
+  WHERE CAST(paid_at AS DATE) <= {AS_OF} GROUP BY ALL
+), net AS (
+  SELECT loan_id, d, sum(amt) OVER (PARTITION BY loan_id ORDER BY d) AS net FROM pays
+), floor_net AS (
+  SELECT loan_id, d, min(net) OVER (PARTITION BY loan_id ORDER BY d DESC
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS fl FROM net
+), sched AS (
+  SELECT loan_id, term, due_date, due_cents,
+         sum(due_cents) OVER (PARTITION BY loan_id ORDER BY due_date, term
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_due_cents
+  FROM installments
+), settled AS (
+  SELECT s.*, (SELECT min(f.d) FROM floor_net f WHERE f.loan_id = s.loan_id AND f.fl >= s.cum_due_cents)
+           AS paid_date
+  FROM sched s
+)"""
+
+ALLOCATE_PAYMENTS = f"""
+WITH {_SETTLED.strip()}
+SELECT loan_id, term, due_date, due_cents, cum_due_cents, paid_date,
+       date_diff('day', due_date, paid_date)::INT AS days_late
+FROM settled
+"""
+
+RECOVERY_CURVE = f"""
+WITH {_SETTLED.strip()}, late AS (
+  SELECT CAST(date_trunc('month', due_date) AS DATE) AS due_month, due_cents,
+         date_diff('day', due_date, paid_date) AS days_late
+  FROM settled WHERE due_date <= {AS_OF} AND (paid_date IS NULL OR paid_date > due_date)
+), cells AS (
+  SELECT due_month, sum(due_cents) AS od,
+         sum(CASE WHEN days_late <= 30 THEN due_cents ELSE 0 END) AS r30,
+         sum(CASE WHEN days_late <= 60 THEN due_cents ELSE 0 END) AS r60,
+         sum(CASE WHEN days_late <= 90 THEN due_cents ELSE 0 END) AS r90,
+         sum(CASE WHEN days_late <= 180 THEN due_cents ELSE 0 END) AS r180
+  FROM late GROUP BY due_month
+)
+SELECT due_month, od::BIGINT AS overdue_cents,
+       CASE WHEN last_day(due_month) + INTERVAL 30 DAY <= {AS_OF} THEN r30 / od END AS rec_30,
+       CASE WHEN last_day(due_month) + INTERVAL 60 DAY <= {AS_OF} THEN r60 / od END AS rec_60,
+       CASE WHEN last_day(due_month) + INTERVAL 90 DAY <= {AS_OF} THEN r90 / od END AS rec_90,
+       CASE WHEN last_day(due_month) + INTERVAL 180 DAY <= {AS_OF} THEN r180 / od END AS rec_180
+FROM cells
+"""
+
+_WOE_TERMS = """
+cells AS (SELECT {by} feature, bin_id, count(*) AS n, sum(1 - bad) AS g, sum(bad) AS b FROM binned GROUP BY ALL),
+tot AS (SELECT {by} feature, sum(g) AS tg, sum(b) AS tb FROM cells GROUP BY ALL),
+woe AS (
+  -- a group without bads or without goods has no shares, so its WOE and IV are undefined (null)
+  SELECT c.*, CASE WHEN t.tb = 0 OR t.tg = 0 THEN NULL WHEN c.n = 0 THEN 0.0 ELSE ln(
+           ((CASE WHEN c.g = 0 OR c.b = 0 THEN c.b + 0.5 ELSE c.b END) / t.tb)
+           / ((CASE WHEN c.g = 0 OR c.b = 0 THEN c.g + 0.5 ELSE c.g END) / t.tg)) END AS woe,
+         CASE WHEN t.tb > 0 AND t.tg > 0 THEN
+           (CASE WHEN c.g = 0 OR c.b = 0 THEN c.b + 0.5 ELSE c.b END) / t.tb
+           - (CASE WHEN c.g = 0 OR c.b = 0 THEN c.g + 0.5 ELSE c.g END) / t.tg END AS gap
+  FROM cells c JOIN tot t USING ({using})
+)"""
+
+BIN_STATS = f"""
+WITH {_snapshots(12)}, {_LABELS.strip()},
+train AS (SELECT * FROM labelled WHERE {_TRAIN}),
+binned AS (
+""" + "\n  UNION ALL\n".join(
+    f"  SELECT CAST(date_trunc('month', submitted_at) AS DATE) AS month, '{f}' AS feature, "
+    f"({_bin_of(f, sp, _cuts_of('train', f, sp))})::INT AS bin_id, bad FROM labelled" for f, sp in _NUMERIC) + """
+), """ + _WOE_TERMS.strip().format(by="month,", using="month, feature") + """
+SELECT month, feature, bin_id, n, g::BIGINT AS good, b::BIGINT AS bad, b / n AS bad_rate, woe, gap * woe AS iv
+FROM woe
+"""
+
+ENCODE_WOE = f"""
+WITH {_snapshots(12)}, {_LABELS.strip()},
+train AS (SELECT * FROM labelled WHERE {_TRAIN}),
+binned AS (
+""" + "\n  UNION ALL\n".join(
+    f"  SELECT '{f}' AS feature, ({_bin_of(f, sp, _cuts_of('train', f, sp))})::INT AS bin_id, bad FROM train"
+    for f, sp in _NUMERIC) + """
+), """ + _WOE_TERMS.strip().format(by="", using="feature") + """,
+all_bins AS (
+""" + "\n  UNION ALL\n".join(
+    f"  SELECT app_id, '{f}' AS feature, ({_bin_of(f, sp, _cuts_of('train', f, sp))})::INT AS bin_id FROM apps"
+    for f, sp in _NUMERIC) + """
+), coded AS (
+  SELECT a.app_id, a.feature, coalesce(w.woe, 0.0) AS woe
+  FROM all_bins a LEFT JOIN woe w ON w.feature = a.feature AND w.bin_id = a.bin_id
+)
+SELECT app_id,
+       max(woe) FILTER (WHERE feature = 'amount') AS woe_amount,
+       max(woe) FILTER (WHERE feature = 'income') AS woe_income,
+       max(woe) FILTER (WHERE feature = 'debt_to_income') AS woe_debt_to_income,
+       max(woe) FILTER (WHERE feature = 'employment_years') AS woe_employment_years,
+       max(woe) FILTER (WHERE feature = 'inquiries_6m') AS woe_inquiries_6m,
+       max(woe) FILTER (WHERE feature = 'bureau_score') AS woe_bureau_score
+FROM coded GROUP BY app_id
+"""
+
+CALIBRATION_TABLE = f"""
+WITH {_snapshots(12)}, {_LABELS.strip()},
+rows AS (SELECT 1.0 / (1.0 + exp((bureau_score - 600.0) / 40.0)) AS pd, bad FROM scored),
+dist AS (SELECT pd AS x, count(*) AS c, sum(count(*)) OVER (ORDER BY pd) AS cc, sum(count(*)) OVER () AS n
+         FROM rows GROUP BY pd),
+cuts AS (SELECT DISTINCT x FROM dist, range(1, 10) r(i)
+         WHERE cc * 10 >= i * n AND (cc - c) * 10 < i * n AND x > (SELECT min(pd) FROM rows)),
+banded AS (SELECT pd, bad, 1 + (SELECT count(*) FROM cuts WHERE cuts.x <= rows.pd) AS band FROM rows),
+per AS (SELECT band, count(*) AS n, sum(pd) AS expected, sum(bad) AS observed, avg(pd) AS mean_pd,
+               avg(bad) AS bad_rate FROM banded GROUP BY band)
+SELECT band::INT AS band, n, expected, observed::BIGINT AS observed, mean_pd, bad_rate,
+       NULL::DOUBLE AS brier, NULL::DOUBLE AS hl FROM per
+UNION ALL
+SELECT 0, count(*), sum(pd), sum(bad)::BIGINT, avg(pd), avg(bad), avg((pd - bad) * (pd - bad)),
+       (SELECT sum((observed - expected) * (observed - expected) / (expected * (1 - mean_pd))) FROM per)
+FROM rows
+"""
+
+_PSI_FEATURES = [("inquiries_6m", "-1"), ("bureau_score", "0"), ("amount", None)]
+
+PSI = f"""
+WITH {_APPS}, base AS (SELECT * FROM apps WHERE year(submitted_at) = 2022),
+binned AS (
+""" + "\n  UNION ALL\n".join(
+    f"  SELECT CAST(date_trunc('month', submitted_at) AS DATE) AS month, year(submitted_at) AS y, '{f}' AS feature, "
+    f"({_bin_of(f, sp, _cuts_of('base', f, sp))})::INT AS bin_id FROM apps" for f, sp in _PSI_FEATURES) + """
+), base_share AS (
+  SELECT feature, bin_id, count(*) / sum(count(*)) OVER (PARTITION BY feature) AS e
+  FROM binned WHERE y = 2022 GROUP BY feature, bin_id
+), month_share AS (
+  SELECT month, feature, bin_id, count(*) / sum(count(*)) OVER (PARTITION BY month, feature) AS a
+  FROM binned WHERE month >= DATE '2023-01-01' GROUP BY month, feature, bin_id
+), grid AS (
+  SELECT m.month, b.feature, b.bin_id FROM (SELECT DISTINCT month, feature FROM month_share) m
+  JOIN base_share b USING (feature)
+  UNION SELECT month, feature, bin_id FROM month_share
+), terms AS (
+  SELECT g.month, g.feature, g.bin_id, coalesce(b.e, 0.0) AS base_share, coalesce(m.a, 0.0) AS share,
+         (greatest(coalesce(m.a, 0.0), 0.0001) - greatest(coalesce(b.e, 0.0), 0.0001))
+           * ln(greatest(coalesce(m.a, 0.0), 0.0001) / greatest(coalesce(b.e, 0.0), 0.0001)) AS psi
+  FROM grid g LEFT JOIN base_share b USING (feature, bin_id)
+  LEFT JOIN month_share m USING (month, feature, bin_id)
+)
+SELECT month, feature, bin_id, base_share, share, psi FROM terms
+UNION ALL
+SELECT month, feature, NULL, sum(base_share), sum(share), sum(psi) FROM terms GROUP BY month, feature
+"""
+
+ENCODE_TARGET = f"""
+WITH {_snapshots(12)}, {_LABELS.strip()},
+rows AS (SELECT app_id, (customer_id % 5)::INT AS fold, bad,
+                coalesce(nullif(upper(trim(product_code)), ''), chr(0) || 'null') AS pc,
+                coalesce(nullif(lower(trim(channel)), ''), chr(0) || 'null') AS ch FROM labelled),
+folds AS (SELECT f.fold, (SELECT count(*) FROM rows r WHERE r.fold <> f.fold) AS n,
+                 (SELECT sum(bad) FROM rows r WHERE r.fold <> f.fold) AS s FROM (SELECT DISTINCT fold FROM rows) f)
+SELECT r.app_id, r.fold,
+       ((SELECT coalesce(sum(bad), 0) FROM rows o WHERE o.pc = r.pc AND o.fold <> r.fold) + 20.0 * f.s / f.n)
+         / ((SELECT count(*) FROM rows o WHERE o.pc = r.pc AND o.fold <> r.fold) + 20.0) AS te_product_code,
+       ((SELECT coalesce(sum(bad), 0) FROM rows o WHERE o.ch = r.ch AND o.fold <> r.fold) + 20.0 * f.s / f.n)
+         / ((SELECT count(*) FROM rows o WHERE o.ch = r.ch AND o.fold <> r.fold) + 20.0) AS te_channel
+FROM rows r JOIN folds f USING (fold)
+"""
+
 _COMPOSED = {
     "label_performance": LABEL_PERFORMANCE,
     "roll_rates": ROLL_RATES,
@@ -607,6 +772,13 @@ _COMPOSED = {
     "bin_equal_width": BIN_EQUAL_WIDTH,
     "apply_bins": APPLY_BINS,
     "information_value": INFORMATION_VALUE,
+    "allocate_payments": ALLOCATE_PAYMENTS,
+    "recovery_curve": RECOVERY_CURVE,
+    "bin_stats": BIN_STATS,
+    "encode_woe": ENCODE_WOE,
+    "calibration_table": CALIBRATION_TABLE,
+    "psi": PSI,
+    "encode_target": ENCODE_TARGET,
 }
 
 
