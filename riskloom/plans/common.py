@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.delinquency import label_performance
 from riskloom.operators.ledger import as_date, distinct_payments
-from riskloom.operators.prepare import application_features, assign_parts
+from riskloom.operators.prepare import application_features, assign_parts, distinct_applications, split_cut
 from riskloom.session import checkpoint_root
 from riskloom.sources.tables import Tables
 
@@ -60,7 +60,9 @@ class Portfolio:
         joined = feats.join(labels, "app_id", "left")
         bad = F.when(F.col("decision") == "approve", F.col("_loan_bad")).cast("int")
         out = joined.withColumn("bad", bad).drop("_loan_bad")
-        return self.materialize(assign_parts(out, self.oot_from, self.test_share))
+        # The same cut as the split job: over every distinct application, any decision.
+        cut = split_cut(distinct_applications(self.t.applications), self.oot_from, self.test_share)
+        return self.materialize(assign_parts(out, self.oot_from, self.test_share, cut=cut))
 
     @cached_property
     def labelled(self) -> DataFrame:
