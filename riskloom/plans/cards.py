@@ -216,13 +216,15 @@ def calibrate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- importance and reject inference ----------------------------------------
 
-def permutation_importance(spark: SparkSession, data_dir: str, rows_per_bucket: int = 200_000) -> DataFrame:
+def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 20,
+                           rows_per_bucket: int = 200_000) -> DataFrame:
     """Drop in test AUC when one model feature's points are permuted across rows.
 
-    The permutation pairs each row with the row of the same rank under a
-    second hash order (of app_id and the feature name) inside a hash bucket,
-    so it is reproducible and each bucket's window stays bounded however
-    many rows there are. All features are permuted and evaluated in one job.
+    Each of ``repeats`` permutations pairs every row with the row of the same
+    rank under a second hash order (of app id, feature name and repetition)
+    inside a hash bucket, so the result is reproducible and each bucket's
+    window stays bounded however many rows there are. ``drop`` is the mean
+    over the repetitions; all features and repetitions run in one job.
     """
     p = Portfolio(spark, data_dir)
     card = CardBuilder(p).card
@@ -236,16 +238,19 @@ def permutation_importance(spark: SparkSession, data_dir: str, rows_per_bucket:
     base = mt.ks_auc(scored, "score", "bad").select("auc").first()["auc"]
     if not feats:
         return spark.createDataFrame([], "feature string, base_auc double, drop double")
-    long = scored.select("app_id", "bad", "score", "_bucket", F.explode(F.array(*[
-        F.struct(F.lit(f).alias("feature"), F.col(f"_pt_{f}").alias("pts")) for f in feats])).alias("_f")) \
-        .select("app_id", "bad", "score", "_bucket", "_f.feature", "_f.pts")
-    own = Window.partitionBy("feature", "_bucket").orderBy("app_id")
-    shuffled = Window.partitionBy("feature", "_bucket").orderBy(F.xxhash64("app_id", "feature"), "app_id")
+    long = (scored.select("app_id", "bad", "score", "_bucket",
+                          F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"_pt_{f}").alias("pts"))
+                                              for f in feats])).alias("_f"),
+                          F.explode(F.sequence(F.lit(1), F.lit(repeats))).alias("rep"))
+            .select("app_id", "bad", "score", "_bucket", "_f.feature", "_f.pts", "rep"))
+    grp = ["feature", "rep", "_bucket"]
+    own = Window.partitionBy(*grp).orderBy("app_id")
+    shuffled = Window.partitionBy(*grp).orderBy(F.xxhash64("app_id", "feature", "rep"), "app_id")
     ranked = long.select("*", F.row_number().over(own).alias("_r"), F.row_number().over(shuffled).alias("_s"))
-    donors = ranked.select("feature", "_bucket", F.col("_s").alias("_r"), F.col("pts").alias("_donor"))
-    permuted = ranked.join(donors, ["feature", "_bucket", "_r"]).select(
-        "feature", "bad", (F.col("score") - F.col("pts") + F.col("_donor")).alias("score"))
-    auc = mt.ks_auc(permuted, "score", "bad", ["feature"]).select("feature", "auc")
+    donors = ranked.select("feature", "rep", "_bucket", F.col("_s").alias("_r"), F.col("pts").alias("_donor"))
+    permuted = ranked.join(donors, grp + ["_r"]).select(
+        "feature", "rep", "bad", (F.col("score") - F.col("pts") + F.col("_donor")).alias("score"))
+    auc = mt.ks_auc(permuted, "score", "bad", ["feature", "rep"]).groupBy("feature").agg(F.avg("auc").alias("auc"))
     return auc.select("feature", F.lit(base).cast("double").alias("base_auc"),
                       (F.lit(base) - F.col("auc")).alias("drop"))
 
