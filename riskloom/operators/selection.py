@@ -46,12 +46,17 @@ def screen_features(profile: DataFrame, iv: DataFrame, max_missing: float = 0.9,
     return j.select("feature", "missing_rate", "top_share", "iv", reason.isNull().alias("keep"), reason.alias("reason"))
 
 
-def correlation_matrix(df: DataFrame, cols: list[str]) -> np.ndarray:
-    """Pearson correlations of ``cols`` from one aggregate; constant columns correlate 0."""
+def correlation_matrix(df: DataFrame, cols: list[str], weight: str | None = None) -> np.ndarray:
+    """Pearson correlations of ``cols`` from one aggregate; constant columns correlate 0.
+
+    With ``weight`` each row counts that many times (a compressed frame of
+    distinct rows with their counts gives the same result as the raw rows).
+    """
     k = len(cols)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(F.col(c).cast("double")).alias(f"s{i}") for i, c in enumerate(cols)]
-    aggs += [F.sum(F.col(a).cast("double") * F.col(b).cast("double")).alias(f"p{i}_{j}")
+    w = F.col(weight).cast("double") if weight else F.lit(1.0)
+    aggs = [F.sum(w).alias("n")]
+    aggs += [F.sum(w * F.col(c).cast("double")).alias(f"s{i}") for i, c in enumerate(cols)]
+    aggs += [F.sum(w * F.col(a).cast("double") * F.col(b).cast("double")).alias(f"p{i}_{j}")
              for i, a in enumerate(cols) for j, b in enumerate(cols) if j >= i]
     r = df.agg(*aggs).first()
     n = float(r["n"] or 0)
@@ -69,13 +74,13 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> np.ndarray:
     return corr, sd
 
 
-def correlation_filter(df: DataFrame, iv: dict, threshold: float = 0.7) -> list[dict]:
+def correlation_filter(df: DataFrame, iv: dict, threshold: float = 0.7, weight: str | None = None) -> list[dict]:
     """Visit features by IV (name on ties); drop one correlated above ``threshold`` with a kept one.
 
     ``df`` holds one WOE column per feature named as the feature.
     """
     order = sorted(iv, key=lambda f: (-iv[f], f))
-    corr, _ = correlation_matrix(df, order)
+    corr, _ = correlation_matrix(df, order, weight)
     kept: list[int] = []
     out = []
     for i, f in enumerate(order):
@@ -92,9 +97,9 @@ def correlation_filter(df: DataFrame, iv: dict, threshold: float = 0.7) -> list[
     return out
 
 
-def vif(df: DataFrame, cols: list[str]) -> list[dict]:
+def vif(df: DataFrame, cols: list[str], weight: str | None = None) -> list[dict]:
     """Variance inflation ``1 / (1 - R^2)`` of each column on the others (with intercept)."""
-    corr, sd = correlation_matrix(df, cols)
+    corr, sd = correlation_matrix(df, cols, weight)
     out = []
     for i, f in enumerate(cols):
         if sd[i] <= 1e-12:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from riskloom.operators import binning as bn
 from riskloom.operators import encoding as enc
 from riskloom.operators import selection as sel
-from riskloom.operators.logit import fit_logit, stepwise
+from riskloom.operators.logit import compress, fit_compressed, stepwise
 from riskloom.operators.prepare import (CATEGORICAL_FEATURES, NUMERIC_FEATURES, SPECIAL_VALUES,
                                         distinct_applications, normalised_codes)
 from riskloom.operators.scorecard import Scaling, Scorecard, infer_rejects
@@ -70,9 +70,19 @@ class CardBuilder:
         feats = list(features or ALL_FEATURES)
         return df.select(*keep, *[enc.woe_expr(self.bins, self.woe, f).alias(f) for f in feats])
 
+    @cached_property
+    def compressed(self) -> DataFrame:
+        """Distinct training WOE rows of all candidate features with their counts, materialised.
+
+        WOE rows repeat heavily (a few bins per feature), so the correlation
+        matrix and every Newton pass of the fit read this small weighted frame
+        instead of the training rows.
+        """
+        return self.p.materialize(compress(self.woe_frame(self.train), ALL_FEATURES, "bad"))
+
     @cached_property
     def correlation(self) -> list[dict]:
-        return sel.correlation_filter(self.woe_frame(self.train), self.iv_map)
+        return sel.correlation_filter(self.compressed, self.iv_map, weight="_n")
 
     @cached_property
     def model_features(self) -> list[str]:
@@ -83,7 +93,7 @@ class CardBuilder:
 
     @cached_property
     def fit(self):
-        return fit_logit(self.woe_frame(self.train, self.model_features), self.model_features, "bad")
+        return fit_compressed(self.compressed, self.model_features, "bad")
 
     @cached_property
     def card(self) -> Scorecard:
@@ -220,7 +230,7 @@ def correlation_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def vif(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variance inflation factor of each WOE-encoded numeric feature."""
     cb = CardBuilder(_portfolio(spark, data_dir))
-    rows = sel.vif(cb.woe_frame(cb.train, MODEL_NUMERIC), MODEL_NUMERIC)
+    rows = sel.vif(cb.compressed, MODEL_NUMERIC, weight="_n")
     return spark.createDataFrame(rows, "feature string, vif double")
 
 
