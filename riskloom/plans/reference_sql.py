@@ -746,6 +746,49 @@ SELECT r.app_id, r.fold,
 FROM rows r JOIN folds f USING (fold)
 """
 
+
+def _profile_block(col: str, numeric: bool) -> str:
+    x = f"CAST({col} AS DOUBLE)" if numeric else col
+    miss = f"({col} IS NULL OR isnan({x}))" if numeric else f"{col} IS NULL"
+    q = {p: _quantile_of(x, miss, num, den) for p, (num, den) in {"p25": (1, 4), "p50": (1, 2), "p75": (3, 4)}.items()}
+    nums = (f"min({x}) FILTER (WHERE NOT {miss}) AS min, max({x}) FILTER (WHERE NOT {miss}) AS max, "
+            f"avg({x}) FILTER (WHERE NOT {miss}) AS mean, stddev_samp({x}) FILTER (WHERE NOT {miss}) AS stddev, "
+            f"{q['p25']} AS p25, {q['p50']} AS p50, {q['p75']} AS p75") if numeric else \
+        ("NULL::DOUBLE AS min, NULL::DOUBLE AS max, NULL::DOUBLE AS mean, NULL::DOUBLE AS stddev, "
+         "NULL::DOUBLE AS p25, NULL::DOUBLE AS p50, NULL::DOUBLE AS p75")
+    return f"""SELECT '{col}' AS feature, count(*) AS n, count(*) FILTER (WHERE {miss}) AS missing,
+       count(*) FILTER (WHERE {miss}) / count(*) AS missing_rate,
+       count(DISTINCT {x}) FILTER (WHERE NOT {miss}) AS n_distinct,
+       coalesce((SELECT max(c) FROM (SELECT count(*) AS c FROM apps WHERE NOT {miss} GROUP BY {x})), 0)
+         / count(*) AS top_share,
+       {nums}
+FROM apps"""
+
+
+def _quantile_of(x: str, miss: str, num: int, den: int) -> str:
+    return f"""(SELECT min(v) FROM (SELECT v, row_number() OVER (ORDER BY v) AS rn, count(*) OVER () AS k
+                FROM (SELECT {x} AS v FROM apps WHERE NOT {miss})) WHERE rn * {den} >= {num} * k)"""
+
+
+PROFILE = f"""
+WITH {_APPS}
+""" + "\nUNION ALL\n".join(
+    [_profile_block(c, True) for c in ["amount", "term_months", "income", "employment_years", "inquiries_6m",
+                                       "bureau_score", "debt_to_income"]]
+    + [_profile_block(c, False) for c in ["product_code", "channel", "housing", "decision"]])
+
+LOAD_SAMPLE = """
+SELECT app_id, customer_id, submitted_at,
+""" + ",\n".join(
+    f"  CASE WHEN upper(trim({c})) IN ('', 'NA', 'NULL', 'N/A') THEN NULL ELSE {c} END AS {c}"
+    if kind == "s" else
+    (f"  CASE WHEN isnan({c}) OR isinf({c}) THEN NULL ELSE {c} END AS {c}" if kind == "d" else f"  {c}")
+    for c, kind in [("product_code", "s"), ("channel", "s"), ("amount", "d"), ("term_months", "i"),
+                    ("income", "d"), ("employment_years", "i"), ("housing", "s"), ("inquiries_6m", "i"),
+                    ("bureau_score", "i"), ("debt_to_income", "d"), ("purpose", "s"), ("decision", "s")]) + """
+FROM applications
+"""
+
 _COMPOSED = {
     "label_performance": LABEL_PERFORMANCE,
     "roll_rates": ROLL_RATES,
@@ -779,6 +822,8 @@ _COMPOSED = {
     "calibration_table": CALIBRATION_TABLE,
     "psi": PSI,
     "encode_target": ENCODE_TARGET,
+    "profile": PROFILE,
+    "load_sample": LOAD_SAMPLE,
 }
 
 
