@@ -789,6 +789,29 @@ SELECT app_id, customer_id, submitted_at,
 FROM applications
 """
 
+
+def _screen_profile(col: str, numeric: bool, expr: str | None = None) -> str:
+    v = expr or col
+    miss = f"({_finite(v)}) IS NULL" if numeric else f"({v}) IS NULL"
+    return f"""  SELECT '{col}' AS feature, count(*) FILTER (WHERE {miss}) / count(*) AS missing_rate,
+         coalesce((SELECT max(c) FROM (SELECT count(*) AS c FROM train WHERE NOT ({miss}) GROUP BY {v})), 0)
+           / count(*) AS top_share
+  FROM train"""
+
+
+SCREEN_FEATURES = INFORMATION_VALUE[:INFORMATION_VALUE.index("SELECT feature, iv, n_bins, (rank()")].rstrip() + """,
+prof AS (
+""" + "\n  UNION ALL\n".join(
+    [_screen_profile(f, True) for f, _ in _IV_NUMERIC] + [_screen_profile(f, False, e) for f, e in _IV_LEVELS]) + """
+), decided AS (
+  SELECT p.feature, p.missing_rate, p.top_share, per.iv,
+         CASE WHEN p.missing_rate > 0.9 THEN 'missing' WHEN p.top_share > 0.95 THEN 'dominant'
+              WHEN coalesce(per.iv, 0) < 0.02 THEN 'weak' END AS reason
+  FROM prof p LEFT JOIN per USING (feature)
+)
+SELECT feature, missing_rate, top_share, iv, reason IS NULL AS keep, reason FROM decided
+"""
+
 _COMPOSED = {
     "label_performance": LABEL_PERFORMANCE,
     "roll_rates": ROLL_RATES,
@@ -824,6 +847,7 @@ _COMPOSED = {
     "encode_target": ENCODE_TARGET,
     "profile": PROFILE,
     "load_sample": LOAD_SAMPLE,
+    "screen_features": SCREEN_FEATURES,
 }
 
 
