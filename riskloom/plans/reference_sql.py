@@ -812,6 +812,37 @@ prof AS (
 SELECT feature, missing_rate, top_share, iv, reason IS NULL AS keep, reason FROM decided
 """
 
+
+PRIOR_HISTORY_FEATURES = f"""
+WITH {_snapshots(None)}, {_APPS},
+tot AS (SELECT loan_id, sum(due_cents) AS total FROM installments GROUP BY loan_id),
+prior_apps AS (
+  SELECT a.app_id,
+         count(DISTINCT b.app_id) FILTER (WHERE b.submitted_at >= a.submitted_at - INTERVAL 90 DAY) AS p90,
+         count(DISTINCT b.app_id) FILTER (WHERE b.submitted_at >= a.submitted_at - INTERVAL 365 DAY) AS p365,
+         count(DISTINCT b.app_id) FILTER (WHERE b.submitted_at >= a.submitted_at - INTERVAL 365 DAY
+                                          AND b.decision = 'decline') AS d365
+  FROM apps a LEFT JOIN apps b ON b.customer_id = a.customer_id AND b.submitted_at < a.submitted_at
+  GROUP BY a.app_id
+), prior_loans AS (
+  SELECT a.app_id, l.loan_id, CAST(a.submitted_at AS DATE) AS d
+  FROM apps a JOIN loans l ON l.customer_id = a.customer_id AND l.open_date < CAST(a.submitted_at AS DATE)
+), loan_feats AS (
+  SELECT pl.app_id, count(*) AS n_loans,
+         max((SELECT max(s.dpd) FROM snaps s WHERE s.loan_id = pl.loan_id AND s.snapshot_date < pl.d)) AS worst,
+         sum(greatest(coalesce(t.total, 0) - (SELECT coalesce(sum(p.amount_cents), 0) FROM pay p
+                                              WHERE p.loan_id = pl.loan_id AND p.paid_date < pl.d), 0)) AS open_cents
+  FROM prior_loans pl LEFT JOIN tot t ON t.loan_id = pl.loan_id
+  GROUP BY pl.app_id
+)
+SELECT a.app_id, pa.p90 AS prior_apps_90, pa.p365 AS prior_apps_365, pa.d365 AS prior_declines_365,
+       coalesce(lf.n_loans, 0) AS prior_loans,
+       -- a prior loan without a month end before the application yet has shown no delinquency
+       (CASE WHEN lf.n_loans > 0 THEN coalesce(lf.worst, 0) END)::INT AS prior_worst_dpd,
+       coalesce(lf.open_cents, 0)::BIGINT AS prior_open_cents
+FROM apps a JOIN prior_apps pa USING (app_id) LEFT JOIN loan_feats lf USING (app_id)
+"""
+
 _COMPOSED = {
     "label_performance": LABEL_PERFORMANCE,
     "roll_rates": ROLL_RATES,
@@ -848,6 +879,7 @@ _COMPOSED = {
     "profile": PROFILE,
     "load_sample": LOAD_SAMPLE,
     "screen_features": SCREEN_FEATURES,
+    "prior_history_features": PRIOR_HISTORY_FEATURES,
 }
 
 
