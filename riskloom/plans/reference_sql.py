@@ -843,6 +843,20 @@ SELECT a.app_id, pa.p90 AS prior_apps_90, pa.p365 AS prior_apps_365, pa.d365 AS
 FROM apps a JOIN prior_apps pa USING (app_id) LEFT JOIN loan_feats lf USING (app_id)
 """
 
+
+INGEST_APPLICATIONS = f"""
+WITH {_APPS}, codes AS (SELECT DISTINCT upper(trim(product_code)) AS code FROM products)
+SELECT app_id, customer_id, submitted_at, received_at, CAST(date_trunc('month', submitted_at) AS DATE)
+         AS submitted_month,
+       nullif(upper(trim(product_code)), '') AS product_code, nullif(lower(trim(channel)), '') AS channel,
+       amount, term_months, income, employment_years, nullif(lower(trim(housing)), '') AS housing, inquiries_6m,
+       bureau_score, {_finite("debt_to_income")} AS debt_to_income, nullif(trim(purpose), '') AS purpose,
+       CASE WHEN documents IS NULL THEN NULL ELSE list_sort(list_distinct(documents)) END AS documents,
+       CASE WHEN trim(decision) = '' THEN NULL ELSE decision END AS decision
+FROM apps
+WHERE amount > 0 AND term_months > 0 AND upper(trim(product_code)) IN (SELECT code FROM codes)
+"""
+
 _COMPOSED = {
     "label_performance": LABEL_PERFORMANCE,
     "roll_rates": ROLL_RATES,
@@ -880,6 +894,7 @@ _COMPOSED = {
     "load_sample": LOAD_SAMPLE,
     "screen_features": SCREEN_FEATURES,
     "prior_history_features": PRIOR_HISTORY_FEATURES,
+    "ingest_applications": INGEST_APPLICATIONS,
 }
 
 
