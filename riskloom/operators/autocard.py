@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from riskloom.operators import binning as bn
 from riskloom.operators import encoding as enc
 from riskloom.operators import selection as sel
-from riskloom.operators.logit import fit_logit
+from riskloom.operators.logit import compress, fit_compressed
 from riskloom.operators.scorecard import Scaling, Scorecard
 
 
@@ -161,39 +161,45 @@ class ScorecardEstimator(Estimator, _CardParams):
 
             woe_rows = rows.select(y, *([weight] if weight else []),
                                    *[enc.woe_expr(bins, woe, f).alias(f) for f in kept])
-            if kept:
-                corr, _ = sel.correlation_matrix(woe_rows, kept)
-                chosen: list[int] = []
-                for i, f in enumerate(kept):
-                    worst = max((abs(corr[i, j]) for j in chosen), default=0.0)
-                    if worst > g("maxCorr") and f not in keep:
-                        log.append(dict(step="correlation", feature=f, decision="drop",
-                                        reason=f"|corr| > {g('maxCorr')}", value=float(worst)))
-                    else:
-                        chosen.append(i)
-                        log.append(dict(step="correlation", feature=f, decision="keep", reason=None,
-                                        value=float(worst)))
-                model = [kept[i] for i in chosen]
-            else:
-                model = []
-
-            while True:
-                fit = fit_logit(woe_rows, model, y, weight)
-                flips = [(c, f) for f, c in fit.coefficients().items() if c < 0 and f not in keep]
-                if flips:
-                    coef, f = min(flips)
-                    model = [m for m in model if m != f]
-                    log.append(dict(step="fit", feature=f, decision="drop", reason="negative coefficient",
-                                    value=float(coef)))
-                    continue
-                pvals = [(r["p_value"] if r["p_value"] is not None else 1.0, r["term"]) for r in fit.table()[1:]
-                         if r["term"] not in keep]
-                worst = max(pvals, default=None)
-                if worst is None or worst[0] <= g("maxPValue"):
-                    break
-                model = [m for m in model if m != worst[1]]
-                log.append(dict(step="fit", feature=worst[1], decision="drop",
-                                reason=f"p-value > {g('maxPValue')}", value=float(worst[0])))
+            # Distinct WOE rows with their counts: the correlation matrix and every
+            # refit below read this small frame instead of the training rows.
+            comp = compress(woe_rows, kept, y, weight).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                if kept:
+                    corr, _ = sel.correlation_matrix(comp, kept, "_n")
+                    chosen: list[int] = []
+                    for i, f in enumerate(kept):
+                        worst = max((abs(corr[i, j]) for j in chosen), default=0.0)
+                        if worst > g("maxCorr") and f not in keep:
+                            log.append(dict(step="correlation", feature=f, decision="drop",
+                                            reason=f"|corr| > {g('maxCorr')}", value=float(worst)))
+                        else:
+                            chosen.append(i)
+                            log.append(dict(step="correlation", feature=f, decision="keep", reason=None,
+                                            value=float(worst)))
+                    model = [kept[i] for i in chosen]
+                else:
+                    model = []
+
+                while True:
+                    fit = fit_compressed(comp, model, y)
+                    flips = [(c, f) for f, c in fit.coefficients().items() if c < 0 and f not in keep]
+                    if flips:
+                        coef, f = min(flips)
+                        model = [m for m in model if m != f]
+                        log.append(dict(step="fit", feature=f, decision="drop", reason="negative coefficient",
+                                        value=float(coef)))
+                        continue
+                    pvals = [(r["p_value"] if r["p_value"] is not None else 1.0, r["term"])
+                             for r in fit.table()[1:] if r["term"] not in keep]
+                    worst = max(pvals, default=None)
+                    if worst is None or worst[0] <= g("maxPValue"):
+                        break
+                    model = [m for m in model if m != worst[1]]
+                    log.append(dict(step="fit", feature=worst[1], decision="drop",
+                                    reason=f"p-value > {g('maxPValue')}", value=float(worst[0])))
+            finally:
+                comp.unpersist()
             for f, c in fit.coefficients().items():
                 log.append(dict(step="fit", feature=f, decision="keep", reason=None, value=float(c)))
         finally:

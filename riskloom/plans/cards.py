@@ -176,7 +176,7 @@ def fit_application_card(spark: SparkSession, data_dir: str, out_dir: str | None
 
 # -- model selection and calibration -----------------------------------------
 
-def cross_validate(spark: SparkSession, data_dir: str, parallelism: int = 3) -> DataFrame:
+def cross_validate(spark: SparkSession, data_dir: str, parallelism: int = 5) -> DataFrame:
     """Five-fold customer-grouped cross-validated AUC of the card for 4, 6 and 8 bins per feature.
 
     The whole card (bins, WOE, selection, coefficients) is refitted on the
