@@ -10,7 +10,7 @@ import numpy as np
 from riskloom.operators import binning as bn
 from riskloom.operators import encoding as enc
 from riskloom.operators.autocard import ScorecardEstimator
-from riskloom.operators.logit import fit_logit, stepwise
+from riskloom.operators.logit import fit_compressed, fit_logit, stepwise
 from riskloom.operators.scorecard import Scaling, Scorecard, load_scorecard, save_scorecard
 
 
@@ -101,3 +101,13 @@ def test_woe_encoding_of_unseen_bin_is_zero(spark):
     woe = enc.woe_map(enc.bin_stats(df, bins, "bad"))
     out = spark.createDataFrame([(None,)], "x double").select(enc.woe_expr(bins, woe, "x").alias("w")).first()
     assert out["w"] == 0.0
+
+
+def test_fit_tolerates_tasks_without_rows(spark):
+    # 12 distinct rows spread over 16 partitions: several tasks see no rows at all
+    rows = [(float(i % 4), 1 if i % 3 == 0 else 0, 1.0, 1) for i in range(12)]
+    comp = spark.createDataFrame(rows, "x double, bad int, _w double, _n long").repartition(16)
+    fit = fit_compressed(comp, ["x"], "bad")
+    arr = np.array([[r[0]] for r in rows])
+    want = _newton(arr, np.array([r[1] for r in rows], dtype=float))
+    assert np.allclose(fit.coef, want, atol=1e-7) and fit.n == 12
