@@ -6,6 +6,7 @@ import math
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from riskloom.operators import binning as bn
 from riskloom.operators import encoding as enc
@@ -111,3 +112,12 @@ def test_fit_tolerates_tasks_without_rows(spark):
     arr = np.array([[r[0]] for r in rows])
     want = _newton(arr, np.array([r[1] for r in rows], dtype=float))
     assert np.allclose(fit.coef, want, atol=1e-7) and fit.n == 12
+
+
+def test_scoring_plan_has_no_shuffle_and_no_python(spark, capsys):
+    card = _card()
+    df = spark.range(1000).select(F.col("id").alias("app_id"), (F.col("id") % 30).cast("double").alias("x"))
+    card.score(df, keep=["app_id"]).explain()
+    plan = capsys.readouterr().out
+    assert "Physical Plan" in plan
+    assert "Exchange" not in plan and "Python" not in plan and "ArrowEval" not in plan
