@@ -2,16 +2,35 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.llm import near_copies
+from riskloom.llm import near_copies, packing, token_store
 from riskloom.llm.store import Scratch
+from riskloom.llm.tokens import Vocabulary
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _vocabulary(spark: SparkSession) -> Vocabulary:
+    return Vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_copies.near_copy_components(_table(spark, folder, "documents"), Scratch(spark, "near-copies"))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents to a store in the shared folder and read them back."""
+    store = Scratch(spark, "token-store").new_path()
+    token_store.write_tokens(_table(spark, folder, "documents"), store, _vocabulary(spark))
+    return token_store.token_index(spark, store)
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into training sequences."""
+    return packing.pack_documents(_table(spark, folder, "documents"), _vocabulary(spark))

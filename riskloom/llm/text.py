@@ -61,6 +61,7 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
     prefixes: list[np.ndarray]
+    trimmed: np.ndarray | None = None
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -72,12 +73,14 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def words(column: pa.Array, members: np.ndarray, fold: bool = True, prefix_bytes: tuple[int, ...] = ()) -> Words:
+def words(column: pa.Array, members: np.ndarray, fold: bool = True, prefix_bytes: tuple[int, ...] = (),
+          trim: bytes = b"") -> Words:
     """Split every text into words and hash them.
 
     ``members`` flags the bytes that words consist of. With ``fold`` the letters
     A-Z hash like a-z. For each length in ``prefix_bytes`` the words' first bytes
-    get a hash too.
+    get a hash too. A byte of ``trim`` that ends a word after a letter a-z is cut off
+    and kept in ``trimmed``, which is 0 for other words.
     """
     data, offsets = text_bytes(column)
     flags = np.zeros(len(data) + 1, dtype=bool)
@@ -91,6 +94,12 @@ def words(column: pa.Array, members: np.ndarray, fold: bool = True, prefix_bytes
     closes[inner - 1] = flags[inner - 1]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     del flags, opens, closes
+    trimmed = None
+    if trim and len(starts):
+        last, before = data[ends - 1], data[np.maximum(ends - 2, 0)] | 32
+        cut = np.isin(last, list(trim)) & (before >= 97) & (before <= 122) & (ends - starts > 1)
+        trimmed = np.where(cut, last, 0).astype(np.uint8)
+        ends = ends - cut
     hashes = np.empty(len(starts), np.uint64)
     prefixes = [np.empty(len(starts), np.uint64) for _ in prefix_bytes]
     at = 0
@@ -107,7 +116,7 @@ def words(column: pa.Array, members: np.ndarray, fold: bool = True, prefix_bytes
             for out, values in zip(prefixes, rest):
                 out[at:stop] = values
         at = stop
-    return Words(np.searchsorted(starts, offsets), hashes, starts, ends, prefixes)
+    return Words(np.searchsorted(starts, offsets), hashes, starts, ends, prefixes, trimmed)
 
 
 def _span_hashes(data, low, high, fold, prefix_bytes=()) -> list[np.ndarray]:
