@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm import text as tx
@@ -49,53 +49,77 @@ def set_id(shingles: np.ndarray) -> int:
     return int(tx.mix(total + np.uint64(len(shingles))).view(np.int64)[0])
 
 
+#: Sets up to this size are indexed by all of their classes.
+SHORT = 256
+
+
 def _bits(n: int) -> int:
-    """Classes, as a power of two, for sets of n shingles: 1.5 to 3.1 shingles in each."""
-    return max(1, (16 * n // 25).bit_length() - 1)
+    """Classes, as a power of two, for sets of n shingles: about one shingle in each for short sets, else 1.5 to 3.1."""
+    return max(1, (4 * n // 3 if n <= SHORT else 16 * n // 25).bit_length() - 1)
 
 
-def prefix_keys(shingles: np.ndarray) -> np.ndarray:
-    """Index keys of a set: the contents of some of its filled classes, those of most shingles first.
+def prefix_keys(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index keys of a set, and for each the number of keys that any similar set shares with it.
 
     Similar sets agree on all filled classes but as many as they have differing
-    shingles. In one common order of contents, a prefix of that many classes and
-    n / 32 + 1 more therefore holds n / 32 + 1 common ones. A similar set has at
-    least four fifths of the size, so the set is also cut into as many classes as
-    such sets use. Where too few classes are filled, it is cut more finely too.
+    shingles. In one common order of contents, those of most shingles first, a prefix
+    of that many classes and n / 32 + 1 more therefore holds about n / 32 common ones.
+    A similar set has at least four fifths of the size, so the set is also cut into as
+    many classes as such sets use. Where too few classes are filled, it is cut more
+    finely too. The last six bits of a key tell the number of classes.
     """
     n = len(shingles)
     if not n:
-        return np.zeros(0, np.uint64)
-    prefix = (n + n * 100 // PERCENT) * (100 - PERCENT) // (100 + PERCENT) + n // 32 + 1
-    keys, done = [], set()
-    for bits in (_bits(n), _bits(-(-n * PERCENT // 100))):
+        return np.zeros(0, np.uint64), np.zeros(0, np.int32)
+    least = -(-n * PERCENT // 100)
+    differences = (n + n * 100 // PERCENT) * (100 - PERCENT) // (100 + PERCENT)
+    prefix = differences + (n // 32 if n > SHORT else 0) + 1
+    keys, common, done = [], [], set()
+    for bits in (_bits(n), _bits(least), *([_bits(SHORT)] if least <= SHORT < n else [])):
         while bits not in done:
             done.add(bits)
             classes = shingles >> np.uint64(64 - bits)
             starts = np.flatnonzero(np.concatenate(([True], classes[1:] != classes[:-1])))
-            contents = tx.mix(np.add.reduceat(shingles, starts) + np.uint64(bits)) >> np.uint64(8)
-            filled = np.diff(np.append(starts, n)).clip(max=255).astype(np.uint64)
-            contents |= (np.uint64(255) - filled) << np.uint64(56)
-            if len(starts) > prefix:
+            filled = len(starts)
+            contents = tx.mix(np.add.reduceat(shingles, starts)) >> np.uint64(8)
+            sizes = np.diff(np.append(starts, n)).clip(max=255).astype(np.uint64)
+            contents = ((np.uint64(255) - sizes) << np.uint64(56) | contents) & ~np.uint64(63) | np.uint64(bits)
+            if filled > prefix and n > SHORT:
                 contents = np.partition(contents, prefix - 1)[:prefix]
+            shared = filled - differences
+            if n * 100 > SHORT * PERCENT:  # a similar set may be indexed by a prefix only
+                shared = min(shared, 1 + (least // 32 if least > SHORT else SHORT // 32))
             keys.append(contents)
-            if len(starts) >= prefix or bits == 63:
+            common.append(np.full(len(contents), max(1, shared), np.int32))
+            if filled >= prefix or bits == 63:
                 break
             bits += 1
-    return np.concatenate(keys)
+    return np.concatenate(keys), np.concatenate(common)
+
+
+def parity(shingles: np.ndarray) -> list[int]:
+    """512 bits that tell for each part of the hash range whether it holds an odd number of shingles.
+
+    Two sets differ in at least as many shingles as their bits do.
+    """
+    counts = np.bincount((shingles >> np.uint64(55)).astype(np.int64), minlength=512)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64).tolist()
 
 
 def _describe(batches):
     for whole in batches:
         for batch in tx.batches(whole, "text"):
-            sizes, ids, keys = [], [], []
+            sizes, ids, bits, keys, common = [], [], [], [], []
             for shingles in shingle_sets(batch.column(1)):
                 sizes.append(len(shingles))
                 ids.append(set_id(shingles) if len(shingles) else None)
-                keys.append(prefix_keys(shingles).tobytes())
+                bits.append(parity(shingles))
+                for out, values in zip((keys, common), prefix_keys(shingles)):
+                    out.append(values.tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(keys, pa.binary())],
-                ["doc_id", "n_shingles", "set_id", "keys"])
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
+                 pa.array(bits, pa.list_(pa.int64())), pa.array(keys, pa.binary()), pa.array(common, pa.binary())],
+                ["doc_id", "n_shingles", "set_id", "parity", "keys", "common"])
 
 
 def _index(batches):
@@ -105,7 +129,8 @@ def _index(batches):
         if sum(lengths):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(keys)), pa.array(np.repeat(batch.column(0).to_numpy(), lengths)),
-                 pa.array(np.repeat(batch.column(1).to_numpy().astype(np.int32), lengths))], ["key", "set_id", "n"])
+                 pa.array(np.repeat(batch.column(1).to_numpy().astype(np.int32), lengths)),
+                 pa.array(np.concatenate([np.frombuffer(k.as_buffer(), np.int32) for k in batch.column(3)]))], ["key", "set_id", "n", "common"])
 
 
 def _shared_keys(batches):
@@ -113,17 +138,17 @@ def _shared_keys(batches):
 
     Works on a stream: what passes from batch to batch is the last set seen and its rank.
     """
-    key = np.zeros(0, np.int64)
-    sets, sizes, rank_before, shared_before = key, np.zeros(0, np.int32), 0, False
+    columns = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int32)]
+    rank_before, shared_before = 0, False
     for batch in _with_end(batches):
         if batch is not None:
-            key = np.concatenate((key, batch.column(0).to_numpy()))
-            sets = np.concatenate((sets, batch.column(1).to_numpy()))
-            sizes = np.concatenate((sizes, batch.column(2).to_numpy()))
+            columns = [np.concatenate((old, new.to_numpy())) for old, new in zip(columns, batch.columns)]
+        key, sets = columns[:2]
         if not len(key):
             continue
         new = np.concatenate(([True], (key[1:] != key[:-1]) | (sets[1:] != sets[:-1])))
-        key, sets, sizes = key[new], sets[new], sizes[new]
+        columns = [c[new] for c in columns]
+        key = columns[0]
         opens = np.concatenate(([True], key[1:] != key[:-1]))
         first = np.maximum.accumulate(np.where(opens, np.arange(len(key)), 0))
         rank = np.arange(len(key)) - first + np.where(first == 0, rank_before, 0)
@@ -133,15 +158,14 @@ def _shared_keys(batches):
         ready = len(key) - (batch is not None)  # the last set waits for what follows it
         keep = np.flatnonzero(shared[:ready])
         if len(keep):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x[keep]) for x in (key, sets, sizes, rank.astype(np.int64))], ["key", "set_id", "n", "rank"])
+            yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (*columns, rank.astype(np.int64))], ["key", "set_id", "n", "common", "rank"])
         rank_before, shared_before = int(rank[-1]), bool(not opens[-1] or (len(key) == 1 and shared_before))
-        key, sets, sizes = key[ready:], sets[ready:], sizes[ready:]
+        columns = [c[ready:] for c in columns]
 
 
-def _with_shared_keys(index: DataFrame, scratch: Scratch) -> DataFrame:
-    index = index.repartition("key").sortWithinPartitions("key", "set_id")
-    return scratch.save(index.mapInArrow(_shared_keys, "key long, set_id long, n int, rank long"))
+def _with_shared_keys(index: DataFrame, scratch: Scratch, *order) -> DataFrame:
+    index = index.repartition("key").sortWithinPartitions("key", *order, "set_id").select("key", "set_id", "n", "common")
+    return scratch.save(index.mapInArrow(_shared_keys, "key long, set_id long, n int, common int, rank long"))
 
 
 def _with_end(batches):
@@ -185,20 +209,29 @@ def near_copy_components(docs: DataFrame, scratch: Scratch) -> DataFrame:
     of comparisons in proportion to its size, and no link is left out.
     """
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    described = scratch.save(source.mapInArrow(_describe, "doc_id long, n_shingles long, set_id long, keys binary"))
-    base = scratch.save(described.drop("keys"))
-    first = scratch.save(base.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id")))
-    keys = described.where("set_id is not null").select("set_id", "n_shingles", "keys")
-    index = _with_shared_keys(keys.mapInArrow(_index, "key long, set_id long, n int"), scratch)
+    described = scratch.save(source.mapInArrow(_describe, "doc_id long, n_shingles long, set_id long, parity array<long>, keys binary, common binary"))
+    base = scratch.save(described.drop("keys", "common"))
+    first = scratch.save(base.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.first("parity").alias("parity")))
+    keys = described.where("set_id is not null").select("set_id", "n_shingles", "keys", "common")
+    index = _with_shared_keys(keys.mapInArrow(_index, "key long, set_id long, n int, common int"), scratch)
     scratch.drop(described)
-    for _ in range(2):  # sets that are left out leave keys behind that nobody else has
-        enough = index.groupBy("set_id", "n").agg(F.count("*").alias("keys")).where(F.col("keys") >= 1 + F.floor(F.ceil(F.col("n") * PERCENT / 100) / 32))
-        index = _with_shared_keys(index.join(enough.select("set_id"), "set_id").select("key", "set_id", "n"), scratch)
+    # A set with too few keys that others have is similar to none. With more, it may miss
+    # some, and misses those that most sets have. Sets are then ranked within each key by
+    # how many others they meet, so that the text which others were copied from comes first.
+    sizes = index.groupBy("key").agg((F.max("rank") + 1).alias("size"))
+    own = Window.partitionBy("set_id", F.col("key").bitwiseAND(63))
+    rows = index.join(sizes, "key").withColumn("spare", F.count("*").over(own) - F.col("common"))
+    rows = rows.where("spare >= 0").withColumn("place", F.row_number().over(own.orderBy("size", "key"))).where("place <= spare + 1")
+    rows = rows.withColumn("reach", F.sum("size").over(Window.partitionBy("set_id")))
+    candidates = _with_shared_keys(rows, scratch, F.desc("reach"))
+    scratch.drop(index)
+    index = scratch.save(candidates.join(first.select("set_id", "parity"), "set_id"))
 
     involved = index.select("set_id").distinct().join(first, "set_id").select("set_id", F.col("first_id").alias("doc_id"))
     sets = source.join(involved, "doc_id").select("set_id", "text").mapInArrow(_sets, "set_id long, shingles binary")
     sets = scratch.save(sets)
 
+    different = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("p_parity")[i])) for i in range(8))
     tested, labels = None, None
     low, high = 0, 1
     while True:
@@ -207,10 +240,11 @@ def near_copy_components(docs: DataFrame, scratch: Scratch) -> DataFrame:
         spread = rows.groupBy("key").agg(F.min("component").alias("c1"), F.max("component").alias("c2"), F.max("rank").alias("last"))
         spread = spread.where((F.col("c1") < F.col("c2")) & (F.col("last") > low)).select("key")
         rows = rows.join(spread, "key")
-        pivots = rows.where((F.col("rank") >= low) & (F.col("rank") < high)).select("key", *(F.col(c).alias(f"p_{c}") for c in ("set_id", "n", "component")))
+        pivots = rows.where((F.col("rank") >= low) & (F.col("rank") < high)).select("key", *(F.col(c).alias(f"p_{c}") for c in ("set_id", "n", "parity", "component")))
         pairs = rows.join(pivots, "key").where(
             (F.col("component") != F.col("p_component"))
-            & (100 * F.least("n", "p_n") >= PERCENT * F.greatest("n", "p_n")))
+            & (100 * F.least("n", "p_n") >= PERCENT * F.greatest("n", "p_n"))
+            & ((100 + PERCENT) * different <= (100 - PERCENT) * (F.col("n") + F.col("p_n"))))
         pairs = pairs.select(F.least("set_id", "p_set_id").alias("a"), F.greatest("set_id", "p_set_id").alias("b")).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")

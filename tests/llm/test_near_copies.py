@@ -64,9 +64,9 @@ def test_copies_of_a_frequent_text_and_an_empty_table(spark):
     assert nc.near_copy_components(df.limit(0), Scratch(spark, "t")).count() == 0
 
 
-@settings(max_examples=200, deadline=None)
-@given(st.integers(1, 400), st.integers(0, 10**6))
-def test_similar_sets_share_a_key(n, seed):
+@settings(max_examples=400, deadline=None)
+@given(st.integers(1, 700), st.integers(0, 10**6))
+def test_similar_sets_share_as_many_keys_as_promised(n, seed):
     rng = np.random.default_rng(seed)
     a = np.unique(rng.integers(0, 2**63, n).astype(np.uint64) * np.uint64(2))
     b = a.copy()
@@ -76,7 +76,10 @@ def test_similar_sets_share_a_key(n, seed):
         if not len(c) or 100 * len(np.intersect1d(a, c)) < 80 * len(np.union1d(a, c)):
             break
         b = c
-    assert len(np.intersect1d(nc.prefix_keys(a), nc.prefix_keys(b)))
+    keys = [nc.prefix_keys(x) for x in (a, b)]
+    shared = np.intersect1d(keys[0][0], keys[1][0])
+    levels = {int(k & np.uint64(63)): (shared & np.uint64(63) == k & np.uint64(63)).sum() for k in shared}
+    assert any(all((common[own & np.uint64(63) == level] <= count).all() for own, common in keys) for level, count in levels.items())
 
 
 def test_shared_keys_do_not_depend_on_batches():
@@ -86,8 +89,8 @@ def test_shared_keys_do_not_depend_on_batches():
     want = []
     for k in range(12):
         members = sorted({s for key, s in rows if key == k})
-        want += [(k, s, 1, i) for i, s in enumerate(members) if len(members) > 1]
+        want += [(k, s, 1, 1, i) for i, s in enumerate(members) if len(members) > 1]
     for size in (1, 2, 3, 7, 60):
-        parts = [pa.RecordBatch.from_arrays([pa.array([r[0] for r in p], pa.int64()), pa.array([r[1] for r in p], pa.int64()), pa.array([1] * len(p), pa.int32())], ["key", "set_id", "n"])
+        parts = [pa.RecordBatch.from_arrays([pa.array([r[0] for r in p], pa.int64()), pa.array([r[1] for r in p], pa.int64()), *[pa.array([1] * len(p), pa.int32())] * 2], ["key", "set_id", "n", "common"])
                  for p in (rows[i:i + size] for i in range(0, 60, size))]
         assert [tuple(r.values()) for b in nc._shared_keys(iter(parts)) for r in b.to_pylist()] == want
