@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.llm import near_copies, packing, token_store
+from riskloom.llm import decontamination, near_copies, packing, repeated_passages, token_store
 from riskloom.llm.store import Scratch
 from riskloom.llm.tokens import Vocabulary
 
@@ -34,3 +34,14 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into training sequences."""
     return packing.pack_documents(_table(spark, folder, "documents"), _vocabulary(spark))
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the passages that earlier documents have."""
+    return repeated_passages.remove_repeated_passages(_table(spark, folder, "documents"))
+
+
+def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document has of the benchmark's items."""
+    return decontamination.find_benchmark_text(
+        _table(spark, folder, "documents"), _table(spark, folder, "benchmark"), Scratch(spark, "benchmark"))
