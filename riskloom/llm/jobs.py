@@ -4,9 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
-
-from riskloom.llm import decontamination, near_copies, packing, repeated_passages, token_store
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from riskloom.llm import (
+    decontamination,
+    main_text,
+    near_copies,
+    packing,
+    quality,
+    repeated_passages,
+    token_store,
+    toxicity,
+    url_filter,
+    vector_copies,
+)
 from riskloom.llm.store import Scratch
 from riskloom.llm.tokens import Vocabulary
 
@@ -45,3 +57,44 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
     """What every document has of the benchmark's items."""
     return decontamination.find_benchmark_text(
         _table(spark, folder, "documents"), _table(spark, folder, "benchmark"), Scratch(spark, "benchmark"))
+
+
+def _fold(parts: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents for toxicity; a fifth of the labels is held out to judge the scores by."""
+    docs = _table(spark, folder, "documents")
+    model = toxicity.fit_toxicity(docs, _table(spark, folder, "labels"), _fold(5) != 0)
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "flagged")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents for quality; a quarter of the labels is held out to judge the scores by."""
+    docs = _table(spark, folder, "documents")
+    model = quality.fit_quality(docs, _table(spark, folder, "labels"), _fold(4) != 2)
+    return quality.score_quality(docs.select("doc_id", F.col("text").cast("string").alias("text")), model).select(
+        "doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+#: Sites to leave out, and parts of them or others to take all the same.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block the address of every page."""
+    pages = _table(spark, folder, "pages")
+    return url_filter.judge_urls(pages, URL_RULES, url_filter.page_links(pages), Scratch(spark, "urls"))
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every embedding."""
+    return vector_copies.near_vectors(_table(spark, folder, "embeddings"), Scratch(spark, "vectors"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _table(spark, folder, "pages")
+    return main_text.extract_main_text(pages, main_text.learn_weights(pages))

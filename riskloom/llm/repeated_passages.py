@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from riskloom.llm import text as tx
 
@@ -79,12 +80,12 @@ def _later(batches):
 
 def _remove(batches):
     for whole in batches:
+        place = whole.schema.get_field_index("text")
         for batch in tx.batches(whole, "text"):
-            data, offsets, _, starts, _, bounds = _sentences(batch.column(1))
-            texts, removed = batch.column(1).to_pylist(), []
-            for i, spans in enumerate(batch.column(2).to_pylist()):
-                count = bounds[i + 1] - bounds[i]
-                gone = np.zeros(count + 1, np.int64)
+            data, offsets, _, starts, _, bounds = _sentences(batch.column(place))
+            texts, removed = batch.column(place).to_pylist(), []
+            for i, spans in enumerate(batch.column(batch.num_columns - 1).to_pylist()):
+                gone = np.zeros(bounds[i + 1] - bounds[i] + 1, np.int64)
                 for span in spans or ():
                     gone[span["low"]] += 1
                     gone[span["high"]] -= 1
@@ -94,7 +95,9 @@ def _remove(batches):
                     cuts = np.append(starts[bounds[i]:bounds[i + 1]], offsets[i + 1])
                     kept = b"".join(data[cuts[j]:cuts[j + 1]].tobytes() for j in np.flatnonzero(~gone).tolist())
                     texts[i] = kept.decode().rstrip()
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array(removed, pa.int64())], ["doc_id", "text", "n_removed"])
+            columns = batch.columns[:-1]
+            columns[place] = pa.array(texts, pa.string())
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(removed, pa.int64())], [*batch.schema.names[:-1], "n_removed"])
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -106,12 +109,14 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     so one copy of each passage remains. Sentences end at ``.``, ``!``, ``?`` or a line
     break; long ones count as several.
 
-    ``docs`` needs ``doc_id`` (integer, not null) and ``text``. Returns ``doc_id, text,
-    n_removed`` for each row; texts without repeated runs, null and empty ones come
-    back unchanged. Rows of equal id count as one document. Other columns are ignored.
+    ``docs`` needs ``doc_id`` (integer, not null) and ``text``. Returns all rows and
+    columns of ``docs`` with the new texts, and ``n_removed``, the number of sentences cut
+    (a column of that name is replaced). Texts without repeated runs, null and empty ones
+    come back unchanged. Rows of equal id count as one document.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    runs = docs.mapInArrow(_runs, "run long, doc_id long, low int, high int")
+    docs = docs.drop("n_removed").withColumn("text", F.col("text").cast("string"))
+    runs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_runs, "run long, doc_id long, low int, high int")
     later = runs.repartition("run").sortWithinPartitions("run", "doc_id", "low").mapInArrow(_later, "doc_id long, low int, high int")
-    spans = later.groupBy("doc_id").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
-    return docs.join(spans, "doc_id", "left").mapInArrow(_remove, "doc_id long, text string, n_removed long")
+    spans = later.groupBy("doc_id").agg(F.collect_set(F.struct("low", "high")).alias("spans")).withColumnRenamed("doc_id", "span_doc_id")
+    joined = docs.join(spans, F.col("doc_id") == F.col("span_doc_id"), "left").select(*(docs[c] for c in docs.columns), spans["spans"])
+    return joined.mapInArrow(_remove, StructType([*docs.schema.fields]).add("n_removed", LongType()))

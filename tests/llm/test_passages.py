@@ -74,6 +74,7 @@ def test_repeated_passages_keep_their_first_place(spark):
     df = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, low int").repartition(5)
     got = sorted((tuple(r) for r in remove_repeated_passages(df).collect()), key=lambda r: r[0])
     text = {r[0]: r[1] for r in got}
+    assert {r[2] for r in got} == {1}
     assert len(got) == len(rows)
     assert text[4] == " ".join([*own[0], *own[1]]) and text[7] == "" and text[14] == own[5][0]
     assert text[9] == own[4][0]
