@@ -56,24 +56,32 @@ def _runs(batches):
                 live = size > j
                 run[live] = run[live] * _P + hashes[low[live] + j]
             ids = batch.column(0).to_numpy(zero_copy_only=False)[owner]
-            base = bounds[owner]
+            low, high, run = low - bounds[owner], high - bounds[owner], tx.mix(run + size.astype(np.uint64))
+            # Of a run that occurs several times here, only the first place can be the first of
+            # all. The others are known to go and are dealt out evenly.
+            order = np.lexsort((low, ids, run))
+            low, high, run, ids = low[order], high[order], run[order], ids[order]
+            first = np.maximum.accumulate(np.where(np.append(True, run[1:] != run[:-1])[:len(run)], np.arange(len(run)), 0))
+            known = (ids != ids[first]) | (low != low[first])
+            run = np.where(known, tx.mix(ids.astype(np.uint64) + (low.astype(np.uint64) << np.uint64(40))), run)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(tx.mix(run + size.astype(np.uint64)).view(np.int64)), pa.array(ids, pa.int64()),
-                 pa.array((low - base).astype(np.int32)), pa.array((high - base).astype(np.int32))], ["run", "doc_id", "low", "high"])
+                [pa.array(run.view(np.int64)), pa.array(ids, pa.int64()), pa.array(low.astype(np.int32)), pa.array(high.astype(np.int32)), pa.array(known)],
+                ["run", "doc_id", "low", "high", "known"])
 
 
 def _later(batches):
     """From runs sorted by hash and place: all but the first place of each."""
     last = (None, None, None)
     for batch in batches:
-        run, doc_id, low, high = (c.to_numpy() for c in batch.columns)
+        known = batch.column(4).to_numpy(zero_copy_only=False)
+        run, doc_id, low, high = (c.to_numpy() for c in batch.columns[:4])
         if not len(run):
             continue
         opens = np.concatenate(([run[0] != last[0]], run[1:] != run[:-1]))
         first = np.maximum.accumulate(np.where(opens, np.arange(len(run)), -1))
         first_doc = np.where(first < 0, last[1] if last[1] is not None else 0, doc_id[first])
         first_low = np.where(first < 0, last[2] if last[2] is not None else 0, low[first])
-        later = (doc_id != first_doc) | (low != first_low)
+        later = known | (doc_id != first_doc) | (low != first_low)
         yield pa.RecordBatch.from_arrays([pa.array(c[later]) for c in (doc_id, low, high)], ["doc_id", "low", "high"])
         last = (run[-1], first_doc[-1], first_low[-1])
 
@@ -115,7 +123,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     come back unchanged. Rows of equal id count as one document.
     """
     docs = docs.drop("n_removed").withColumn("text", F.col("text").cast("string"))
-    runs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_runs, "run long, doc_id long, low int, high int")
+    runs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_runs, "run long, doc_id long, low int, high int, known boolean")
     later = runs.repartition("run").sortWithinPartitions("run", "doc_id", "low").mapInArrow(_later, "doc_id long, low int, high int")
     spans = later.groupBy("doc_id").agg(F.collect_set(F.struct("low", "high")).alias("spans")).withColumnRenamed("doc_id", "span_doc_id")
     joined = docs.join(spans, F.col("doc_id") == F.col("span_doc_id"), "left").select(*(docs[c] for c in docs.columns), spans["spans"])

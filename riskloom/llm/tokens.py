@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,8 @@ class Vocabulary:
             self._shared = spark.sparkContext.broadcast(source.read())
 
     def encoder(self) -> Encoder:
-        return Encoder(self._shared.value)
+        """An encoder that all tasks of a Python worker share, with the words it knows."""
+        return _encoder(self._shared.value)
 
 
 class Encoder:
@@ -102,6 +104,11 @@ class Encoder:
         return [raw[4 * a:4 * b] for a, b in zip(cuts, cuts[1:])]
 
 
+@lru_cache(maxsize=1)
+def _encoder(content: str) -> Encoder:
+    return Encoder(content)
+
+
 def encoded_documents(batches, vocabulary: Vocabulary, end_id: int):
     """Yield ``(doc_id, ids)`` for batches of ``doc_id, text``; every document ends with ``end_id``."""
     encoder, end = vocabulary.encoder(), np.array([end_id], "<u4").tobytes()
