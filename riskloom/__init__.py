@@ -1,7 +1,7 @@
 """riskloom: credit-risk analytics as Spark DataFrame jobs.
 
 The package prepares application and collections modelling samples, bins and
-selects features, fits points-based scorecards and machine-learning
+selects features, fits points cards and machine-learning
 challengers, scores portfolios, monitors drift and discrimination, and
 analyses delinquency, all on Spark.
 

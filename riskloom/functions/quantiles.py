@@ -23,6 +23,13 @@ from pyspark.sql import functions as F
 RANGES = 256
 
 
+def join_groups(df: DataFrame, groups: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join one row per group to ``df``; null is a group like any other."""
+    renamed = groups.withColumnsRenamed({k: f"_group_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_group_{k}")) for k in keys]
+    return df.join(F.broadcast(renamed), same, how).drop(*[f"_group_{k}" for k in keys])
+
+
 def running_sums(df: DataFrame, group_cols: list[str], order_col: str, measures: list[str],
                  ranges: int = RANGES) -> DataFrame:
     """Inclusive running sums of ``measures`` per group in ``order_col`` order.
@@ -39,7 +46,7 @@ def running_sums(df: DataFrame, group_cols: list[str], order_col: str, measures:
     bounds = df.groupBy(*group_cols).agg(
         F.percentile_approx(order_col, probs, 10 * ranges).alias("_bounds"),
         *[F.sum(m).alias(f"total_{m}") for m in measures])
-    tagged = df.join(F.broadcast(bounds), group_cols).withColumn(
+    tagged = join_groups(df, bounds, group_cols).withColumn(
         "_range", F.size(F.array_distinct(F.filter("_bounds", lambda b: b < F.col(order_col))))).drop("_bounds")
     range_totals = tagged.groupBy(*group_cols, "_range").agg(*[F.sum(m).alias(f"_rt_{m}") for m in measures])
     below = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -48,7 +55,7 @@ def running_sums(df: DataFrame, group_cols: list[str], order_col: str, measures:
         *[F.coalesce(F.sum(f"_rt_{m}").over(below), F.lit(0)).alias(f"_off_{m}") for m in measures])
     within = Window.partitionBy(*group_cols, "_range").orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    joined = tagged.join(F.broadcast(offsets), group_cols + ["_range"])
+    joined = join_groups(tagged, offsets, group_cols + ["_range"])
     keep = [c for c in df.columns]
     return joined.select(
         *keep, *[F.col(f"total_{m}") for m in measures],

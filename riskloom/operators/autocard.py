@@ -1,6 +1,6 @@
-"""Semi-automatic scorecard fitting as a ``pyspark.ml`` estimator.
+"""Semi-automatic card fitting as a ``pyspark.ml`` estimator.
 
-:class:`ScorecardEstimator` bins, screens, encodes, selects, fits and scales
+:class:`CardEstimator` bins, screens, encodes, selects, fits and scales
 a points card in one ``fit`` call, honouring manual cuts and keep or drop
 lists, and logs every decision. Because it is an ``Estimator`` the whole
 flow (including binning and WOE) is refitted inside each fold of
@@ -25,7 +25,7 @@ from riskloom.operators import binning as bn
 from riskloom.operators import encoding as enc
 from riskloom.operators import selection as sel
 from riskloom.operators.logit import compress, fit_compressed
-from riskloom.operators.scorecard import Scaling, Scorecard
+from riskloom.operators.card import Scaling, PointsCard
 
 
 def _identity(v):
@@ -66,10 +66,10 @@ class _CardParams(Params):
                          maxCorr=0.7, maxPValue=0.05, base=600.0, odds=50.0, pdo=20.0)
 
 
-class ScorecardModel(Model, _CardParams):
+class CardModel(Model, _CardParams):
     """A fitted card; ``transform`` adds ``score``, ``pd`` and ``grade`` in one projection."""
 
-    def __init__(self, card: Scorecard | None = None, log: list | None = None):
+    def __init__(self, card: PointsCard | None = None, log: list | None = None):
         super().__init__()
         self.card = card
         self.log = list(log or [])
@@ -86,11 +86,11 @@ class ScorecardModel(Model, _CardParams):
 
 
 def _grade(score):
-    from riskloom.operators.scorecard import grade_expr
+    from riskloom.operators.card import grade_expr
     return grade_expr(score)
 
 
-class ScorecardEstimator(Estimator, _CardParams):
+class CardEstimator(Estimator, _CardParams):
     """Bin, screen, encode, select, fit and scale a points card.
 
     Numeric features get ``maxBins`` exact quantile bins (or their manual
@@ -106,7 +106,7 @@ class ScorecardEstimator(Estimator, _CardParams):
         super().__init__()
         self._set(**kwargs)
 
-    def _fit(self, df: DataFrame) -> ScorecardModel:
+    def _fit(self, df: DataFrame) -> CardModel:
         g = self.getOrDefault
         y, weight = g("labelCol"), (g("weightCol") if self.isDefined("weightCol") and self.isSet("weightCol") else None)
         drop, keep, manual = set(g("forceDrop")), set(g("forceKeep")), dict(g("manualCuts"))
@@ -205,9 +205,9 @@ class ScorecardEstimator(Estimator, _CardParams):
         finally:
             rows.unpersist()
 
-        card = Scorecard({f: bins[f] for f in model}, {f: woe.get(f, {}) for f in model}, fit.coefficients(),
+        card = PointsCard({f: bins[f] for f in model}, {f: woe.get(f, {}) for f in model}, fit.coefficients(),
                          fit.intercept, Scaling(g("base"), g("odds"), g("pdo")))
-        m = ScorecardModel(card, log)
+        m = CardModel(card, log)
         return self._copyValues(m)
 
 

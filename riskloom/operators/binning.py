@@ -220,7 +220,8 @@ def bin_categories(df: DataFrame, features: list[str], y: str = "bad", max_bins:
                    min_share: float = 0.05) -> Bins:
     """Group levels by bad rate into at most ``max_bins`` bins.
 
-    Levels under ``min_share`` of the non-missing rows pool into 'other'.
+    Levels under ``min_share`` of the non-missing rows pool into 'other', which
+    also takes levels that are new later.
     Levels are ordered by bad rate, then name; a level's bin is
     ``floor(cum * max_bins)`` with ``cum`` the row share of the levels before it.
     """
@@ -235,7 +236,7 @@ def bin_categories(df: DataFrame, features: list[str], y: str = "bad", max_bins:
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     ranked = levels.withColumn("_cum", F.coalesce(F.sum("n").over(before), F.lit(0)) / F.sum("n").over(tot))
     ranked = ranked.withColumn("bin_id", F.floor(F.col("_cum") * max_bins).cast("int"))
-    members = pooled.select("feature", "level", "_lvl").join(ranked.select("feature", "_lvl", "bin_id"),
+    members = pooled.filter(F.col("_share") >= min_share).select("feature", "level", "_lvl").join(ranked.select("feature", "_lvl", "bin_id"),
                                                              ["feature", "_lvl"])
     miss = {r["feature"] for r in long.filter(F.col("state") == MISSING).select("feature").distinct().collect()}
     bins: Bins = {f: FeatureBins(feature=f, kind="categorical", has_missing=f in miss) for f in features}

@@ -1,4 +1,4 @@
-"""Points-based scorecards: scaling, scoring, reasons, storage, reject inference.
+"""Points cards: scaling, scoring, reasons, storage, reject inference.
 
 Scaling: ``factor = pdo / ln 2`` and ``offset = base - factor * ln(odds)``
 with odds as good to bad. Base points are ``offset - factor * intercept`` and
@@ -52,7 +52,7 @@ class Scaling:
 
 
 @dataclass
-class Scorecard:
+class PointsCard:
     bins: Bins
     woe: dict                      # feature -> {bin_id: woe}
     coefs: dict                    # feature -> coefficient
@@ -143,7 +143,7 @@ def grade_expr(score: Column) -> Column:
 
 # -- storage ----------------------------------------------------------------
 
-def save_scorecard(card: Scorecard, spark: SparkSession, path: str) -> None:
+def store_card(card: PointsCard, spark: SparkSession, path: str) -> None:
     """Write the card (every bin's bounds, levels, specials, WOE, coefficient, points and the scaling)."""
     meta = {
         "scaling": {"base": card.scaling.base, "odds": card.scaling.odds, "pdo": card.scaling.pdo},
@@ -159,8 +159,8 @@ def save_scorecard(card: Scorecard, spark: SparkSession, path: str) -> None:
     spark.createDataFrame(rows, CARD_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
 
 
-def load_scorecard(spark: SparkSession, path: str) -> Scorecard:
-    """Inverse of :func:`save_scorecard`."""
+def read_card(spark: SparkSession, path: str) -> PointsCard:
+    """Inverse of :func:`store_card`."""
     rows = spark.read.parquet(path).collect()
     meta = json.loads(next(r["meta"] for r in rows if r["feature"] == "_meta"))
     bins: Bins = {}
@@ -176,7 +176,7 @@ def load_scorecard(spark: SparkSession, path: str) -> Scorecard:
             coefs[r["feature"]] = r["coef"]
     coefs = {f: coefs[f] for f in meta["order"]}
     sc = meta["scaling"]
-    return Scorecard(bins, woe, coefs, float(meta["intercept"]), Scaling(sc["base"], sc["odds"], sc["pdo"]))
+    return PointsCard(bins, woe, coefs, float(meta["intercept"]), Scaling(sc["base"], sc["odds"], sc["pdo"]))
 
 
 def infer_rejects(accepted: DataFrame, rejected_scored: DataFrame, odds_factor: float = 2.0,

@@ -85,7 +85,7 @@ def lowest_share_flag(df: DataFrame, group_cols: list[str], value: str, id_col:
     only the rows tied at each group's cutoff value are ordered by id.
     """
     cc = cumulative_counts(df, group_cols, value)
-    quota = F.floor(F.col("total") * share)
+    quota = F.floor(F.col("total") * round(share * 1_000_000) / 1_000_000)  # 0.7 of 90 rows are 63, which 90 * 0.7 falls short of
     marks = cc.select(*group_cols, value, (F.col("cum") - F.col("n")).alias("_before"), quota.alias("_k"))
     j = df.join(marks, group_cols + [value], "left")
     tie = Window.partitionBy(*group_cols, value).orderBy(id_col)

@@ -11,10 +11,10 @@ while the deviance and counts still refer to the original rows.
 
 from __future__ import annotations
 
+import itertools
 import math
-from dataclasses import dataclass
-
 import sys
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -184,7 +184,13 @@ def fit_many(comp: DataFrame, col_sets: list[list[str]], y: str, max_iter: int =
 
 def fit_compressed(comp: DataFrame, cols: list[str], y: str, max_iter: int = 30, tol: float = 1e-9) -> LogitFit:
     """Newton-Raphson on a compressed frame (see :func:`compress`)."""
-    return fit_many(comp, [list(cols)], y, max_iter, tol)[0]
+    return _converged(fit_many(comp, [list(cols)], y, max_iter, tol)[0])
+
+
+def _converged(fit: LogitFit) -> LogitFit:
+    if not fit.converged:
+        raise ArithmeticError(f"the logistic fit on {fit.features} did not converge in {fit.iterations} iterations")
+    return fit
 
 
 def fit_logit(df: DataFrame, cols: list[str], y: str = "bad", weight: str | None = None,
@@ -198,7 +204,7 @@ def fit_logit(df: DataFrame, cols: list[str], y: str = "bad", weight: str | None
 
 
 def stepwise(df: DataFrame, candidates: list[str], y: str = "bad", criterion: str = "aic",
-             tol: float = 1e-6, max_steps: int = 50) -> tuple[list[dict], LogitFit]:
+             tol: float = 1e-6) -> tuple[list[dict], LogitFit]:
     """Two-way stepwise selection by AIC (or BIC), starting from the intercept.
 
     Each step takes the single addition or removal that lowers the criterion
@@ -218,7 +224,7 @@ def stepwise(df: DataFrame, candidates: list[str], y: str = "bad", criterion: st
         current = fit_many(comp, [[]], y, totals=totals)[0]
         best_val = crit(current)
         log = []
-        for step in range(1, max_steps + 1):
+        for step in itertools.count(1):
             moves = []
             for f in sorted(candidates):
                 if f in included:
@@ -239,6 +245,6 @@ def stepwise(df: DataFrame, candidates: list[str], y: str = "bad", criterion: st
                 break
             best_val, action, f, included, current = best[0], best[1], best[2], best[3], best[4]
             log.append(dict(step=step, action=action, feature=f, aic=best_val))
-        return log, current
+        return log, _converged(current)
     finally:
         comp.unpersist()

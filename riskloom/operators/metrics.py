@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.quantiles import quantile_cuts, running_sums
+from riskloom.functions.quantiles import join_groups, quantile_cuts, running_sums
 
 
 def score_distribution(df: DataFrame, score: str, y: str, by: list[str]) -> DataFrame:
@@ -46,10 +46,10 @@ def ks_auc(df: DataFrame, score: str, y: str = "bad", by: list[str] | None = Non
     per = rows.groupBy(*groups).agg(
         F.first("total_bads").alias("bads"), F.first("total_goods").alias("_goods"),
         F.sum("_auc").alias("_auc_sum"), F.max("_gap").alias("_ks"))
-    at = (rows.join(F.broadcast(per.select(*groups, "_ks")), groups)
+    at = (join_groups(rows, per.select(*groups, "_ks"), groups)
           .filter(F.col("_gap") >= F.col("_ks") - 1e-12)
           .groupBy(*groups).agg(F.min("_s").alias("_at")))
-    agg = per.join(at, groups, "left")
+    agg = join_groups(per, at, groups, "left")
     one_class = (F.col("bads") == 0) | (F.col("_goods") == 0)
     auc = F.when(~one_class, F.try_divide(F.col("_auc_sum"), F.col("bads") * F.col("_goods")))
     at_score = -F.col("_at") if higher_is_riskier else F.col("_at")

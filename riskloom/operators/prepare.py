@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.clean import code, finite, is_missing, level, unit_hash, whole_years
+from riskloom.functions.clean import code, finite, is_missing, level, whole_years
 from riskloom.functions.quantiles import exact_quantiles
 from riskloom.operators.ledger import as_date
 
@@ -56,46 +56,30 @@ def application_features(apps: DataFrame, borrowers: DataFrame) -> DataFrame:
         whole_years("_birth", "submitted_at").alias("age"), "decision")
 
 
-SPLIT_SALT = "customer-split"
+def in_test_part(customer: Column, test_share: float = 0.3) -> Column:
+    """True for about ``test_share`` of the customers, by a fixed function of the id alone.
 
-
-def split_cut(apps: DataFrame, oot_from="2024-01-01", test_share: float = 0.3,
-              customer_col: str = "customer_id", time_col: str = "submitted_at", salt: str = SPLIT_SALT) -> float:
-    """Hash threshold that puts ``test_share`` of the distinct non-out-of-time customers in test.
-
-    Customers are ordered by a hash of their id; the cut is the exact
-    ``test_share`` quantile of that hash over the distinct customers with an
-    application before ``oot_from`` (distributed cumulative counts, one small
-    value collected), so the test share is exact rather than left to chance.
+    Multiples of the golden ratio spread evenly over [0, 1), so any run of
+    consecutive ids is split close to the asked share.
     """
-    early = apps.filter(F.col(time_col) < F.lit(as_date(oot_from)).cast("timestamp_ntz"))
-    hashes = early.select(customer_col).distinct().select(unit_hash(customer_col, salt=salt).alias("_h"))
-    cut = exact_quantiles(hashes, [], "_h", [test_share]).get((), [None])[0]
-    return 1.0 if cut is None else float(cut)
+    return F.pmod(F.pmod(customer, F.lit(1_000_000)) * 618_034, F.lit(1_000_000)) < round(test_share * 1_000_000)
 
 
 def assign_parts(df: DataFrame, oot_from="2024-01-01", test_share: float = 0.3,
-                 customer_col: str = "customer_id", time_col: str = "submitted_at",
-                 salt: str = SPLIT_SALT, cut: float | None = None) -> DataFrame:
+                 customer_col: str = "customer_id", time_col: str = "submitted_at") -> DataFrame:
     """Add ``oot`` and ``part``: 'oot' by date, else 'test' or 'train' by customer.
 
-    The train/test choice compares a hash of the customer id with ``cut``
-    (see :func:`split_cut`; by default the plain ``test_share`` threshold),
-    so all applications of a customer share a part on every run and
-    partitioning.
+    All applications of a customer share a part, also when others are added.
     """
     oot = F.col(time_col) >= F.lit(as_date(oot_from)).cast("timestamp_ntz")
-    h = unit_hash(customer_col, salt=salt)
-    test = h <= F.lit(cut) if cut is not None else h < test_share
-    part = F.when(oot, "oot").when(test, "test").otherwise("train")
+    part = F.when(oot, "oot").when(in_test_part(F.col(customer_col), test_share), "test").otherwise("train")
     return df.withColumn("oot", oot).withColumn("part", part)
 
 
 def split_sample(apps: DataFrame, oot_from="2024-01-01", test_share: float = 0.3) -> DataFrame:
     """``app_id, customer_id, part`` for every distinct application."""
     rows = distinct_applications(apps).select("app_id", "customer_id", "submitted_at")
-    cut = split_cut(rows, oot_from, test_share)
-    return assign_parts(rows, oot_from, test_share, cut=cut).select("app_id", "customer_id", "part")
+    return assign_parts(rows, oot_from, test_share).select("app_id", "customer_id", "part")
 
 
 def dedupe_applications(apps: DataFrame, window_days: int = 30) -> DataFrame:

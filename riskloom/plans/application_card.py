@@ -1,4 +1,4 @@
-"""Application scorecard jobs: binning, encoding, selection, fitting, scoring.
+"""Application card jobs: binning, encoding, selection, fitting, scoring.
 
 The standard application card uses exact training deciles for numeric
 features (with missing and special bins) and one bin per level for the
@@ -20,7 +20,7 @@ from riskloom.operators import selection as sel
 from riskloom.operators.logit import compress, fit_compressed, stepwise
 from riskloom.operators.prepare import (CATEGORICAL_FEATURES, NUMERIC_FEATURES, SPECIAL_VALUES,
                                         distinct_applications, normalised_codes)
-from riskloom.operators.scorecard import Scaling, Scorecard, infer_rejects
+from riskloom.operators.card import Scaling, PointsCard, infer_rejects
 from riskloom.plans.common import AS_OF, Portfolio
 
 MODEL_NUMERIC = NUMERIC_FEATURES + ["age"]
@@ -32,7 +32,7 @@ def _bins_table(bins: bn.Bins, spark, cols=("feature", "bin_id", "kind", "lo", "
 
 
 class CardBuilder:
-    """Fits the standard application scorecard from a :class:`Portfolio`."""
+    """Fits the standard application card from a :class:`Portfolio`."""
 
     def __init__(self, p: Portfolio, training: DataFrame | None = None):
         self.p = p
@@ -96,10 +96,10 @@ class CardBuilder:
         return fit_compressed(self.compressed, self.model_features, "bad")
 
     @cached_property
-    def card(self) -> Scorecard:
+    def card(self) -> PointsCard:
         bins = {f: self.bins[f] for f in self.model_features}
         woe = {f: self.woe.get(f, {}) for f in self.model_features}
-        return Scorecard(bins, woe, self.fit.coefficients(), self.fit.intercept, Scaling())
+        return PointsCard(bins, woe, self.fit.coefficients(), self.fit.intercept, Scaling())
 
 
 def _portfolio(spark, data_dir, as_of=AS_OF) -> Portfolio:
@@ -257,7 +257,7 @@ def build_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return card.frame(spark).select("feature", "bin_id", "woe", "coef", "points")
 
 
-def scored_applications(p: Portfolio, card: Scorecard) -> DataFrame:
+def scored_applications(p: Portfolio, card: PointsCard) -> DataFrame:
     feats = p.features.withColumn("submitted_month", F.trunc("submitted_at", "month"))
     return card.score(feats, keep=["app_id", "submitted_month"])
 

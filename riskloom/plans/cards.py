@@ -1,7 +1,7 @@
-"""Scorecard life-cycle jobs: fit in one call, save, score in batch, validate.
+"""Card life-cycle jobs: fit in one call, save, score in batch, validate.
 
 These jobs wrap the standard application card (:class:`CardBuilder`) and the
-semi-automatic :class:`ScorecardEstimator` into what a risk team runs: fit
+semi-automatic :class:`CardEstimator` into what a risk team runs: fit
 with overrides and a decision log, store the card, score a month range into
 a month-partitioned table, cross-validate settings, calibrate scores to PD,
 measure feature importance and refit with inferred rejects.
@@ -19,18 +19,18 @@ import os
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.quantiles import quantile_cuts
+from riskloom.functions.quantiles import quantile_cuts, running_sums
 from riskloom.operators import encoding as enc
 from riskloom.operators import metrics as mt
-from riskloom.operators.autocard import LOG_SCHEMA, ScorecardEstimator
+from riskloom.operators.autocard import LOG_SCHEMA, CardEstimator
 from riskloom.operators.logit import fit_logit
 from riskloom.operators.prepare import CATEGORICAL_FEATURES, SPECIAL_VALUES, application_features
-from riskloom.operators.scorecard import CARD_SCHEMA, Scorecard, infer_rejects, load_scorecard, save_scorecard
+from riskloom.operators.card import CARD_SCHEMA, PointsCard, infer_rejects, read_card, store_card
 from riskloom.plans.common import Portfolio
-from riskloom.plans.scorecard import MODEL_NUMERIC, CardBuilder, scored_applications
+from riskloom.plans.application_card import MODEL_NUMERIC, CardBuilder, scored_applications
 from riskloom.sources import sinks
 from riskloom.sources.ingest import clean_applications
 from riskloom.sources.tables import read_table
@@ -48,14 +48,14 @@ CARD_ROW_COLUMNS = ["feature", "bin_id", "lo", "hi", "levels", "woe", "points"]
 PARTS = ("train", "test", "oot")
 
 
-def application_estimator(**params) -> ScorecardEstimator:
+def application_estimator(**params) -> CardEstimator:
     """The application card estimator over the standard candidate features."""
-    return ScorecardEstimator(numericCols=MODEL_NUMERIC, categoricalCols=CATEGORICAL_FEATURES,
+    return CardEstimator(numericCols=MODEL_NUMERIC, categoricalCols=CATEGORICAL_FEATURES,
                               specialValues={k: [float(v) for v in vs] for k, vs in SPECIAL_VALUES.items()},
                               **params)
 
 
-def _card_rows(card: Scorecard, spark: SparkSession) -> DataFrame:
+def _card_rows(card: PointsCard, spark: SparkSession) -> DataFrame:
     return card.frame(spark).select(*CARD_ROW_COLUMNS)
 
 
@@ -70,8 +70,8 @@ def save_card(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     p = Portfolio(spark, data_dir)
     card = CardBuilder(p).card
     path = sinks.default_path(spark, "cards/application", out_dir, data_dir)
-    save_scorecard(card, spark, path)
-    loaded = load_scorecard(spark, path)
+    store_card(card, spark, path)
+    loaded = read_card(spark, path)
     return p.features.select("app_id", loaded.score_expr().alias("score_saved"),
                              card.score_expr().alias("score_fresh"))
 
@@ -96,8 +96,8 @@ def score_portfolio(spark: SparkSession, data_dir: str, card_dir: str | None = N
     root = sinks.default_path(spark, "portfolio_scores", out_dir, data_dir)
     if card_dir is None:
         card_dir = os.path.join(root, "_card")
-        save_scorecard(CardBuilder(Portfolio(spark, data_dir)).card, spark, card_dir)
-    card = load_scorecard(spark, card_dir)
+        store_card(CardBuilder(Portfolio(spark, data_dir)).card, spark, card_dir)
+    card = read_card(spark, card_dir)
     clean, quarantine = clean_applications(read_table(spark, data_dir, "applications"),
                                            read_table(spark, data_dir, "products"))
     feats = application_features(clean, read_table(spark, data_dir, "borrowers")) \
@@ -119,7 +119,7 @@ def score_portfolio(spark: SparkSession, data_dir: str, card_dir: str | None = N
 
 
 def _grade(score):
-    from riskloom.operators.scorecard import grade_expr
+    from riskloom.operators.card import grade_expr
     return grade_expr(score)
 
 
@@ -131,7 +131,7 @@ def auto_fit_card(spark: SparkSession, data_dir: str, out_dir: str | None = None
     train = p.labelled.filter(F.col("part") == "train")
     model = application_estimator(**AUTO_OVERRIDES, **AUTO_BINNING).fit(train)
     root = sinks.default_path(spark, "auto_card", out_dir, data_dir)
-    save_scorecard(model.card, spark, os.path.join(root, "card"))
+    store_card(model.card, spark, os.path.join(root, "card"))
     _write_log(spark, model.log, os.path.join(root, "decisions"))
     return _card_rows(model.card, spark)
 
@@ -157,7 +157,7 @@ def fit_application_card(spark: SparkSession, data_dir: str, out_dir: str | None
     sample = p.sample
     sample.write.mode("overwrite").parquet(os.path.join(root, "sample"))
     model = application_estimator().fit(sample.filter((F.col("part") == "train") & F.col("bad").isNotNull()))
-    save_scorecard(model.card, spark, os.path.join(root, "card"))
+    store_card(model.card, spark, os.path.join(root, "card"))
     _write_log(spark, model.log, os.path.join(root, "decisions"))
 
     scored = sample.select("app_id", "part", "bad", model.card.score_expr().alias("score"))
@@ -216,43 +216,37 @@ def calibrate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- importance and reject inference ----------------------------------------
 
-def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 20,
-                           rows_per_bucket: int = 200_000) -> DataFrame:
-    """Drop in test AUC when one model feature's points are permuted across rows.
+def expected_permuted_auc(rows: DataFrame, score: str, points: dict[str, str], y: str = "bad") -> DataFrame:
+    """Mean AUC over all ways to deal out a feature's points anew among the rows.
 
-    Each of ``repeats`` permutations pairs every row with the row of the same
-    rank under a second hash order (of app id, feature name and repetition)
-    inside a hash bucket, so the result is reproducible and each bucket's
-    window stays bounded however many rows there are. ``drop`` is the mean
-    over the repetitions; all features and repetitions run in one job.
+    Each row's score without the feature meets every value of the feature's points,
+    weighted by its number of rows. ``points`` maps features to columns. Returns
+    ``feature, auc``; a sample of one class has a null AUC.
     """
+    parts = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(c).alias("pts")) for f, c in points.items()]))
+    long = rows.select(score, F.col(y).cast("long").alias("_y"), parts.alias("_f")).select(
+        "_f.feature", "_f.pts", (F.col(score) - F.col("_f.pts")).alias("rest"), "_y")
+    rest = long.groupBy("feature", "rest").agg(F.sum("_y").alias("b"), F.sum(1 - F.col("_y")).alias("g"))
+    donors = long.groupBy("feature", "pts").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    dealt = rest.join(donors, "feature").groupBy("feature", (F.col("rest") + F.col("pts")).alias("s")).agg(
+        F.sum(F.col("b") * F.col("n")).alias("bads"), F.sum(F.col("g") * F.col("n")).alias("goods"))
+    sums = running_sums(dealt, ["feature"], "s", ["bads", "goods"])
+    pairs = F.sum(F.col("bads") * (F.col("total_goods") - F.col("cum_goods") + F.col("goods") / 2))
+    return sums.groupBy("feature").agg(F.try_divide(pairs, F.first("total_bads") * F.first("total_goods")).alias("auc"))
+
+
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected drop in test AUC when one model feature's points are permuted across rows."""
     p = Portfolio(spark, data_dir)
     card = CardBuilder(p).card
-    feats = card.features
-    test = p.labelled.filter(F.col("part") == "test")
-    n = test.count()
-    buckets = max(1, int(math.ceil(n / rows_per_bucket)))
-    scored = test.select("app_id", "bad", card.score_expr().alias("score"),
-                         *[card.points_expr(f).alias(f"_pt_{f}") for f in feats],
-                         F.pmod(F.xxhash64("app_id"), F.lit(buckets)).alias("_bucket"))
-    base = mt.ks_auc(scored, "score", "bad").select("auc").first()["auc"]
-    if not feats:
+    if not card.features:
         return spark.createDataFrame([], "feature string, base_auc double, drop double")
-    long = (scored.select("app_id", "bad", "score", "_bucket",
-                          F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"_pt_{f}").alias("pts"))
-                                              for f in feats])).alias("_f"),
-                          F.explode(F.sequence(F.lit(1), F.lit(repeats))).alias("rep"))
-            .select("app_id", "bad", "score", "_bucket", "_f.feature", "_f.pts", "rep"))
-    grp = ["feature", "rep", "_bucket"]
-    own = Window.partitionBy(*grp).orderBy("app_id")
-    shuffled = Window.partitionBy(*grp).orderBy(F.xxhash64("app_id", "feature", "rep"), "app_id")
-    ranked = long.select("*", F.row_number().over(own).alias("_r"), F.row_number().over(shuffled).alias("_s"))
-    donors = ranked.select("feature", "rep", "_bucket", F.col("_s").alias("_r"), F.col("pts").alias("_donor"))
-    permuted = ranked.join(donors, grp + ["_r"]).select(
-        "feature", "rep", "bad", (F.col("score") - F.col("pts") + F.col("_donor")).alias("score"))
-    auc = mt.ks_auc(permuted, "score", "bad", ["feature", "rep"]).groupBy("feature").agg(F.avg("auc").alias("auc"))
-    return auc.select("feature", F.lit(base).cast("double").alias("base_auc"),
-                      (F.lit(base) - F.col("auc")).alias("drop"))
+    points = {f: f"_pt_{f}" for f in card.features}
+    test = p.labelled.filter(F.col("part") == "test").select(
+        "bad", card.score_expr().alias("score"), *[card.points_expr(f).alias(c) for f, c in points.items()])
+    base = F.lit(mt.ks_auc(test, "score", "bad").first()["auc"]).cast("double")
+    auc = expected_permuted_auc(test, "score", points)
+    return auc.select("feature", base.alias("base_auc"), (base - F.col("auc")).alias("drop"))
 
 
 def reject_inference_refit(spark: SparkSession, data_dir: str, odds_factor: float = 2.0) -> DataFrame:
@@ -267,14 +261,12 @@ def reject_inference_refit(spark: SparkSession, data_dir: str, odds_factor: floa
     feats = card.features
     woe_rows = rows.select("bad", "weight", *[enc.woe_expr(bins, woe, f).alias(f) for f in feats])
     fit = fit_logit(woe_rows, feats, "bad", weight="weight")
-    new = Scorecard(bins, {f: woe.get(f, {}) for f in feats}, fit.coefficients(), fit.intercept, card.scaling)
+    new = PointsCard(bins, {f: woe.get(f, {}) for f in feats}, fit.coefficients(), fit.intercept, card.scaling)
     out = []
     for f in feats:
         old_pts, new_pts = card.bin_points(f), new.bin_points(f)
         for b in bins[f].bin_ids():
             out.append((f, int(b), float(old_pts[b]), float(new_pts[b]), float(new_pts[b] - old_pts[b])))
-    out.append(("_base", None, float(card.base_points), float(new.base_points),
-                float(new.base_points - card.base_points)))
     return spark.createDataFrame(out, "feature string, bin_id int, base_points double, new_points double, "
                                       "change double")
 

@@ -18,13 +18,13 @@ from riskloom.operators import metrics as mt
 from riskloom.operators.prepare import CATEGORICAL_FEATURES
 from riskloom.plans.cards import application_estimator
 from riskloom.plans.common import Portfolio
-from riskloom.plans.scorecard import MODEL_NUMERIC
+from riskloom.plans.application_card import MODEL_NUMERIC
 from riskloom.sources.sinks import default_path
 
 LOOKBACK_NUMERIC = ["inq_30", "inq_90", "inq_365", "inq_730", "dlq_30", "dlq_90", "dlq_365", "dlq_730",
                     "max_late_365", "max_late_730", "amt_365", "lenders_365", "days_since_dlq", "ratio_inq"]
 CHALLENGER_NUMERIC = MODEL_NUMERIC + ["term_months"] + LOOKBACK_NUMERIC
-CARD_MODEL, CHALLENGER_MODEL = "scorecard", "challenger"
+CARD_MODEL, CHALLENGER_MODEL = "card", "challenger"
 EVAL_PARTS = ("test", "oot")
 
 

@@ -11,9 +11,9 @@ import os
 from riskloom.operators import contacts as ct
 from riskloom.operators import delinquency as dq
 from riskloom.operators import tables as mt
-from riskloom.operators.autocard import LOG_SCHEMA, ScorecardEstimator
+from riskloom.operators.autocard import LOG_SCHEMA, CardEstimator
 from riskloom.operators.ledger import settle_installments
-from riskloom.operators.scorecard import save_scorecard
+from riskloom.operators.card import store_card
 from riskloom.plans.common import AS_OF, Portfolio
 from riskloom.sources.sinks import default_path, upsert
 
@@ -148,9 +148,9 @@ def fit_collection_card(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
     root = default_path(spark, "collection_card", out_dir, data_dir)
     collections_sample_frame(p).write.mode("overwrite").parquet(os.path.join(root, "sample"))
     sample = spark.read.parquet(os.path.join(root, "sample"))
-    model = ScorecardEstimator(labelCol="target", numericCols=SAMPLE_FEATURES, maxBins=10).fit(
+    model = CardEstimator(labelCol="target", numericCols=SAMPLE_FEATURES, maxBins=10).fit(
         sample.filter(F.col("part") == "train"))
-    save_scorecard(model.card, spark, os.path.join(root, "card"))
+    store_card(model.card, spark, os.path.join(root, "card"))
     spark.createDataFrame(model.log or [], LOG_SCHEMA).coalesce(1).write.mode("overwrite") \
         .parquet(os.path.join(root, "decisions"))
     card = model.card

@@ -17,7 +17,7 @@ from riskloom.operators import history as hx
 from riskloom.operators import metrics as mt
 from riskloom.operators.prepare import SPECIAL_VALUES
 from riskloom.plans.common import Portfolio
-from riskloom.plans.scorecard import CardBuilder
+from riskloom.plans.application_card import CardBuilder
 from riskloom.sources.sinks import default_path, write_partitions
 
 CUTOFFS = list(range(500, 776, 25))

@@ -35,6 +35,13 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+def _require_local(spark: SparkSession, setting: str) -> None:
+    """A local folder will do only where the executors run in the driver's process."""
+    master = spark.sparkContext.master
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise ValueError(f"set {setting} to a folder that all executors share")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
@@ -44,6 +51,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        _require_local(spark, "spark.checkpoint.dir")
         root = os.path.join(os.environ.get("TMPDIR", "/tmp"), f"riskloom-ckpt-{uuid.uuid4().hex[:12]}")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
@@ -56,7 +64,10 @@ def table_root(spark: SparkSession) -> str:
     Uses the session's warehouse folder, which a cluster points at shared
     storage.
     """
-    root = spark.conf.get("spark.sql.warehouse.dir", None) or "spark-warehouse"
+    root = spark.conf.get("spark.sql.warehouse.dir", None)
+    if not root:
+        _require_local(spark, "spark.sql.warehouse.dir")
+        root = "spark-warehouse"
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, "riskloom")

@@ -17,31 +17,23 @@ from riskloom.functions.clean import DEFAULT_NULL_TOKENS, blank_as_null, code, l
 from riskloom.sources.sinks import default_path, write_partitions
 from riskloom.sources.tables import SCHEMAS, read_table
 
-# A reference table joined by broadcast must stay below this many rows.
-BROADCAST_ROW_LIMIT = 100_000
-
 CLEAN_APPLICATION_COLUMNS = [
     "app_id", "customer_id", "submitted_at", "received_at", "submitted_month", "product_code", "channel", "amount",
     "term_months", "income", "employment_years", "housing", "inquiries_6m", "bureau_score", "debt_to_income",
     "purpose", "documents", "decision"]
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint only after checking the row count against ``limit``."""
-    return F.broadcast(df) if df.count() <= limit else df
-
-
-def clean_applications(apps: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(clean, quarantine)`` application frames, one row per distinct ``app_id``.
+def tagged_applications(apps: DataFrame, products: DataFrame) -> DataFrame:
+    """One normalised row per distinct ``app_id``, with the ``reason`` to reject it or null.
 
     Codes are canonicalised (product upper case, channel and housing lower
     case, all trimmed, blanks null), non-finite ratios become null, purpose
     is trimmed and document lists are de-duplicated and sorted. Special codes
     (-1, 0) are kept. A row is quarantined when its amount or term is not
-    positive or its product code is unknown.
+    positive or its product code is unknown; ``reason`` then names the first rule it broke.
     """
     dedup = apps.dropDuplicates(["app_id"])
-    known = broadcast_if_small(products.select(code("product_code").alias("_code"), F.lit(True).alias("_known")))
+    known = products.select(code("product_code").alias("_code"), F.lit(True).alias("_known"))
     dti = F.col("debt_to_income")
     norm = dedup.select(
         "app_id", "customer_id", "submitted_at", "received_at",
@@ -57,20 +49,25 @@ def clean_applications(apps: DataFrame, products: DataFrame) -> tuple[DataFrame,
     reason = (F.when(~(F.coalesce(F.col("amount"), F.lit(0.0)) > 0), "non_positive_amount")
               .when(~(F.coalesce(F.col("term_months"), F.lit(0)) > 0), "non_positive_term")
               .when(F.col("_known").isNull(), "unknown_product"))
-    tagged = joined.withColumn("reason", reason)
-    clean = tagged.filter(F.col("reason").isNull()).select(*CLEAN_APPLICATION_COLUMNS)
-    quarantine = tagged.filter(F.col("reason").isNotNull()).select(*CLEAN_APPLICATION_COLUMNS, "reason")
-    return clean, quarantine
+    return joined.withColumn("reason", reason).select(*CLEAN_APPLICATION_COLUMNS, "reason")
+
+
+def clean_applications(apps: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(clean, quarantine)`` frames of :func:`tagged_applications`."""
+    tagged = tagged_applications(apps, products)
+    return tagged.filter(F.col("reason").isNull()).drop("reason"), tagged.filter(F.col("reason").isNotNull())
 
 
 def ingest_applications(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read deliveries with the declared schema, write clean rows by month and quarantine the rest."""
-    root = default_path(spark, "applications", out_dir, data_dir)
-    clean, quarantine = clean_applications(read_table(spark, data_dir, "applications"),
-                                           read_table(spark, data_dir, "products"))
-    write_partitions(clean, os.path.join(root, "clean"), ["submitted_month"])
-    write_partitions(quarantine, os.path.join(root, "quarantine"), ["submitted_month"])
-    return spark.read.parquet(os.path.join(root, "clean")).select(*CLEAN_APPLICATION_COLUMNS)
+    """Write the delivered applications by month and return the valid ones.
+
+    Valid and rejected rows share one table, so a corrected delivery of a month
+    replaces both, and an application is never in two places.
+    """
+    path = os.path.join(default_path(spark, "applications", out_dir, data_dir), "applications")
+    tagged = tagged_applications(read_table(spark, data_dir, "applications"), read_table(spark, data_dir, "products"))
+    write_partitions(tagged, path, ["submitted_month"])
+    return spark.read.schema(tagged.schema).parquet(path).filter(F.col("reason").isNull()).select(*CLEAN_APPLICATION_COLUMNS)
 
 
 def write_bureau_history(spark: SparkSession, known: DataFrame, out_dir: str | None = None,
@@ -89,7 +86,8 @@ def load_sample(spark: SparkSession, path: str, fmt: str, schema: T.StructType,
 
     CSV and JSON are read as strings and cast with ``try_cast``, so a value
     that does not parse becomes null instead of failing the job. Every row
-    is kept, repeats included.
+    is kept, repeats included. Quoted CSV values may hold line breaks, so one
+    task reads each CSV file: deliver large samples in many files.
     """
     if fmt == "parquet":
         raw = spark.read.parquet(path)
@@ -97,7 +95,7 @@ def load_sample(spark: SparkSession, path: str, fmt: str, schema: T.StructType,
     else:
         as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
         reader = spark.read.schema(as_text)
-        raw = reader.option("header", True).csv(path) if fmt == "csv" else reader.json(path)
+        raw = reader.option("header", True).option("multiLine", True).option("escape", '"').csv(path) if fmt == "csv" else reader.json(path)
         src = {f.name: F.col(f.name) for f in schema.fields}
     out = []
     for f in schema.fields:

@@ -29,9 +29,10 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
 
     Dynamic partition overwrite leaves every partition absent from ``df``
     untouched, so rerunning a month rewrites that month alone and writing
-    the same frame twice gives the same table.
+    the same frame twice gives the same table. A large partition is written
+    by several tasks.
     """
-    (df.repartition(*partition_by).write.mode("overwrite")
+    (df.hint("rebalance", *[F.col(c) for c in partition_by]).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
@@ -79,7 +80,7 @@ def append_new(df: DataFrame, path: str, key: list[str], partition_col: str) ->
     new = new.checkpoint(eager=True)
     added = new.count()
     if added:
-        new.select(*df.columns).repartition(partition_col).write.mode("append") \
+        new.select(*df.columns).hint("rebalance", F.col(partition_col)).write.mode("append") \
             .partitionBy(partition_col).parquet(path)
     return added
 

@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.operators.prepare import application_features
-from riskloom.operators.scorecard import Scorecard, grade_expr
+from riskloom.operators.card import PointsCard, grade_expr
 from riskloom.sources.sinks import append_new
 from riskloom.streaming.ledger import read_stream
 
 SCORE_COLUMNS = ["app_id", "score", "pd", "grade"]
 
 
-def start_scoring_stream(spark: SparkSession, source_dir: str, card: Scorecard, borrowers_dir: str, out_dir: str,
-                         checkpoint_dir: str, max_files_per_trigger: int | None = 1) -> StreamingQuery:
+def start_scoring_stream(spark: SparkSession, source_dir: str, card: PointsCard, borrowers_dir: str, out_dir: str,
+                         checkpoint_dir: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the scoring stream (``availableNow`` trigger); scores land in ``out_dir`` by month."""
     apps = read_stream(spark, "applications", source_dir, max_files_per_trigger)
 

@@ -34,7 +34,7 @@ def _late(days: int):
 
 
 def start_volume_streams(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                         lateness_days: int = 15, max_files_per_trigger: int | None = 1) -> list[StreamingQuery]:
+                         lateness_days: int = 15, max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Start the on-time volume stream and the late-arrival stream (``availableNow`` triggers)."""
     apps = read_stream(spark, "applications", source_dir, max_files_per_trigger)
     # Watermarks need a zoned timestamp; the session time zone maps the local wall clock one to one.

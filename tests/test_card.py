@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import binning as bn
 from riskloom.operators import encoding as enc
-from riskloom.operators.autocard import ScorecardEstimator
+from riskloom.operators.autocard import CardEstimator
 from riskloom.operators.logit import fit_compressed, fit_logit, stepwise
-from riskloom.operators.scorecard import Scaling, Scorecard, load_scorecard, save_scorecard
+from riskloom.operators.card import Scaling, PointsCard, read_card, store_card
 
 
 def _synthetic(n=3000, seed=1):
@@ -57,7 +57,7 @@ def test_stepwise_adds_informative_features_first(spark):
 def _card():
     bins = {"x": bn.manual_bins("x", [10.0, 20.0], specials=[-1.0])}
     woe = {"x": {0: 0.5, 1: -0.2, 2: -0.9, -1: 0.3, -2: 0.1}}
-    return Scorecard(bins, woe, {"x": 0.8}, -2.0, Scaling(600, 50, 20))
+    return PointsCard(bins, woe, {"x": 0.8}, -2.0, Scaling(600, 50, 20))
 
 
 def test_points_sum_to_score_and_pd(spark):
@@ -75,8 +75,8 @@ def test_points_sum_to_score_and_pd(spark):
 def test_saved_card_scores_identically(spark, tmp_path):
     card = _card()
     path = str(tmp_path / "card")
-    save_scorecard(card, spark, path)
-    loaded = load_scorecard(spark, path)
+    store_card(card, spark, path)
+    loaded = read_card(spark, path)
     df = spark.createDataFrame([(i, float(v) if v is not None else None) for i, v in
                                 enumerate([5, 15, 25, None, -1, 10, 20])], "id long, x double")
     a = df.select("id", card.score_expr().alias("s")).orderBy("id").collect()
@@ -86,7 +86,7 @@ def test_saved_card_scores_identically(spark, tmp_path):
 
 def test_estimator_honours_overrides(spark):
     df = spark.createDataFrame(_synthetic(seed=4), "id long, a double, b double, noise double, bad int")
-    est = ScorecardEstimator(numericCols=["a", "b", "noise"], manualCuts={"a": [-0.5, 0.5]}, forceDrop=["b"],
+    est = CardEstimator(numericCols=["a", "b", "noise"], manualCuts={"a": [-0.5, 0.5]}, forceDrop=["b"],
                              forceKeep=["noise"], maxBins=5)
     model = est.fit(df)
     assert "b" not in model.card.features and "noise" in model.card.features
