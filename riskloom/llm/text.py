@@ -146,7 +146,7 @@ def runs(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
-def batches(batch: pa.RecordBatch, text: str, most_bytes: int = 8 << 20):
+def batches(batch: pa.RecordBatch, text: str, most_bytes: int = 3 << 20):
     """Cut a batch into slices of about ``most_bytes`` of text, at least one row each."""
     column = batch.column(batch.schema.get_field_index(text))
     sizes = np.diff(text_bytes(column)[1]) + 64

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from riskloom.llm import text as tx
 
 #: Places in a task's table of known words, a power of two.
-SLOTS = 1 << 21
+SLOTS = 1 << 20
 
 
 class Vocabulary:
@@ -113,7 +113,7 @@ def encoded_documents(batches, vocabulary: Vocabulary, end_id: int):
     """Yield ``(doc_id, ids)`` for batches of ``doc_id, text``; every document ends with ``end_id``."""
     encoder, end = vocabulary.encoder(), np.array([end_id], "<u4").tobytes()
     for whole in batches:
-        for batch in tx.batches(whole, "text"):
+        for batch in tx.batches(whole, "text", 1 << 20):
             for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
                 yield doc_id, ids + end
 
