@@ -424,26 +424,29 @@ def _pava(blocks, increasing: bool):
     return out
 
 
-def monotonic_cuts(pdf: pd.DataFrame, tot_good: int, tot_bad: int) -> tuple[list, str]:
-    """Pool-adjacent-violators in both directions; keep the one with higher IV ('up' on ties)."""
+def monotonic_cuts(pdf: pd.DataFrame, tot_good: int, tot_bad: int, direction: str | None = None) -> tuple[list, str]:
+    """Pool-adjacent-violators in ``direction``, or in both, keeping the one with higher IV ('up' on ties)."""
     pdf = pdf.sort_values("fine")
     lo = [float(v) if pd.notna(v) else None for v in pdf["lo"]]
     blocks = [[i, int(g), int(b)] for i, (g, b) in enumerate(zip(pdf["good"], pdf["bad"]))]
     if not blocks:
-        return [], "up"
+        return [], direction or "up"
     up, down = _pava(blocks, True), _pava(blocks, False)
     tg, tb = max(tot_good, 1), max(tot_bad, 1)
     iv_up = _woe_iv([(g, b) for _, g, b in up], tg, tb)
     iv_down = _woe_iv([(g, b) for _, g, b in down], tg, tb)
-    best, direction = (up, "up") if iv_up >= iv_down else (down, "down")
+    direction = direction or ("up" if iv_up >= iv_down else "down")
+    best = {"up": up, "down": down}[direction]
     return [lo[s] for s, _, _ in best[1:]], direction
 
 
 def supervised_bins(df: DataFrame, features: list[str], y: str, method: str, specials: dict | None = None,
-                    max_bins: int = 6, min_share: float = 0.05, q: int | None = None) -> tuple[Bins, dict]:
+                    max_bins: int = 6, min_share: float = 0.05, q: int | None = None,
+                    directions: dict[str, str] | None = None) -> tuple[Bins, dict]:
     """Fit ChiMerge, tree or monotonic bins; returns ``(bins, extra)``.
 
-    ``extra`` maps feature to the chosen direction for the monotonic method.
+    ``extra`` maps feature to the direction of the bad rate for the monotonic
+    method; ``directions`` may fix it to ``"up"`` or ``"down"`` by feature.
     The per-feature merging runs in ``applyInPandas`` over the histogram,
     which holds at most ``q`` rows per feature.
     """
@@ -462,7 +465,7 @@ def supervised_bins(df: DataFrame, features: list[str], y: str, method: str, spe
         elif method == "tree":
             cuts = tree_cuts(pdf, max_bins, min_share)
         elif method == "monotonic":
-            cuts, direction = monotonic_cuts(pdf, tot_good, tot_bad)
+            cuts, direction = monotonic_cuts(pdf, tot_good, tot_bad, (directions or {}).get(feature))
         else:
             raise ValueError(f"unknown binning method {method!r}")
         return pd.DataFrame({"feature": [feature] * max(len(cuts), 1),

@@ -204,8 +204,11 @@ def fit_logit(df: DataFrame, cols: list[str], y: str = "bad", weight: str | None
 
 
 def stepwise(df: DataFrame, candidates: list[str], y: str = "bad", criterion: str = "aic",
-             tol: float = 1e-6) -> tuple[list[dict], LogitFit]:
-    """Two-way stepwise selection by AIC (or BIC), starting from the intercept.
+             tol: float = 1e-6, direction: str = "both") -> tuple[list[dict], LogitFit]:
+    """Stepwise selection by AIC (or BIC).
+
+    ``direction`` is ``"both"`` or ``"forward"`` (from the intercept alone), or
+    ``"backward"`` (removals only, from all candidates).
 
     Each step takes the single addition or removal that lowers the criterion
     most (alphabetically first feature on ties) and stops when no move lowers
@@ -220,17 +223,19 @@ def stepwise(df: DataFrame, candidates: list[str], y: str = "bad", criterion: st
             return fit.deviance + (2 * k if criterion == "aic" else math.log(max(n_rows, 1)) * k)
 
         totals = _class_totals(comp, y)
-        included: list[str] = []
-        current = fit_many(comp, [[]], y, totals=totals)[0]
+        included = {"both": [], "forward": [], "backward": sorted(candidates)}[direction]
+        current = fit_many(comp, [included], y, totals=totals)[0]
         best_val = crit(current)
         log = []
         for step in itertools.count(1):
             moves = []
             for f in sorted(candidates):
-                if f in included:
+                if f in included and direction != "forward":
                     moves.append(("remove", f, [c for c in included if c != f]))
-                else:
+                elif f not in included and direction != "backward":
                     moves.append(("add", f, included + [f]))
+            if not moves:
+                break
             # Warm start each move from the current solution: Newton then
             # needs a few passes instead of a cold start's six or seven.
             now = dict(zip(current.features, current.coef[1:]))

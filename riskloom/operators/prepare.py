@@ -87,14 +87,20 @@ def dedupe_applications(apps: DataFrame, window_days: int = 30) -> DataFrame:
 
     Within a key (customer, canonical product code), an application is
     dropped if the next later one (greater ``submitted_at``, then ``app_id``)
-    came at most ``window_days`` days after it.
+    came at most ``window_days`` days after it. Applications are ordered within
+    their day, and days through their first application, so one key with very
+    many applications is spread over its days.
     """
-    base = distinct_applications(apps).withColumn("_product", code("product_code"))
-    w = Window.partitionBy("customer_id", "_product").orderBy("submitted_at", "app_id")
-    nxt = F.lead("submitted_at").over(w)
+    key = ["customer_id", "_product", "_day"]
+    base = distinct_applications(apps).withColumn("_product", code("product_code")).withColumn("_day", F.to_date("submitted_at"))
+    nxt = F.lead("submitted_at").over(Window.partitionBy(*key).orderBy("submitted_at", "app_id"))
+    following = F.lead("_first").over(Window.partitionBy("customer_id", "_product").orderBy("_day"))
+    days = base.groupBy(*key).agg(F.min("submitted_at").alias("_first")).select(
+        *[F.col(k).alias(f"_of{k}") for k in key], following.alias("_following"))
+    rows = base.withColumn("_next", nxt).join(days, [F.col(k).eqNullSafe(F.col(f"_of{k}")) for k in key])
+    nxt = F.coalesce("_next", "_following")
     gap_ok = nxt.isNull() | (nxt > F.col("submitted_at") + F.expr(f"INTERVAL {int(window_days)} DAYS"))
-    return (base.withColumn("_keep", gap_ok).filter("_keep")
-            .select("app_id", "customer_id", "product_code", "submitted_at", "decision", "amount"))
+    return rows.filter(gap_ok).select("app_id", "customer_id", "product_code", "submitted_at", "decision", "amount")
 
 
 def apply_exclusions(df: DataFrame, rules: list[tuple[str, Column]], id_col: str = "app_id") -> tuple[DataFrame, DataFrame]:
@@ -125,21 +131,27 @@ def apply_exclusions(df: DataFrame, rules: list[tuple[str, Column]], id_col: str
 
 
 def impute(train: DataFrame, df: DataFrame, numeric: list[str], categorical: list[str],
-           id_col: str = "app_id") -> DataFrame:
+           id_col: str = "app_id", numeric_fill: str | float = "median") -> DataFrame:
     """Fill numeric features with their training median and categorical ones with the mode.
 
+    ``numeric_fill`` may be ``"mean"`` or a number to fill in instead of the median.
+
     The median is the smallest value whose cumulative share of non-missing
     training values reaches one half; mode ties go to the first level
     alphabetically. NaN and infinities count as missing. Adds
     ``<feature>_missing`` flags (1 when the original value was missing).
     """
-    medians = {}
-    if numeric:
+    fills: dict[str, object] = dict.fromkeys(numeric, numeric_fill)
+    if numeric and numeric_fill == "mean":
+        fills = train.agg(*[F.avg(finite(c)).alias(c) for c in numeric]).first().asDict()
+    elif numeric and numeric_fill == "median":
         long = (train.select(F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), finite(c).alias("x"))
                                                 for c in numeric])).alias("v"))
                 .select("v.feature", "v.x").filter(F.col("x").isNotNull()))
         medians = exact_quantiles(long, ["feature"], "x", probs=[0.5])
-    fills: dict[str, object] = {f: (medians.get((f,), [None]) or [None])[0] for f in numeric}
+        fills = {f: (medians.get((f,), [None]) or [None])[0] for f in numeric}
+    elif numeric and isinstance(numeric_fill, str):
+        raise ValueError(f"unknown fill {numeric_fill!r}")
     for c in categorical:
         top = (train.filter(F.col(c).isNotNull()).groupBy(c).count()
                .orderBy(F.desc("count"), F.asc(c)).limit(1).collect())

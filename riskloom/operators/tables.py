@@ -22,7 +22,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.delinquency import SNAPSHOT_COLUMNS
@@ -47,15 +47,25 @@ def changed_rows(rows: DataFrame, path: str, partition_col: str) -> DataFrame:
     return rows.join(same, cond, "left_anti")
 
 
+def _latest_snapshot(spark: SparkSession, path: str) -> dt.date | None:
+    try:
+        return spark.read.parquet(path).agg(F.max("snapshot_date")).first()[0]
+    except AnalysisException:  # no table yet
+        return None
+
+
 def snapshot_month_run(loans: DataFrame, installments: DataFrame, payments: DataFrame, month_end: dt.date,
                        path: str, grace_days: int = 5, previous_month_end: dt.date | None = None) -> int:
     """One monthly run of the snapshot table; returns the number of rows written.
 
-    Sees payments received up to ``month_end + grace_days``. Writes the
+    Sees payments received up to ``month_end + grace_days``, or up to that day of
+    the latest month in the table: rerunning an earlier month never takes back what
+    later payments have restated. Writes the
     snapshots of ``month_end`` and restates months from the earliest paid
     day of payments that arrived since the previous run, for those loans.
     """
-    cutoff = dt.datetime.combine(month_end + dt.timedelta(days=grace_days), dt.time.max)
+    last_run = max(month_end, _latest_snapshot(loans.sparkSession, path) or month_end)
+    cutoff = dt.datetime.combine(last_run + dt.timedelta(days=grace_days), dt.time.max)
     ledger = distinct_payments(payments, received_by=cutoff)
     opened = loans.filter(F.col("open_date") <= as_date(month_end))
     points = opened.select("loan_id", as_date(month_end).alias("s"),

@@ -87,10 +87,11 @@ def score_portfolio(spark: SparkSession, data_dir: str, card_dir: str | None = N
                     months: tuple[str, str] | None = None) -> DataFrame:
     """Monthly batch scoring with a saved card.
 
-    Applications are ingested (invalid rows go to a quarantine folder),
-    scored with the card stored at ``card_dir`` (fitted and stored first when
-    none is given) with their top three reason features, and written by
-    submission month so that only the scored months are replaced.
+    Applications are ingested, scored with the card stored at ``card_dir`` (fitted
+    and stored first when none is given) with their top three reason features, and
+    written by submission month so that only the scored months are replaced. Invalid
+    applications are kept in the same table, with the reason in ``rejected_for`` and
+    no score: a corrected delivery replaces both kinds. Returns the valid ones.
     ``months`` limits the run to an inclusive ``(first, last)`` month range.
     """
     root = sinks.default_path(spark, "portfolio_scores", out_dir, data_dir)
@@ -107,15 +108,17 @@ def score_portfolio(spark: SparkSession, data_dir: str, card_dir: str | None = N
         feats = feats.filter(F.col("submitted_month").between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
         quarantine = quarantine.filter(F.col("submitted_month").between(F.lit(lo).cast("date"),
                                                                         F.lit(hi).cast("date")))
-    sinks.write_partitions(quarantine, os.path.join(root, "quarantine"), ["submitted_month"])
     score = card.score_expr()
     scored = feats.select("app_id", "submitted_month", score.alias("score"),
                           F.transform(card.reasons_expr(3), lambda r: r["feature"]).alias("reasons"))
     scored = scored.select("app_id", "submitted_month", "score", card.pd_expr(F.col("score")).alias("pd"),
                            _grade(F.col("score")).alias("grade"), "reasons")
+    rejected = quarantine.select("app_id", "submitted_month", F.col("reason").alias("rejected_for"))
+    scored = scored.unionByName(rejected, allowMissingColumns=True)
     table = os.path.join(root, "scores")
     sinks.write_partitions(scored, table, ["submitted_month"])
-    return spark.read.parquet(table).select("app_id", "submitted_month", "score", "pd", "grade", "reasons")
+    written = spark.read.schema(scored.schema).parquet(table).filter(F.col("rejected_for").isNull())
+    return written.select("app_id", "submitted_month", "score", "pd", "grade", "reasons")
 
 
 def _grade(score):
@@ -202,15 +205,25 @@ def cross_validate(spark: SparkSession, data_dir: str, parallelism: int = 5) ->
     return spark.createDataFrame(out, "params string, mean_auc double, std_auc double, n_folds int")
 
 
-def calibrate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calibrated PD of every application's card score by a non-increasing isotonic fit on test rows."""
+def calibrate(spark: SparkSession, data_dir: str, method: str = "isotonic") -> DataFrame:
+    """Calibrated PD of every application's card score, fitted on test rows.
+
+    ``method`` is ``"isotonic"`` (steps that never rise with the score) or
+    ``"logistic"`` (a smooth curve, steadier where bads are few).
+    """
     p = Portfolio(spark, data_dir)
     card = CardBuilder(p).card
     test = p.labelled.filter(F.col("part") == "test").select(card.score_expr().alias("score"),
                                                                F.col("bad").cast("double").alias("bad"))
+    scored = p.features.select("app_id", card.score_expr().alias("score"))
+    if method == "logistic":
+        fit = fit_logit(test, ["score"], "bad")
+        log_odds = fit.intercept + fit.coefficients()["score"] * F.col("score")
+        return scored.withColumn("pd_calibrated", 1 / (1 + F.exp(-log_odds)))
+    if method != "isotonic":
+        raise ValueError(f"unknown calibration {method!r}")
     iso = IsotonicRegression(isotonic=False, featuresCol="score", labelCol="bad",
                              predictionCol="pd_calibrated").fit(test)
-    scored = p.features.select("app_id", card.score_expr().alias("score"))
     return iso.transform(scored).select("app_id", "score", "pd_calibrated")
 
 

@@ -7,8 +7,6 @@ where a report is about the card itself (score shift).
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,31 +120,17 @@ def score_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     apps = p.features.withColumn("month", F.trunc("submitted_at", "month"))
     scored = apps.select("month", F.year("submitted_at").alias("_y"), card.score_expr().alias("score"),
                          *[card.bins[f].expr().alias(f"bin_{f}") for f in card.features])
-    base = scored.filter(F.col("_y") == 2022)
-    cur = scored.filter(F.col("month") >= F.lit("2023-01-01").cast("date"))
-    pts = {f: card.bin_points(f) for f in card.features}
-    base_n = base.count()
-    base_mean = base.agg(F.avg("score")).first()[0]
-    base_share = {}
-    for f in card.features:
-        for r in base.groupBy(f"bin_{f}").count().collect():
-            base_share[(f, r[0])] = r["count"] / base_n if base_n else 0.0
-    n_month = cur.groupBy("month").agg(F.count(F.lit(1)).alias("_n"), F.avg("score").alias("_mean"))
-    items = []
+    # The mean points of a feature are its bin shares times the bins' points.
+    means = [F.avg("score").alias("_total")]
     for f in card.features:
-        base_term = sum(base_share.get((f, b), 0.0) * v for b, v in pts[f].items())
-        month_term = None
-        for b, v in pts[f].items():
-            t = F.when(F.col(f"bin_{f}") == b, F.lit(float(v))).otherwise(0.0)
-            month_term = t if month_term is None else month_term + t
-        items.append((f, month_term if month_term is not None else F.lit(0.0), base_term))
-    agg = cur.groupBy("month").agg(*[F.avg(e).alias(f"_m_{f}") for f, e, _ in items])
-    out = agg.join(n_month, "month")
-    structs = [F.struct(F.lit(f).alias("feature"), (F.col(f"_m_{f}") - F.lit(float(bt))).alias("shift"))
-               for f, _, bt in items]
-    structs.append(F.struct(F.lit("_total").alias("feature"),
-                            (F.col("_mean") - F.lit(float(base_mean if base_mean is not None else math.nan))).alias("shift")))
-    return out.select("month", F.explode(F.array(*structs)).alias("_s")).select("month", "_s.feature", "_s.shift")
+        points = F.lit(0.0)
+        for b, v in card.bin_points(f).items():
+            points = F.when(F.col(f"bin_{f}") == b, float(v)).otherwise(points)
+        means.append(F.avg(points).alias(f))
+    base = scored.filter(F.col("_y") == 2022).agg(*means).first().asDict()
+    months = scored.filter(F.col("month") >= F.lit("2023-01-01").cast("date")).groupBy("month").agg(*means)
+    shifts = [F.struct(F.lit(f).alias("feature"), (F.col(f) - F.lit(v).cast("double")).alias("shift")) for f, v in base.items()]
+    return months.select("month", F.inline(F.array(*shifts)))
 
 
 def monitoring_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
