@@ -22,6 +22,8 @@ from riskloom.llm.store import Scratch
 WINDOW = 10
 #: Distinct windows that a task holds at once; a larger benchmark is searched block by block.
 BLOCK_WINDOWS = 200_000
+#: What the report needs of the found places.
+FOUND = ["doc_id", "n_words", "spans", "items"]
 
 
 def _windows(batches):
@@ -131,6 +133,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, scratch: Scratch)
     blocks = max(1, -(-windows.count() // BLOCK_WINDOWS))
     spark, kind = docs.sparkSession, docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, version long, n_words long, spans array<long>, items array<string>"
+    report = f"doc_id {kind}, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean"
     found = []
     for block in range(blocks):
         rows = windows.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == block).collect()
@@ -138,16 +141,17 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, scratch: Scratch)
         if rows:
             vocabulary = spark.sparkContext.broadcast(np.unique(np.array([w for r in rows for w in r["words"]], np.int64)))
             index = spark.sparkContext.broadcast(Index(rows, _counts(docs, vocabulary)))
-        found.append(docs.mapInArrow(_search(index), schema))
+        search = _search(index)
+        if blocks == 1:  # one pass over the texts, with one Python worker a task
+            return docs.mapInArrow(lambda batches: _report(b.select(FOUND) for b in search(batches)), report)
+        found.append(docs.mapInArrow(search, schema))
     result = found[0]
-    if blocks > 1:
-        for other in found[1:]:
-            result = result.unionByName(other)
-        result = result.groupBy("doc_id", "version", "n_words").agg(
-            F.flatten(F.collect_list("spans")).alias("spans"), F.flatten(F.collect_list("items")).alias("items"))
-        result = docs.select("doc_id", "version").join(result, ["doc_id", "version"])
-    return result.select("doc_id", "n_words", "spans", "items").mapInArrow(
-        _report, f"doc_id {kind}, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean")
+    for other in found[1:]:
+        result = result.unionByName(other)
+    result = result.groupBy("doc_id", "version", "n_words").agg(
+        F.flatten(F.collect_list("spans")).alias("spans"), F.flatten(F.collect_list("items")).alias("items"))
+    result = docs.select("doc_id", "version").join(result, ["doc_id", "version"])
+    return result.select(*FOUND).mapInArrow(_report, report)
 
 
 def _counts(docs: DataFrame, vocabulary) -> dict[int, int]:
