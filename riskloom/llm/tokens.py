@@ -59,9 +59,9 @@ class Encoder:
         """Ids of words, encoded some hundred at a time with a special token between them."""
         mark, token = next(iter(self._marks.items()))
         out = []
-        joined = [token.content.join(found[i:i + 500]) for i in range(0, len(found), 500)]
-        for encoding in self._tokenizer.encode_batch_fast(joined, add_special_tokens=False):
-            ids = np.array(encoding.ids, np.uint32)
+        for i in range(0, len(found), 500):
+            joined = token.content.join(found[i:i + 500])
+            ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
             out += [part[1:] for part in np.split(np.append(np.uint32(mark), ids), np.flatnonzero(ids == mark) + 1)]
         return out
 
