@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm import text as tx
+from riskloom.llm.batches import bound_batches
 from riskloom.llm.store import Scratch
 
 WINDOW = 10
@@ -126,6 +127,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, scratch: Scratch)
 
     Returns ``doc_id, n_words, n_hit, n_items, items_sha256, contaminated``.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.xxhash64("text").alias("version"))
     source = benchmark.where("item_id is not null").select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
     windows = source.mapInArrow(_windows, "item_id string, words array<long>").groupBy("words").agg(F.collect_set("item_id").alias("items"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm import text as tx
+from riskloom.llm.batches import bound_batches
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|[^<]+|<", re.S)
 _RAW_END = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "textarea", "title", "noscript")}
@@ -90,6 +91,7 @@ def learn_weights(pages: DataFrame, names: int = 10_000) -> dict[str, float]:
 
     Only the ``names`` most frequent names get a score of their own.
     """
+    bound_batches(pages.sparkSession)
     rows = pages.select(F.col("html").cast("string").alias("html")).mapInArrow(_counts, "name string, outside long, inside long")
     rows = rows.groupBy("name").agg(F.sum("outside").alias("outside"), F.sum("inside").alias("inside"))
     weights = {}
@@ -137,6 +139,7 @@ def extract_main_text(pages: DataFrame, weights: dict[str, float]) -> DataFrame:
     A null or empty page, or one without article text, gives an empty text. Other
     columns are ignored; repeated rows are repeated.
     """
+    bound_batches(pages.sparkSession)
     def extract(batches):
         for whole in batches:
             for batch in tx.batches(whole, "html"):

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm import text as tx
+from riskloom.llm.batches import bound_batches
 from riskloom.llm.components import connected_components
 from riskloom.llm.store import Scratch
 
@@ -208,6 +209,7 @@ def near_copy_components(docs: DataFrame, scratch: Scratch) -> DataFrame:
     key still spans several components, so a large group of copies costs a number
     of comparisons in proportion to its size, and no link is left out.
     """
+    bound_batches(docs.sparkSession)
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     described = scratch.save(source.mapInArrow(_describe, "doc_id long, n_shingles long, set_id long, parity array<long>, keys binary, common binary"))
     base = scratch.save(described.drop("keys", "common"))

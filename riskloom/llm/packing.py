@@ -16,6 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.batches import bound_batches
 from riskloom.llm.tokens import Vocabulary, encoded_documents, in_record_batches
 
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -133,6 +134,7 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048
     token alone; repeated rows are packed as often as they occur; other columns are
     ignored. Each task packs the rows of its own partition, without a shuffle.
     """
+    bound_batches(docs.sparkSession)
     def pack(batches):
         first = TaskContext.get().partitionId() << 33
         packer = Packer(capacity)

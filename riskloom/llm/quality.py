@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm import text as tx
+from riskloom.llm.batches import bound_batches
 from riskloom.llm.sampling import labelled_sample
 
 #: Hashed vocabulary, vector length, signs in an index vector, neighbours on each side.
@@ -116,6 +117,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, usable: Column, per_class: i
     Only the text of a document is an input. Without rows of both classes, the network
     returns the known class, or one half if there is none.
     """
+    bound_batches(docs.sparkSession)
     sample, weights = labelled_sample(docs, labels, "quality", usable, per_class)
 
     def read(batches):
@@ -146,6 +148,7 @@ def score_quality(docs: DataFrame, model: tuple[np.ndarray, Network]) -> DataFra
     Null and empty texts get the score of a text without words. An existing column
     ``score`` is replaced.
     """
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     docs = docs.drop("score")
 

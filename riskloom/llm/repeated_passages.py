@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from riskloom.llm import text as tx
+from riskloom.llm.batches import bound_batches
 
 #: A run has at least so many sentences and words. Sentences longer than LONGEST words are cut into parts of that length.
 SENTENCES, WORDS, LONGEST = 2, 20, 20
@@ -122,6 +123,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     (a column of that name is replaced). Texts without repeated runs, null and empty ones
     come back unchanged. Rows of equal id count as one document.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.drop("n_removed").withColumn("text", F.col("text").cast("string"))
     runs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_runs, "run long, doc_id long, low int, high int, known boolean")
     later = runs.repartition("run").sortWithinPartitions("run", "doc_id", "low").mapInArrow(_later, "doc_id long, low int, high int")

@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.batches import bound_batches
 from riskloom.llm.tokens import Vocabulary, encoded_documents, in_record_batches
 
 #: Documents whose ids train the dictionary, and pieces of 4 KB taken from each at most.
@@ -65,6 +66,7 @@ def write_tokens(docs: DataFrame, folder: str, vocabulary: Vocabulary, end_id: i
     apart, next to each other. An empty table gives a store without blocks. Other
     columns are ignored.
     """
+    bound_batches(docs.sparkSession)
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     width = 4 if vocabulary.encoder().wide else 2
@@ -122,6 +124,7 @@ def token_index(spark: SparkSession, folder: str) -> DataFrame:
     ``start`` is the number of ids of all documents before it. The checksum covers
     the ids as little-endian unsigned 32-bit integers.
     """
+    bound_batches(spark)
     digest, content = _store_dictionary(spark, folder)
     blocks = spark.read.schema(_BLOCKS).parquet(f"{folder}/blocks")
     parts = blocks.groupBy("part").agg(F.min("first_id").alias("first_id"), F.sum("tokens").alias("tokens")).orderBy("first_id").collect()

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.batches import bound_batches
 from riskloom.llm.components import connected_components
 from riskloom.llm.store import Scratch
 
@@ -93,6 +94,7 @@ def near_vectors(vectors: DataFrame, scratch: Scratch, least: float = 0.95) -> D
     with nothing, and vectors of different length do not link. Rows of equal id count as
     one vector of which any is taken; each row is returned. Other columns are ignored.
     """
+    bound_batches(vectors.sparkSession)
     ids = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
     units = ids.select("vec_id", F.col("embedding").cast("array<double>")).mapInArrow(_unit, "vec_id long, unit binary")
     units = scratch.save(units.dropDuplicates(["vec_id"]))
