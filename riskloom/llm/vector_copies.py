@@ -1,10 +1,9 @@
-"""Near-duplicate embeddings by sorted projection passes.
+"""Near-duplicate embeddings by comparing all vectors with each other.
 
-In each pass the vectors are ordered by a string of random projection signs, and each
-is compared with a window of its neighbours. Pairs that are similar enough are united
-across the passes. Vectors of one component are then compared with each other block by
-block, so that the number of links is exact also where more vectors are alike than a
-window holds.
+The vectors are dealt into blocks and every block meets every other, so no link is
+missed, whatever the table's size and however the vectors are spread. Each meeting is a
+matrix product. The work grows with the square of the number of vectors; the rows sent
+grow with their number times that of the blocks.
 """
 
 from __future__ import annotations
@@ -19,9 +18,10 @@ from riskloom.llm.batches import bound_batches
 from riskloom.llm.components import connected_components
 from riskloom.llm.store import Scratch
 
-PASSES, WINDOW, BITS = 10, 24, 63
-#: Vectors of a component that are compared with as many others at once.
-BLOCK = 512
+#: Bytes of unit vectors in a block, and the least number of blocks, which spreads small tables.
+BLOCK_BYTES, BLOCKS = 1 << 24, 16
+#: Vectors of a block that are multiplied with as many others at once.
+TILE = 2048
 
 
 def _unit(batches):
@@ -41,50 +41,46 @@ def _unit(batches):
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(rows, pa.binary())], ["vec_id", "unit"])
 
 
-def _signs(units: list[bytes], seed: int) -> list[int]:
-    """The signs of random projections as one integer, for vectors of any length."""
-    out = np.zeros(len(units), np.int64)
-    sizes = np.array([len(u) for u in units])
-    for size in np.unique(sizes):
-        own = np.flatnonzero(sizes == size)
-        x = np.frombuffer(b"".join(units[i] for i in own), np.float64).reshape(len(own), -1)
-        planes = np.random.default_rng((seed, size)).standard_normal((x.shape[1], BITS))
-        out[own] = (x @ planes > 0) @ (1 << np.arange(BITS, dtype=np.int64)[::-1])
-    return out.tolist()
-
-
-def _neighbours(least: float):
-    """From vectors sorted by their signs: the similar pairs within the window."""
-    def compare(batches):
-        ids, units = [], []
-        for batch in batches:
-            fresh = len(ids)
-            ids, units = ids + batch.column(0).to_pylist(), units + batch.column(1).to_pylist()
-            pairs = []
-            for size in {len(u) for u in units[fresh:]}:
-                own = [i for i, u in enumerate(units) if len(u) == size]
-                x = np.frombuffer(b"".join(units[i] for i in own), np.float64).reshape(len(own), -1)
-                for step in range(1, min(WINDOW, len(own) - 1) + 1):
-                    for i in np.flatnonzero((x[step:] * x[:-step]).sum(axis=1) >= least).tolist():
-                        if own[i + step] >= fresh:
-                            pairs.append((ids[own[i]], ids[own[i + step]]))
-            yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
-            ids, units = ids[-WINDOW:], units[-WINDOW:]
+def _unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Join the sets of ``a[i]`` and ``b[i]`` for all i; ``root`` has the smallest member of each node's set."""
+    while True:
+        apart = root[a] != root[b]
+        if not apart.any():
+            return
+        a, b = a[apart], b[apart]
+        root[np.maximum(root[a], root[b])] = np.minimum(root[a], root[b])
+        while (root[root] != root).any():
+            root[:] = root[root]
+
+
+def _links(least: float):
+    def compare(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        """Links of each vector between two blocks, and one vector that it reaches by them."""
+        alone = key[0] == key[1]
+        both = left if alone else pd.concat([left, right], ignore_index=True)
+        ids, units = both["vec_id"].to_numpy(), both["unit"].to_numpy()
+        sizes = np.fromiter(map(len, units), np.int64, len(units))
+        count, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
+        for size in np.unique(sizes):
+            own = np.flatnonzero(sizes == size)
+            x = np.frombuffer(b"".join(units[own]), np.float64).reshape(len(own), -1)
+            middle = 0 if alone else np.searchsorted(own, len(left))
+            for i in range(0, len(own) if alone else middle, TILE):
+                rows = own[i:i + TILE] if alone else own[i:min(i + TILE, middle)]
+                for j in range(i if alone else middle, len(own), TILE):
+                    near = x[i:i + len(rows)] @ x[j:j + TILE].T >= least
+                    if alone and i == j:
+                        near = np.triu(near, 1)
+                    a, b = np.nonzero(near)
+                    if len(a):
+                        count[rows] += near.sum(axis=1)
+                        count[own[j:j + TILE]] += near.sum(axis=0)
+                        _unite(root, rows[a], own[j + b])
+        linked = count > 0
+        return pd.DataFrame({"vec_id": ids[linked], "n_links": count[linked], "reached": ids[root[linked]]})
     return compare
 
 
-def _count_links(least: float):
-    def count(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        """Links of the left block's vectors to those of a right block."""
-        found = np.zeros(len(left), np.int64)
-        for size in set(map(len, left["unit"])) & set(map(len, right["unit"])) if len(left) and len(right) else ():
-            rows, others = np.flatnonzero(left["unit"].map(len) == size), np.flatnonzero(right["unit"].map(len) == size)
-            x, y = (np.frombuffer(b"".join(f["unit"].iloc[i] for i in own), np.float64).reshape(len(own), -1) for f, own in ((left, rows), (right, others)))
-            found[rows] += ((x @ y.T >= least) & (left["vec_id"].to_numpy()[rows, None] != right["vec_id"].to_numpy()[None, others])).sum(axis=1)
-        return pd.DataFrame({"vec_id": left["vec_id"], "n_links": found})
-    return count
-
-
 def near_vectors(vectors: DataFrame, scratch: Scratch, least: float = 0.95) -> DataFrame:
     """Group ``vectors (vec_id, embedding)`` that are linked by a cosine of ``least`` or more.
 
@@ -98,26 +94,17 @@ def near_vectors(vectors: DataFrame, scratch: Scratch, least: float = 0.95) -> D
     ids = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
     units = ids.select("vec_id", F.col("embedding").cast("array<double>")).mapInArrow(_unit, "vec_id long, unit binary")
     units = scratch.save(units.dropDuplicates(["vec_id"]))
-    pairs = None
-    for number in range(PASSES):
-        signs = F.pandas_udf(lambda u, seed=number: pd.Series(_signs(u.tolist(), seed)), "long")
-        ordered = units.withColumn("signs", signs("unit")).repartitionByRange("signs", "vec_id").sortWithinPartitions("signs", "vec_id")
-        found = ordered.select("vec_id", "unit").mapInArrow(_neighbours(least), "a long, b long")
-        pairs = found if pairs is None else pairs.unionByName(found)
-    groups = connected_components(scratch.save(pairs.distinct()), scratch)
-    groups = scratch.save(groups.toDF("vec_id", "component_id"))
-    groups = groups.unionByName(groups.select(F.col("component_id").alias("vec_id"), "component_id").distinct())
-
-    # Each component is dealt into blocks by a hash, and every block meets every other.
-    sizes = groups.groupBy("component_id").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    members = groups.join(sizes, "component_id").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks")).join(units, "vec_id")
-    members = scratch.save(members)
-    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    left = members.select("vec_id", "unit", "component_id", F.col("block").alias("i"), others.alias("j"))
-    right = members.select("vec_id", "unit", "component_id", others.alias("i"), F.col("block").alias("j"))
-    keys = ["component_id", "i", "j"]
-    links = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(_count_links(least), "vec_id long, n_links long")
-    links = links.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
+    volume = units.agg(F.sum(F.length("unit"))).first()[0] or 0
+    blocks = max(BLOCKS, -(-volume // BLOCK_BYTES))
+
+    # Row i, column j of the meetings, i <= j: block i on the left, block j on the right.
+    dealt = units.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
+    left = dealt.select("vec_id", "unit", F.col("block").alias("i"), F.explode(F.sequence("block", F.lit(blocks - 1))).alias("j"))
+    right = dealt.select("vec_id", "unit", F.explode(F.sequence(F.lit(0), "block")).alias("i"), F.col("block").alias("j"))
+    found = left.groupBy("i", "j").cogroup(right.groupBy("i", "j")).applyInPandas(_links(least), "vec_id long, n_links long, reached long")
+    found = scratch.save(found)
+    links = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
+    groups = connected_components(found.select(F.col("vec_id").alias("a"), F.col("reached").alias("b")), scratch).toDF("vec_id", "component_id")
     result = ids.select("vec_id").join(links, "vec_id", "left").join(groups, "vec_id", "left")
     component = F.coalesce("component_id", "vec_id")
     return result.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept"))

@@ -41,7 +41,7 @@ def test_rules_and_aliases(spark):
 
 
 def test_vector_groups_match_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(vc, "BLOCK", 16)
+    monkeypatch.setattr(vc, "TILE", 16)
     rng = np.random.default_rng(5)
     centres = rng.standard_normal((60, 24))
     vectors = [c + rng.normal(0, 0.2, 24) for c, n in zip(centres, [90, 20, *[2] * 58]) for _ in range(n)]
@@ -60,3 +60,14 @@ def test_vector_groups_match_brute_force(spark, monkeypatch):
     assert found[907]["component_id"] == 906 and found[906]["n_links"] == 1
     for r in got:
         assert r["component_id"] <= r["vec_id"] and r["kept"] == (r["component_id"] == r["vec_id"])
+
+
+def test_isolated_pairs_among_vectors_that_share_a_direction_are_all_found(spark):
+    rng = np.random.default_rng(6)
+    x = rng.standard_normal((6000, 64)) + 1.5 * rng.standard_normal(64)
+    x[3000:] = x[:3000] + rng.normal(0, 0.4, (3000, 64))
+    got = vc.near_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>"), Scratch(spark, "t")).collect()
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    near = x @ x.T >= 0.95
+    assert near.sum() > 6000 + 2 * 2000
+    assert {r["vec_id"]: r["n_links"] for r in got} == dict(enumerate(near.sum(axis=1) - 1))
