@@ -11,11 +11,26 @@ from pyspark.sql.types import LongType, StructType
 from riskloom.llm import text as tx
 from riskloom.llm.batches import bound_batches
 
-#: A run has at least so many sentences and words. Sentences longer than LONGEST words are cut into parts of that length.
-SENTENCES, WORDS, LONGEST = 2, 20, 20
+#: A run has at least so many sentences and words. Sentences longer than LONGEST words are cut
+#: before each word whose hash is the least among NEAR words on either side, so that a passage
+#: has the same cuts whatever stands before it.
+SENTENCES, WORDS, LONGEST, NEAR = 2, 20, 20, 3
 _P = np.uint64(0xD1342543DE82EF95)
 
 
+def _cuts(hashes: np.ndarray, opens: np.ndarray) -> np.ndarray:
+    """Words before which a long sentence is cut; every long sentence has one at least."""
+    first = np.flatnonzero(opens)
+    sizes = np.diff(np.append(first, len(hashes)))
+    sentence, least = np.repeat(np.arange(len(first)), sizes), ~opens
+    for step in range(1, NEAR + 1):
+        # The first word of a sentence is no place for a cut and keeps none from its neighbours.
+        beside = (sentence[step:] == sentence[:-step]) & ~opens[:-step]
+        least[:-step] &= ~beside | (hashes[:-step] <= hashes[step:])
+        least[step:] &= ~beside | (hashes[step:] <= hashes[:-step])
+    return least & (sizes > LONGEST)[sentence]
+
+
 def _sentences(column: pa.Array):
     """First word, start byte and hash of all sentences of a batch, and which are each text's."""
     data, offsets = tx.text_bytes(column)
@@ -27,11 +42,10 @@ def _sentences(column: pa.Array):
         lines = np.concatenate(([0], np.cumsum(data == 10)))
         opens[1:] = stops[:-1] | (lines[found.starts[1:]] > lines[found.ends[:-1]])
         opens[found.bounds[:-1][np.diff(found.bounds) > 0]] = True
-        first = np.maximum.accumulate(np.where(opens, np.arange(count), 0))
-        opens |= (np.arange(count) - first) % LONGEST == 0
+        opens |= _cuts(found.hashes, opens)
     first = np.flatnonzero(opens)
     place = np.arange(count) - np.repeat(first, np.diff(np.append(first, count)))
-    powers = np.cumprod(np.append(np.uint64(1), np.full(LONGEST, _P)))
+    powers = np.cumprod(np.append(np.uint64(1), np.full(place.max(initial=0), _P)))
     hashes = tx.mix(np.add.reduceat(found.hashes * powers[place], first)) if count else np.zeros(0, np.uint64)
     return data, offsets, np.append(first, count), found.starts[first], hashes, np.searchsorted(first, found.bounds)
 
@@ -116,7 +130,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     hashed, with A-Z in lower case and white space aside. Of all places where a run
     occurs, the first by ``doc_id`` and position stays; the sentences of the others go,
     so one copy of each passage remains. Sentences end at ``.``, ``!``, ``?`` or a line
-    break; long ones count as several.
+    break; long ones count as several, divided by what they say and not by position. Of a
+    passage that begins or ends within a long sentence, a few words can stay at that end.
 
     ``docs`` needs ``doc_id`` (integer, not null) and ``text``. Returns all rows and
     columns of ``docs`` with the new texts, and ``n_removed``, the number of sentences cut

@@ -81,3 +81,16 @@ def test_repeated_passages_keep_their_first_place(spark):
     unchanged = dict(rows)
     assert all(text[i] == unchanged[i] for i in (2, 8, 10, 11, 12, 13, 15))
     assert remove_repeated_passages(df.limit(0)).count() == 0
+
+
+def test_a_passage_without_sentence_ends_is_cut_wherever_it_starts(spark):
+    rnd = random.Random(4)
+    own = lambda n: [f"w{rnd.randrange(10**9)}" for _ in range(n)]
+    passage = own(80)
+    docs = [(i, " ".join([*own(30 + i), *passage, *own(25)])) for i in range(20)]
+    docs += [(i, " ".join([*own(i), *["la"] * (40 + i)])) for i in range(20, 23)]
+    got = dict(remove_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).select("doc_id", "text").collect())
+    assert got[0] == docs[0][1]
+    assert all(len(set(got[i].split()) & set(passage)) <= 25 for i in range(1, 20))
+    assert all(len(set(docs[i][1].split()) - set(passage) - set(got[i].split())) == 0 for i in range(20))
+    assert all(got[i].split().count("la") < 20 for i in (21, 22))
