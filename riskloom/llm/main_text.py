@@ -35,40 +35,66 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 ARTICLES = frozenset(["article", "main"])
 
 
-def tokens(page: str):
-    """Yield ``(kind, name, words, text)`` for a page's tags and texts.
+def tokens(page: str) -> list[tuple]:
+    """``(kind, name, words, text)`` for each of a page's tags and texts.
 
     ``kind`` is 1 for an opening tag, -1 for a closing one and 0 for text. ``name`` is
     what the score depends on: the tag, or for text the innermost block around it, with
     a mark if it is part of an element to leave out. ``text`` is None for the latter.
+    An element is not left out for its class, id or role if it is wrapped around most
+    words of the page's articles or, on a page without them, of its paragraphs.
     """
-    at, stack, hidden = 0, [], 0
+    found, wrappers = _scan(page, frozenset())
+    return _scan(page, wrappers)[0] if wrappers else found
+
+
+def _scan(page: str, shown: frozenset[int]) -> tuple[list[tuple], frozenset[int]]:
+    """The tokens of a page, and the places of marked elements around its main part; those in ``shown`` count as unmarked."""
+    at, stack, hidden, found = 0, [], 0, []
+    articles, in_articles, in_paragraphs, closed = 0, 0, 0, []
+
+    def leave(start: int) -> None:
+        nonlocal hidden, articles
+        for _, out, article, place, before in stack[start:]:
+            hidden -= out
+            articles -= article
+            if place is not None:
+                closed.append((place, in_articles - before[0], in_paragraphs - before[1]))
+        del stack[start:]
+
     while match := _TOKEN.match(page, at):
         at = match.end()
         name = (match[2] or "").lower()
         if name and match[1]:
             for i in range(len(stack) - 1, -1, -1):
                 if stack[i][0] == name:
-                    hidden -= sum(out for _, out in stack[i:])
-                    del stack[i:]
+                    leave(i)
                     break
-            yield -1, f"/{name}", 0, None
+            found.append((-1, f"/{name}", 0, None))
         elif name:
-            marked = name in LEFT_OUT or name not in ("html", "body", *ARTICLES) and any(
-                MARKS.intersection(_WORD.findall(m.lower())) for m in _NAMED.findall(match[3]))
-            yield 1, f"{name}!" if marked else name, 0, None
+            named = any(MARKS.intersection(_WORD.findall(m.lower())) for m in _NAMED.findall(match[3]))
+            named_out = named and name not in LEFT_OUT and name not in ("html", "body", *ARTICLES) and match.start() not in shown
+            marked = name in LEFT_OUT or named_out
+            found.append((1, f"{name}!" if marked else name, 0, None))
             if name in _RAW_END:
                 end = _RAW_END[name].search(page, at)
                 at = end.end() if end else len(page)
             elif name not in _VOID and not match[3].endswith("/"):
                 if name == "p" and stack and stack[-1][0] == "p":
-                    hidden -= stack.pop()[1]
-                stack.append((name, marked))
+                    leave(len(stack) - 1)
+                article = name in ARTICLES and not named
+                stack.append((name, marked, article, match.start() if named_out and not articles else None, (in_articles, in_paragraphs)))
                 hidden += marked
+                articles += article
         elif not match[0].startswith(("<!", "<?")):
-            block = next((n for n, _ in reversed(stack) if n not in INLINE), "")
+            block = next((s[0] for s in reversed(stack) if s[0] not in INLINE), "")
             text = html.unescape(match[0])
-            yield 0, f"#{block}!" if hidden else f"#{block}", len(text.split()), None if hidden else text
+            words = len(text.split())
+            in_articles += words if articles else 0
+            in_paragraphs += words if block == "p" else 0
+            found.append((0, f"#{block}!" if hidden else f"#{block}", words, None if hidden else text))
+    leave(0)
+    return found, frozenset(place for place, a, p in closed if 2 * (a if in_articles else p) > (in_articles or in_paragraphs))
 
 
 def _counts(batches):
@@ -76,7 +102,7 @@ def _counts(batches):
     for batch in batches:
         total: dict[str, list[int]] = {}
         for page in batch.column(0).to_pylist():
-            found = list(tokens(page or ""))
+            found = tokens(page or "")
             opens = [i for i, t in enumerate(found) if t[0] == 1 and t[1] in ARTICLES]
             closes = [i for i, t in enumerate(found) if t[0] == -1 and t[1][1:] in ARTICLES]
             if len(opens) == len(closes) == 1:
@@ -114,7 +140,7 @@ def _weight(weights: dict[str, float], kind: int, name: str) -> float:
 
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     """The text of a page's best stretch: one line for each block, white space as single spaces."""
-    found = list(tokens(page or ""))
+    found = tokens(page or "")
     best, low, high, total, begin = 0.0, 0, 0, 0.0, 0
     for i, (kind, name, words, _) in enumerate(found):
         if total <= 0:

@@ -24,6 +24,15 @@ def test_main_text_of_articles_and_odd_pages(spark):
     assert mt.extract_main_text(df.limit(0), mt.learn_weights(df.limit(0))).count() == 0
 
 
+def test_wrappers_named_after_what_stands_beside_the_article_are_kept():
+    for article in ("article", "div"):
+        page = (f'<body><div class="has-sidebar"><div id="content-sidebar-wrap"><{article}><p>One two three four five six.</p>'
+                f'<div class="comments"><p>Well said.</p></div></{article}></div><div class="sidebar"><p>Other news.</p></div></div></body>')
+        assert mt.main_text(page, {}) == "One two three four five six."
+    long_talk = "<article><p>Short news.</p><div id=comments><p>A reader has much more to say about it.</p></div></article>"
+    assert mt.main_text(long_talk, {}) == "Short news."
+
+
 def test_rules_and_aliases(spark):
     canonical = '<link href="https://bad.net/x" rel="canonical">'
     refresh = '<meta http-equiv="refresh" content="0; url=http://a.org/fr/1">'
