@@ -59,3 +59,11 @@ def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark, tmp_path, fold
     assert kept["repeated_passages"][3]["text"] == docs[2][1]
     assert set(kept["benchmark"]) == {1, 3, 4, 6}
     assert {r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {1, 3, 4, 6}
+
+
+def test_rows_delivered_twice_are_kept_once(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    rows = [(1, text("a"), 0), (1, text("a"), 1), (2, text("b"), 0), (3, text("c"), 0), (3, text("d"), 0), (4, None, 0), (4, None, 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, part int")
+    got = corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()
+    assert sorted((r["doc_id"], (r["text"] or "")[:1]) for r in got) == [(1, "a"), (2, "b"), (3, "c"), (3, "d"), (4, "")]
