@@ -6,8 +6,11 @@ a rule of its own is blocked if an alias is blocked by rule and none is allowed
 
 from __future__ import annotations
 
+import re
 import string
+from urllib.parse import urljoin
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from riskloom.llm.components import connected_components
 from riskloom.llm.store import Scratch
 
 BLOCK, ALLOW = "block", "allow"
+_ABSOLUTE = re.compile(r"[a-zA-Z][a-zA-Z0-9+.-]*://")
 
 
 def _rest(url: Column) -> Column:
@@ -32,13 +36,32 @@ def path(url: Column) -> Column:
     return F.regexp_extract(_rest(url), r"^[^/?#]*([^?#]*)", 1)
 
 
+def _resolve(source: str, base: str, target: str) -> str | None:
+    """The full address of a link; None if it has none."""
+    if _ABSOLUTE.match(target):
+        return target
+    try:
+        return urljoin(urljoin(source, base), target)
+    except ValueError:
+        return None
+
+
+def _resolved(source: pd.Series, base: pd.Series, target: pd.Series) -> pd.Series:
+    return pd.Series([_resolve(*row) for row in zip(source, base, target)], dtype=object)
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """``source, target`` of the canonical links and immediate redirects in the markup of ``pages (url, html)``."""
+    """``source, target`` of the canonical links and immediate redirects in the markup of ``pages (url, html)``.
+
+    Relative targets are resolved against the page's ``base`` element or its own address.
+    """
     tag = lambda name, mark: F.regexp_extract("html", rf"(?is)<{name}\b(?=[^>]*{mark})[^>]*>", 0)
     canonical = F.regexp_extract(tag("link", r"\brel\s*=\s*[\"']?canonical\b"), r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
     redirect = F.regexp_extract(tag("meta", r"\bhttp-equiv\s*=\s*[\"']?refresh\b"), r"(?is)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)
-    links = pages.select(F.col("url").alias("source"), F.explode(F.array(canonical, redirect)).alias("target"))
-    return links.where("target like '%://%' and source like '%://%'")
+    base = F.regexp_extract(tag("base", r"\bhref\b"), r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
+    links = pages.select(F.col("url").alias("source"), base.alias("base"), F.explode(F.array(canonical, redirect)).alias("target"))
+    links = links.where("target <> '' and source like '%://%'")
+    return links.select("source", F.pandas_udf(_resolved, "string")("source", "base", "target").alias("target")).where("target like '%://%'")
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], links: DataFrame, scratch: Scratch) -> DataFrame:

@@ -33,6 +33,16 @@ def test_wrappers_named_after_what_stands_beside_the_article_are_kept():
     assert mt.main_text(long_talk, {}) == "Short news."
 
 
+def test_relative_links_are_resolved(spark):
+    link = '<link rel="canonical" href="{}">'
+    rows = [("http://a.org/x/1?q", link.format("/en/page")), ("https://a.org/x/2", link.format("//b.org/page")), ("http://a.org/x/3", link.format("../up")),
+            ("http://a.org/x/4", '<base href="/other/">' + link.format("page")), ("http://a.org/x/5", link.format("/in?to=http://b.org/")),
+            ("http://a.org/x/6", link.format("mailto:me")), ("http://a.org/x/7", link.format("http://c.org/./z")), ("http://a.org/x/8", "")]
+    got = {r["source"][-3:]: r["target"] for r in uf.page_links(spark.createDataFrame(rows, "url string, html string")).collect()}
+    assert got == {"1?q": "http://a.org/en/page", "x/2": "https://b.org/page", "x/3": "http://a.org/up", "x/4": "http://a.org/other/page",
+                   "x/5": "http://a.org/in?to=http://b.org/", "x/7": "http://c.org/./z"}
+
+
 def test_rules_and_aliases(spark):
     canonical = '<link href="https://bad.net/x" rel="canonical">'
     refresh = '<meta http-equiv="refresh" content="0; url=http://a.org/fr/1">'
