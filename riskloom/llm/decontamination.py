@@ -152,7 +152,8 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, scratch: Scratch)
         result = result.unionByName(other)
     result = result.groupBy("doc_id", "version", "n_words").agg(
         F.flatten(F.collect_list("spans")).alias("spans"), F.flatten(F.collect_list("items")).alias("items"))
-    result = docs.select("doc_id", "version").join(result, ["doc_id", "version"])
+    rows = docs.select(F.col("doc_id").alias("row_id"), F.col("version").alias("row_version"))
+    result = rows.join(result, F.col("row_id").eqNullSafe(F.col("doc_id")) & (F.col("row_version") == F.col("version")))
     return result.select(*FOUND).mapInArrow(_report, report)
 
 

@@ -43,10 +43,10 @@ def test_benchmark_text_matches_brute_force(spark, monkeypatch, block):
             at = rnd.randrange(len(own) + 1)
             own[at:at] = source[low:low + 15]
         docs.append((i, rnd.choice([" ", ", ", "\n"]).join(own)))
-    docs += [(60, None), (5, docs[5][1]), (61, "_the_of_")]
+    docs += [(60, None), (5, docs[5][1]), (61, "_the_of_"), (None, docs[7][1]), (None, items[5][1])]
     got = dc.find_benchmark_text(spark.createDataFrame([(*d, 0) for d in docs], "doc_id long, text string, items int"),
                                  spark.createDataFrame(items, "item_id long, text string"), Scratch(spark, "t"))
-    assert sorted(map(tuple, got.collect())) == sorted(expected(docs, items))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(expected(docs, items), key=repr)
 
 
 def test_an_empty_benchmark_hits_nothing(spark):
