@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import (
     decontamination,
+    license_scan,
     main_text,
     near_copies,
     packing,
@@ -17,6 +18,7 @@ from riskloom.llm import (
     token_store,
     toxicity,
     url_filter,
+    vector_clusters,
     vector_copies,
 )
 from riskloom.llm.store import Scratch
@@ -98,3 +100,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     pages = _table(spark, folder, "pages")
     return main_text.extract_main_text(pages, main_text.learn_weights(pages))
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding around eight moving centroids."""
+    return vector_clusters.cluster_vectors(_table(spark, folder, "embeddings"), Scratch(spark, "clusters"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document names."""
+    return license_scan.license_report(_table(spark, folder, "documents"))
