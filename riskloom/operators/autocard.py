@@ -200,6 +200,8 @@ class CardEstimator(Estimator, _CardParams):
                                     reason=f"p-value > {g('maxPValue')}", value=float(worst[0])))
             finally:
                 comp.unpersist()
+            if fit.separated:
+                log.append(dict(step="fit", feature=None, decision="separated", reason="the features tell good and bad apart without error", value=fit.deviance))
             for f, c in fit.coefficients().items():
                 log.append(dict(step="fit", feature=f, decision="keep", reason=None, value=float(c)))
         finally:

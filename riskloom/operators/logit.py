@@ -22,6 +22,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: The deviance has settled when a step changes it by less than this part of it.
+SETTLED = 1e-8
+
 # Newton steps evaluate partitions in Python workers; ship this module by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -35,6 +38,7 @@ class LogitFit:
     n: int
     iterations: int
     converged: bool
+    separated: bool = False   # a combination of features tells the classes apart without error
 
     @property
     def intercept(self) -> float:
@@ -133,6 +137,13 @@ def _class_totals(comp: DataFrame, y: str) -> tuple[float, float, int]:
     return total_w, total_wy, n_rows
 
 
+def _standard_errors(hess: np.ndarray) -> np.ndarray:
+    try:
+        return np.sqrt(np.maximum(np.diag(np.linalg.inv(hess)), 0.0))
+    except np.linalg.LinAlgError:
+        return np.full(len(hess), float("inf"))
+
+
 def fit_many(comp: DataFrame, col_sets: list[list[str]], y: str, max_iter: int = 30, tol: float = 1e-9,
              totals: tuple | None = None, starts: list | None = None) -> list[LogitFit]:
     """Newton-Raphson for several feature sets in lockstep on a compressed frame.
@@ -141,6 +152,11 @@ def fit_many(comp: DataFrame, col_sets: list[list[str]], y: str, max_iter: int =
     converged; a converged model takes one more pass for its final Hessian
     and deviance. ``starts`` optionally gives each model's starting
     coefficients (intercept first), e.g. a neighbouring model's solution.
+
+    Where features separate the classes, the likelihood has no maximum: the
+    coefficients grow by equal steps while the deviance settles. Such a fit ends
+    once the deviance has settled, keeps the coefficients reached and is marked
+    ``separated``.
     """
     total_w, total_wy, n_rows = totals or _class_totals(comp, y)
     cols = sorted({c for cs in col_sets for c in cs})
@@ -158,6 +174,8 @@ def fit_many(comp: DataFrame, col_sets: list[list[str]], y: str, max_iter: int =
     pending = [False] * len(col_sets)
     converged = [False] * len(col_sets)
     fits: list = [None] * len(col_sets)
+    deviances = [math.inf] * len(col_sets)
+    steps = [math.inf] * len(col_sets)
     while True:
         active = [m for m in range(len(col_sets)) if fits[m] is None]
         if not active:
@@ -165,16 +183,18 @@ def fit_many(comp: DataFrame, col_sets: list[list[str]], y: str, max_iter: int =
         sums = _partial_sums(comp, cols, y, [(idxs[m], betas[m]) for m in active])
         for m, (grad, hess, ll) in zip(active, sums):
             if pending[m]:
-                try:
-                    se = np.sqrt(np.maximum(np.diag(np.linalg.inv(hess)), 0.0))
-                except np.linalg.LinAlgError:
-                    se = np.full(len(betas[m]), float("inf"))
-                fits[m] = LogitFit(list(col_sets[m]), betas[m], se, float(-2.0 * ll), n_rows, iters[m], converged[m])
+                fits[m] = LogitFit(list(col_sets[m]), betas[m], _standard_errors(hess), float(-2.0 * ll), n_rows, iters[m], converged[m])
                 continue
             step = np.linalg.lstsq(hess, grad, rcond=None)[0]
+            size, deviance = float(np.max(np.abs(step))), -2.0 * ll
+            settled = abs(deviances[m] - deviance) <= SETTLED * (abs(deviance) + 0.1)
+            if settled and size > max(tol, steps[m] / 2):
+                fits[m] = LogitFit(list(col_sets[m]), betas[m], _standard_errors(hess), float(deviance), n_rows, iters[m], True, True)
+                continue
+            deviances[m], steps[m] = deviance, size
             betas[m] = betas[m] + step
             iters[m] += 1
-            if np.max(np.abs(step)) < tol:
+            if size < tol:
                 converged[m] = True
                 pending[m] = True
             elif iters[m] >= max_iter:
