@@ -181,8 +181,9 @@ class CardEstimator(Estimator, _CardParams):
                 else:
                     model = []
 
+                fit = None
                 while True:
-                    fit = fit_compressed(comp, model, y)
+                    fit = fit_compressed(comp, model, y, near=fit)
                     flips = [(c, f) for f, c in fit.coefficients().items() if c < 0 and f not in keep]
                     if flips:
                         coef, f = min(flips)

@@ -94,24 +94,33 @@ class FeatureBins:
     # -- application -----------------------------------------------------
     def expr(self, col: Column | str | None = None) -> Column:
         """``bin_id`` of the value in ``col`` (the feature column by default)."""
+        return self._case(col, F.lit).cast("int")
+
+    def value_expr(self, values: dict, default: float = 0.0, col: Column | str | None = None) -> Column:
+        """What ``values`` holds for the bin of a value; ``default`` for other bins and for values without one.
+
+        The bin never appears as a column of its own, so the expression has one branch per bin.
+        """
+        return self._case(col, lambda b: F.lit(float(values.get(b, default))))
+
+    def _case(self, col, result) -> Column:
         c = F.col(self.feature) if col is None else (F.col(col) if isinstance(col, str) else col)
         if self.kind == "numeric":
             x = c.cast("double")
-            e = F.when(x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")), F.lit(-1))
+            e = F.when(x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")), result(-1))
             for v in self.specials:
-                e = e.when(x == F.lit(float(v)), F.lit(self.special_bin(v)))
+                e = e.when(x == F.lit(float(v)), result(self.special_bin(v)))
             for i, cut in enumerate(self.cuts):
-                e = e.when(x < F.lit(float(cut)), F.lit(i))
-            return e.otherwise(F.lit(len(self.cuts))).cast("int")
+                e = e.when(x < F.lit(float(cut)), result(i))
+            return e.otherwise(result(len(self.cuts)))
         x = c.cast("string")
-        e = F.when(x.isNull(), F.lit(-1))
+        e = F.when(x.isNull(), result(-1))
         groups: dict[int, list] = {}
         for lvl, b in self.levels.items():
             groups.setdefault(b, []).append(lvl)
         for b in sorted(groups):
-            e = e.when(x.isin(sorted(groups[b])), F.lit(b))
-        other = self.levels.get(OTHER)
-        return e.otherwise(F.lit(other).cast("int") if other is not None else F.lit(None).cast("int")).cast("int")
+            e = e.when(x.isin(sorted(groups[b])), result(b))
+        return e.otherwise(result(self.levels.get(OTHER)))
 
 
 Bins = dict  # feature -> FeatureBins

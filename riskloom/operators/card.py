@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.operators.binning import Bins, FeatureBins
-from riskloom.operators.encoding import value_map_expr
 
 GRADES = (("A", 660), ("B", 620), ("C", 580), ("D", 540))  # grade and its lowest score; below is 'E'
 BASE_FEATURE = "_base"
@@ -91,7 +90,7 @@ class PointsCard:
     # -- scoring -----------------------------------------------------------
     def points_expr(self, feature: str, col: Column | None = None) -> Column:
         """Points of a feature value; a value without a fitted bin gets 0."""
-        return value_map_expr(self.bins[feature].expr(col), self.bin_points(feature), 0.0)
+        return self.bins[feature].value_expr(self.bin_points(feature), 0.0, col)
 
     def score_expr(self) -> Column:
         total = F.lit(float(self.base_points))

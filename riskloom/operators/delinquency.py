@@ -9,7 +9,7 @@ final grouped reports shuffle, and they aggregate map-side first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.topk import top_k_per_group
@@ -48,7 +48,7 @@ def label_performance(loans: DataFrame, installments: DataFrame, ledger: DataFra
     unseen = (loans.join(worst.select("loan_id"), "loan_id", "left_anti")
               .select("loan_id", "app_id", "open_date", F.lit(None).cast("int").alias("worst_dpd")))
     allw = worst.unionByName(unseen)
-    window_end = F.last_day(F.add_months(F.trunc("open_date", "month"), months))
+    window_end = label_known_on("open_date", months)
     label = (F.when(window_end > as_date(as_of), "immature")
              .when(F.col("worst_dpd") > bad_dpd, "bad")
              .when(F.col("worst_dpd") <= good_dpd, "good")
@@ -59,6 +59,14 @@ def label_performance(loans: DataFrame, installments: DataFrame, ledger: DataFra
         F.when(label == "bad", 1).when(label == "good", 0).cast("int").alias("bad"))
 
 
+def label_known_on(open_date="open_date", months: int = 12) -> Column:
+    """The day on which a loan's performance label is complete: the month end that closes its window.
+
+    Neither payments nor reversals after that day change the label.
+    """
+    return F.last_day(F.add_months(F.trunc(open_date, "month"), months))
+
+
 def roll_rates(snaps: DataFrame) -> DataFrame:
     """Bucket transitions between consecutive month ends of the same loan.
 

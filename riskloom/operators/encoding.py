@@ -58,18 +58,9 @@ def woe_map(stats: DataFrame) -> dict:
     return out
 
 
-def value_map_expr(bin_col: Column, mapping: dict, default: float = 0.0) -> Column:
-    """Literal ``CASE`` from a bin id column to a value; unmapped bins get ``default``."""
-    e = None
-    for b, v in sorted(mapping.items()):
-        cond = bin_col == F.lit(int(b))
-        e = F.when(cond, F.lit(float(v))) if e is None else e.when(cond, F.lit(float(v)))
-    return F.lit(float(default)) if e is None else e.otherwise(F.lit(float(default)))
-
-
 def woe_expr(bins: Bins, woe: dict, feature: str) -> Column:
     """WOE of a feature's value: its bin's training WOE, 0 for bins without training rows."""
-    return value_map_expr(bins[feature].expr(), woe.get(feature, {}), 0.0)
+    return bins[feature].value_expr(woe.get(feature, {}))
 
 
 def encode_woe(df: DataFrame, bins: Bins, woe: dict, keep: list[str], prefix: str = "woe_") -> DataFrame:

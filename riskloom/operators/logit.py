@@ -22,8 +22,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: The deviance has settled when a step changes it by less than this part of it.
-SETTLED = 1e-8
+#: The deviance has settled when a step lowers it by less than this part of it.
+SETTLED = 1e-5
+#: With less deviance than this over all rows, the classes are told apart without error.
+WITHOUT_ERROR = 0.01
 
 # Newton steps evaluate partitions in Python workers; ship this module by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -156,7 +158,7 @@ def fit_many(comp: DataFrame, col_sets: list[list[str]], y: str, max_iter: int =
     Where features separate the classes, the likelihood has no maximum: the
     coefficients grow by equal steps while the deviance settles. Such a fit ends
     once the deviance has settled, keeps the coefficients reached and is marked
-    ``separated``.
+    ``separated``. A step that raises the deviance is halved until it lowers it.
     """
     total_w, total_wy, n_rows = totals or _class_totals(comp, y)
     cols = sorted({c for cs in col_sets for c in cs})
@@ -175,7 +177,7 @@ def fit_many(comp: DataFrame, col_sets: list[list[str]], y: str, max_iter: int =
     converged = [False] * len(col_sets)
     fits: list = [None] * len(col_sets)
     deviances = [math.inf] * len(col_sets)
-    steps = [math.inf] * len(col_sets)
+    steps: list = [np.full(1, math.inf)] * len(col_sets)
     while True:
         active = [m for m in range(len(col_sets)) if fits[m] is None]
         if not active:
@@ -185,13 +187,19 @@ def fit_many(comp: DataFrame, col_sets: list[list[str]], y: str, max_iter: int =
             if pending[m]:
                 fits[m] = LogitFit(list(col_sets[m]), betas[m], _standard_errors(hess), float(-2.0 * ll), n_rows, iters[m], converged[m])
                 continue
+            deviance = -2.0 * ll
+            if deviance > deviances[m] * (1 + 1e-12) + 1e-9 and iters[m] < max_iter:  # overshot: go back half of the way
+                steps[m] = steps[m] / 2
+                betas[m] = betas[m] - steps[m]
+                iters[m] += 1
+                continue
             step = np.linalg.lstsq(hess, grad, rcond=None)[0]
-            size, deviance = float(np.max(np.abs(step))), -2.0 * ll
-            settled = abs(deviances[m] - deviance) <= SETTLED * (abs(deviance) + 0.1)
-            if settled and size > max(tol, steps[m] / 2):
+            size = float(np.max(np.abs(step)))
+            settled = deviances[m] - deviance <= SETTLED * (deviance + 0.1) and size > max(tol, np.max(np.abs(steps[m])) / 2)
+            if settled or deviance < WITHOUT_ERROR:
                 fits[m] = LogitFit(list(col_sets[m]), betas[m], _standard_errors(hess), float(deviance), n_rows, iters[m], True, True)
                 continue
-            deviances[m], steps[m] = deviance, size
+            deviances[m], steps[m] = deviance, step
             betas[m] = betas[m] + step
             iters[m] += 1
             if size < tol:
@@ -202,9 +210,17 @@ def fit_many(comp: DataFrame, col_sets: list[list[str]], y: str, max_iter: int =
     return fits
 
 
-def fit_compressed(comp: DataFrame, cols: list[str], y: str, max_iter: int = 30, tol: float = 1e-9) -> LogitFit:
-    """Newton-Raphson on a compressed frame (see :func:`compress`)."""
-    return _converged(fit_many(comp, [list(cols)], y, max_iter, tol)[0])
+def fit_compressed(comp: DataFrame, cols: list[str], y: str, max_iter: int = 30, tol: float = 1e-9,
+                   near: LogitFit | None = None) -> LogitFit:
+    """Newton-Raphson on a compressed frame (see :func:`compress`).
+
+    ``near`` is the fit of a similar feature set, whose coefficients make a good start.
+    """
+    start = None
+    if near is not None and not near.separated:
+        known = near.coefficients()
+        start = np.array([near.intercept, *[known.get(c, 0.0) for c in cols]])
+    return _converged(fit_many(comp, [list(cols)], y, max_iter, tol, starts=[start])[0])
 
 
 def _converged(fit: LogitFit) -> LogitFit:

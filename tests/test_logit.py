@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from riskloom.operators.logit import fit_logit, stepwise
+from riskloom.operators.logit import compress, fit_logit, fit_many, stepwise
 
 
 def frame(spark, x, y):
@@ -30,7 +30,7 @@ def test_separated_classes_give_a_finite_fit(spark):
     x = np.arange(-10, 10)[:, None] + 0.5
     df, names = frame(spark, np.column_stack((x, x % 3)), x[:, 0] > 0)
     fit = fit_logit(df, names)
-    assert fit.separated and np.isfinite(fit.coef).all() and fit.deviance < 1e-6 and fit.coef[1] > 0
+    assert fit.separated and np.isfinite(fit.coef).all() and fit.deviance < 0.01 and fit.coef[1] > 0
     log, best = stepwise(df, names)
     assert log[0]["feature"] == "x0" and best.separated
 
@@ -52,3 +52,12 @@ def test_one_class_alone_has_no_fit(spark):
     df, names = frame(spark, np.ones((5, 1)), np.zeros(5))
     with pytest.raises(ValueError):
         fit_logit(df, names)
+
+
+def test_fit_from_a_far_start_goes_back_when_it_overshoots(spark):
+    x = np.array([[-4.0], [-3.0], [-0.1], [0.1], [3.0], [40.0]] * 20)
+    y = np.array([0, 0, 1, 0, 1, 1] * 20)
+    df, names = frame(spark, x, y)
+    comp = compress(df, names, "bad")
+    far = fit_many(comp, [names], "bad", starts=[np.array([-3.0, 2.5])])[0]
+    assert far.converged and np.allclose(far.coef, fit_logit(df, names).coef, atol=1e-6) and far.deviance < 120 * np.log(4)
