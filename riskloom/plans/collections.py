@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 import datetime as dt
 import os
 
+from riskloom.functions.ranks import rank_all
+from riskloom.operators import book
 from riskloom.operators import contacts as ct
 from riskloom.operators import delinquency as dq
 from riskloom.operators import tables as mt
 from riskloom.operators.autocard import LOG_SCHEMA, CardEstimator
 from riskloom.operators.ledger import settle_installments
-from riskloom.operators.card import store_card
+from riskloom.operators.card import read_card, store_card
 from riskloom.plans.common import AS_OF, Portfolio
-from riskloom.sources.sinks import default_path, upsert
+from riskloom.sources.sinks import default_path, exists, upsert, write_partitions
 
 
 def delinquency_snapshots(spark: SparkSession, data_dir: str, as_of: str = AS_OF, max_mob: int | None = 36) -> DataFrame:
@@ -81,7 +83,24 @@ def portfolio_summary(spark: SparkSession, data_dir: str, as_of: str = AS_OF) ->
     return dq.portfolio_summary(snaps)
 
 
+def _all_snapshots(spark: SparkSession, data_dir: str, as_of: str) -> DataFrame:
+    p = Portfolio(spark, data_dir, as_of)
+    return dq.delinquency_snapshots(p.t.loans, p.t.installments, p.ledger, as_of, None)
+
+
+def cure_rate_by_queue(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Share of the accounts in each bucket queue that cure within one and three months."""
+    return book.cure_rates(_all_snapshots(spark, data_dir, as_of), as_of)
+
+
+def loss_given_default(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Unpaid share of each defaulted loan's balance a year after default."""
+    return book.loss_given_default(_all_snapshots(spark, data_dir, as_of))
+
 
+def forecast_loan_book(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Balance per delinquency bucket over the next twelve months."""
+    return book.forecast_balances(_all_snapshots(spark, data_dir, as_of), as_of)
 
 
 def promise_kept_rate(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
@@ -100,31 +119,42 @@ SAMPLE_FEATURES = ["dpd", "worst_dpd_6", "months_late_6", "late_streak", "balanc
                    "promises_30", "broken_promises"]
 
 
-def collections_sample_frame(p: Portfolio, horizon: int = 3) -> DataFrame:
-    """Overdue (1-90 DPD) snapshots with an observed outcome, behaviour and contact features.
+def overdue_accounts(p: Portfolio, horizon: int = 3, months: tuple[str, str] | None = None) -> DataFrame:
+    """Every snapshot with 1-90 DPD, its behaviour and contact features and what became of it.
 
-    ``target`` is 1 unless the account cured ``horizon`` months later;
-    ``part`` splits by loan (``loan_id mod 10 < 7`` trains), so every
-    snapshot of a loan lies in one part. Features use only what was known
-    at the snapshot day.
+    Features use only what was known at the snapshot day. ``months`` limits the
+    snapshots to an inclusive range of days.
     """
     snaps = dq.delinquency_snapshots(p.t.loans, p.t.installments, p.ledger, p.as_of, None)
     # Behaviour and outcome come from windows over the same per-loan order.
-    beh = dq.behaviour_features(snaps.withColumn("dpd_now", F.col("dpd")), keep=("dpd_now", "bucket"))
-    lab = dq.collection_labels(beh.withColumnRenamed("dpd_now", "dpd"), horizon,
-                               keep=("worst_dpd_6", "months_late_6", "late_streak", "balance_ratio"))
-    rows = lab.filter(F.col("observed")).join(
-        snaps.select("loan_id", "snapshot_date", "dpd"), ["loan_id", "snapshot_date"]) \
-        .filter(F.col("dpd").between(1, 90))
+    beh = dq.behaviour_features(snaps.withColumn("dpd_now", F.col("dpd")).withColumn("balance_now", F.col("balance_cents")),
+                                keep=("dpd_now", "balance_now", "bucket"))
+    lab = dq.collection_labels(beh.withColumnRenamed("dpd_now", "dpd").withColumn("days", F.col("dpd")), horizon,
+                               keep=("days", "balance_now", "worst_dpd_6", "months_late_6", "late_streak", "balance_ratio"))
+    rows = lab.filter(F.col("days").between(1, 90))
+    if months is not None:
+        rows = rows.filter(F.col("snapshot_date").between(*[F.lit(day).cast("date") for day in months]))
     promises = ct.promise_outcomes(p.t.collection_actions, p.ledger)
     contacts = ct.contact_features(rows.select("loan_id", "snapshot_date"), p.t.collection_actions, promises, 30)
     out = rows.join(contacts, ["loan_id", "snapshot_date"], "left")
     return out.select(
-        "loan_id", "snapshot_date", F.col("dpd").cast("int").alias("dpd"), "worst_dpd_6", "months_late_6",
+        "loan_id", "snapshot_date", F.col("days").cast("int").alias("dpd"), "worst_dpd_6", "months_late_6",
         "late_streak", "balance_ratio",
         F.coalesce(F.col("actions_30"), F.lit(0)).cast("long").alias("actions_30"),
         F.coalesce(F.col("promises_30"), F.lit(0)).cast("long").alias("promises_30"),
         F.coalesce(F.col("broken_promises"), F.lit(0)).cast("long").alias("broken_promises"),
+        "bucket", F.col("balance_now").alias("balance_cents"), "outcome", "observed")
+
+
+def collections_sample_frame(p: Portfolio, horizon: int = 3) -> DataFrame:
+    """Overdue accounts whose outcome is observed.
+
+    ``target`` is 1 unless the account cured ``horizon`` months later;
+    ``part`` splits by loan (``loan_id mod 10 < 7`` trains), so every
+    snapshot of a loan lies in one part.
+    """
+    return overdue_accounts(p, horizon).filter("observed").select(
+        "loan_id", "snapshot_date", *SAMPLE_FEATURES,
         F.when(F.col("outcome") == "cured", 0).otherwise(1).cast("int").alias("target"),
         F.when(F.pmod(F.col("loan_id"), F.lit(10)) < 7, "train").otherwise("test").alias("part"))
 
@@ -159,6 +189,32 @@ def fit_collection_card(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
         .withColumn("pd", card.pd_expr(F.col("score")))
 
 
+def score_overdue_accounts(spark: SparkSession, data_dir: str, as_of: str = AS_OF, card_dir: str | None = None,
+                           out_dir: str | None = None, months: tuple[str, str] | None = None) -> DataFrame:
+    """Month-end job: score all accounts with 1-90 DPD by a saved card and rank each bucket's queue.
+
+    ``card_dir`` holds a card that :func:`fit_collection_card` saved; without one the card of
+    this data folder is taken, which that job makes if it has not run yet. ``priority`` is the
+    chance of not curing times the balance, and ``rank`` numbers every account of a month and
+    bucket by it, the loan id deciding ties. The scores are written by month; a run over some
+    ``months`` (first and last day) replaces those alone. Returns the months scored.
+    """
+    p = Portfolio(spark, data_dir, as_of)
+    if card_dir is None:
+        root = default_path(spark, "collection_card", None, data_dir)
+        card_dir = os.path.join(root, "card")
+        if not exists(spark, card_dir):
+            fit_collection_card(spark, data_dir, as_of, root)
+    card = read_card(spark, card_dir)
+    scored = overdue_accounts(p, months=months).select("loan_id", "snapshot_date", "bucket", "balance_cents", card.score_expr().alias("score"))
+    scored = scored.withColumn("pd", card.pd_expr(F.col("score"))).withColumn("priority", F.col("pd") * F.col("balance_cents"))
+    ranked = rank_all(scored, ["snapshot_date", "bucket"], [F.desc("priority"), F.asc("loan_id")])
+    path = default_path(spark, "overdue_scores", out_dir, data_dir)
+    write_partitions(ranked, path, ["snapshot_date"])
+    table = spark.read.schema(ranked.schema).parquet(path).select(*ranked.columns)
+    return table if months is None else table.filter(F.col("snapshot_date").between(*[F.lit(day).cast("date") for day in months]))
+
+
 def snapshot_table_job(spark: SparkSession, data_dir: str, first: str = "2022-01-31", last: str = AS_OF,
                        grace_days: int = 5, out_dir: str | None = None) -> DataFrame:
     """Run the monthly snapshot-table job for every month end from ``first`` to ``last``, in order.

@@ -24,6 +24,12 @@ def default_path(spark: SparkSession, name: str, out_dir: str | None, source: st
     return os.path.join(table_root(spark), key, name)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a finished table lies at ``path``, on any storage that Spark can reach."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it holds.
 
