@@ -240,7 +240,7 @@ def fit_logit(df: DataFrame, cols: list[str], y: str = "bad", weight: str | None
 
 
 def stepwise(df: DataFrame, candidates: list[str], y: str = "bad", criterion: str = "aic",
-             tol: float = 1e-6, direction: str = "both") -> tuple[list[dict], LogitFit]:
+             tol: float = 1e-6, direction: str = "both", counted: bool = False) -> tuple[list[dict], LogitFit]:
     """Stepwise selection by AIC (or BIC).
 
     ``direction`` is ``"both"`` or ``"forward"`` (from the intercept alone), or
@@ -248,9 +248,10 @@ def stepwise(df: DataFrame, candidates: list[str], y: str = "bad", criterion: st
 
     Each step takes the single addition or removal that lowers the criterion
     most (alphabetically first feature on ties) and stops when no move lowers
-    it by more than ``tol``. BIC uses the original row count.
+    it by more than ``tol``. BIC uses the original row count. ``counted`` says that
+    ``df`` comes from :func:`compress`.
     """
-    comp = compress(df, candidates, y).cache()
+    comp = (df if counted else compress(df, candidates, y)).cache()
     try:
         n_rows = int(comp.agg(F.sum("_n")).first()[0] or 0)
 

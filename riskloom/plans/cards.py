@@ -23,12 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.quantiles import quantile_cuts, running_sums
+from riskloom.operators import calibration as cal
+from riskloom.operators import directional
 from riskloom.operators import encoding as enc
 from riskloom.operators import metrics as mt
 from riskloom.operators.autocard import LOG_SCHEMA, CardEstimator
+from riskloom.operators.directional import FALLS, RISES
 from riskloom.operators.logit import fit_logit
 from riskloom.operators.prepare import CATEGORICAL_FEATURES, SPECIAL_VALUES, application_features
-from riskloom.operators.card import CARD_SCHEMA, PointsCard, infer_rejects, read_card, store_card
+from riskloom.operators.card import BASE_FEATURE, CARD_SCHEMA, PointsCard, infer_rejects, read_card, store_card
 from riskloom.plans.common import Portfolio
 from riskloom.plans.application_card import MODEL_NUMERIC, CardBuilder, scored_applications
 from riskloom.sources import sinks
@@ -151,11 +154,12 @@ def _part_psi(scored: DataFrame, cuts: list, floor: float = 0.0001) -> DataFrame
 def fit_application_card(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole application-card job: sample, fit on train, save, log and validate per part.
 
-    Writes the modelling sample, the card, its decision log and a report with,
+    Invalid applications stay out of the sample. Writes the modelling sample, the card, its decision log and a report with,
     per part, labelled count, bads, AUC, KS, Gini and the PSI of the score's
     train deciles against the part.
     """
-    p = Portfolio(spark, data_dir)
+    valid, _ = clean_applications(read_table(spark, data_dir, "applications"), read_table(spark, data_dir, "products"))
+    p = Portfolio(spark, data_dir, applications=valid)
     root = sinks.default_path(spark, "application_card", out_dir, data_dir)
     sample = p.sample
     sample.write.mode("overwrite").parquet(os.path.join(root, "sample"))
@@ -227,6 +231,38 @@ def calibrate(spark: SparkSession, data_dir: str, method: str = "isotonic") -> D
     return iso.transform(scored).select("app_id", "score", "pd_calibrated")
 
 
+def select_calibration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Compare three mappings from score to PD on rows they were not fitted on, and save the best one.
+
+    Each customer of the test part lies in one of five folds; a mapping is judged on a fold by
+    what the other four taught it. The chosen mapping is fitted again on all rows.
+    """
+    p = Portfolio(spark, data_dir)
+    card = CardBuilder(p).card
+    rows = p.materialize(p.labelled.filter(F.col("part") == "test").select(
+        card.score_expr().alias("score"), "bad", F.pmod("customer_id", F.lit(5)).cast("int").alias("fold")))
+    report = p.materialize(cal.compare(cal.held_out(rows, card.scaling)))
+    chosen = report.filter("chosen").first()["method"]
+    cal.store_mapping(spark, cal.fit_mapping(rows, chosen, card.scaling), sinks.default_path(spark, "calibration", out_dir, data_dir))
+    return report
+
+
+# How the risk of an applicant is expected to run along each feature's values.
+EXPECTED_RISK = {"bureau_score": FALLS, "income": FALLS, "employment_years": FALLS, "inquiries_6m": RISES, "debt_to_income": RISES}
+
+
+def fit_directional_card(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit, save and return a card whose points move only as :data:`EXPECTED_RISK` says; its decision log is saved too."""
+    p = Portfolio(spark, data_dir)
+    train = p.labelled.filter(F.col("part") == "train")
+    card, log = directional.fit_directional_card(train, EXPECTED_RISK, SPECIAL_VALUES)
+    root = sinks.default_path(spark, "directional_card", out_dir, data_dir)
+    store_card(card, spark, os.path.join(root, "card"))
+    _write_log(spark, log, os.path.join(root, "decisions"))
+    kind = F.when(F.col("feature") != BASE_FEATURE, F.col("kind"))
+    return card.frame(spark).select("feature", "bin_id", kind.alias("kind"), "lo", "hi", "woe", "points")
+
+
 # -- importance and reject inference ----------------------------------------
 
 def expected_permuted_auc(rows: DataFrame, score: str, points: dict[str, str], y: str = "bad") -> DataFrame:

@@ -26,16 +26,20 @@ MODEL_DECISIONS = ("approve", "decline", "cancelled")
 
 
 class Portfolio:
-    """The raw tables of one folder plus the derived frames most jobs need."""
+    """The raw tables of one folder plus the derived frames most jobs need.
+
+    ``applications`` takes the place of the delivered ones, for jobs that clean them first.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, as_of: str = AS_OF,
-                 oot_from: str = OOT_FROM, test_share: float = TEST_SHARE):
+                 oot_from: str = OOT_FROM, test_share: float = TEST_SHARE, applications: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.as_of = as_of
         self.oot_from = oot_from
         self.test_share = test_share
         self.t = Tables(spark, data_dir)
+        self.applications = self.t.applications if applications is None else applications
 
     @cached_property
     def ledger(self) -> DataFrame:
@@ -50,7 +54,7 @@ class Portfolio:
     @cached_property
     def features(self) -> DataFrame:
         """Model features of every distinct application, any date and decision."""
-        return application_features(self.t.applications, self.t.borrowers)
+        return application_features(self.applications, self.t.borrowers)
 
     @cached_property
     def sample(self) -> DataFrame:

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from riskloom.operators import binning as bn
 from riskloom.operators import history as hx
 from riskloom.operators import metrics as mt
+from riskloom.operators.card import GRADES
 from riskloom.operators.prepare import SPECIAL_VALUES
 from riskloom.plans.common import Portfolio
-from riskloom.plans.application_card import CardBuilder
+from riskloom.plans.application_card import CardBuilder, scored_applications
 from riskloom.sources.sinks import default_path, write_partitions
 
 CUTOFFS = list(range(500, 776, 25))
@@ -133,6 +134,34 @@ def score_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return months.select("month", F.inline(F.array(*shifts)))
 
 
+def score_band_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly share of applications per risk grade from 2023, against 2022, with PSI terms and a total."""
+    p = Portfolio(spark, data_dir)
+    return grade_stability(scored_applications(p, CardBuilder(p).card), 2022)
+
+
+def grade_stability(scored: DataFrame, base_year: int, floor: float = 0.0001) -> DataFrame:
+    """Shares of ``scored (submitted_month, grade)`` per month after ``base_year`` and grade, against that year.
+
+    Grades without applications have rows too. ``psi`` compares the shares, each at least
+    ``floor``; the row ``_total`` of a month adds its terms up.
+    """
+    grades = [g for g, _ in GRADES] + ["E"]
+    counts = [F.sum((F.col("grade") == g).cast("long")).alias(g) for g in grades]
+    base = scored.filter(F.year("submitted_month") == base_year).agg(*counts, F.count(F.lit(1)).alias("n")).first()
+    months = scored.filter(F.year("submitted_month") > base_year).groupBy(F.col("submitted_month").alias("month")).agg(*counts, F.count(F.lit(1)).alias("_all"))
+    rows = []
+    for g in grades:
+        e, a = (base[g] or 0) / max(base["n"], 1), F.col(g) / F.col("_all")
+        e_floor, a_floor = F.lit(max(e, floor)), F.greatest(a, F.lit(floor))
+        rows.append(F.struct(F.lit(g).alias("grade"), F.col(g).alias("n"), F.lit(e).alias("base_share"), a.alias("share"),
+                             ((a_floor - e_floor) * F.log(a_floor / e_floor)).alias("psi")))
+    terms = months.select("month", "_all", F.array(*rows).alias("_rows"))
+    total = F.struct(F.lit("_total").alias("grade"), F.col("_all").alias("n"), F.lit(1.0).alias("base_share"), F.lit(1.0).alias("share"),
+                     F.reduce("_rows", F.lit(0.0), lambda s, r: s + r["psi"]).alias("psi"))
+    return terms.select("month", F.inline(F.concat("_rows", F.array(total))))
+
+
 def monitoring_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per submission month: volume, approvals, mean bureau score, PSI against 2022 and, where labelled, AUC and KS."""
     p = Portfolio(spark, data_dir)
