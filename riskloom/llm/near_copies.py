@@ -1,13 +1,12 @@
 """Near-duplicate documents: a set join on the Jaccard similarity of word shingles.
 
-The join never compares frequent single shingles. The shingles of a document are
-laid out by hash and cut into classes at fixed points of the hash range, and the
-combination of all shingles of a class makes one key. Two sets that differ in few
-shingles agree on most classes, so a prefix of them is enough to index, in an order
-that puts combinations of many shingles first. Boilerplate that many documents share
-gives few common keys, since it must fill a class alone. The prefix is longer than
-needed for one common key, so that a set with only a few keys that occur elsewhere
-can be left out at once. Only very short documents are indexed by single shingles.
+Shingles fall into classes by hash, and a first pass counts how often each class occurs in
+the corpus. All sets are ordered the same way, shingles of rare classes first, so that two
+similar sets share some of the first ones. Those of rare classes are index keys by
+themselves. Boilerplate and large groups of copies fill frequent classes; a set whose prefix
+reaches into these is indexed by combinations of several shingles too, which only similar
+sets have in common. Prefixes are longer than one common key needs, so that a set with too
+few keys that occur elsewhere can be left out at once.
 """
 
 from __future__ import annotations
@@ -50,24 +49,60 @@ def set_id(shingles: np.ndarray) -> int:
     return int(tx.mix(total + np.uint64(len(shingles))).view(np.int64)[0])
 
 
-#: Sets up to this size are indexed by all of their classes.
+#: Sets up to this size are indexed by all of their parts.
 SHORT = 256
 
 
 def _bits(n: int) -> int:
-    """Classes, as a power of two, for sets of n shingles: about one shingle in each for short sets, else 1.5 to 3.1."""
+    """Parts, as a power of two, for sets of n shingles: about one shingle in each for short sets, else 1.5 to 3.1."""
     return max(1, (4 * n // 3 if n <= SHORT else 16 * n // 25).bit_length() - 1)
 
 
+#: Classes of shingles, by the first bits of their hashes.
+CLASS_BITS = 14
+#: A class is frequent if it holds more than this many times its fair share of shingles.
+FREQUENT = 2
+
+
+def class_order(counts: np.ndarray) -> tuple[np.ndarray, int]:
+    """The place of each class in the order of rarity, and how many classes are not frequent."""
+    place = np.empty(len(counts), np.uint64)
+    place[np.argsort(counts, kind="stable")] = np.arange(len(counts), dtype=np.uint64)
+    return place, int((counts <= FREQUENT * counts.mean() + 32).sum())
+
+
+def index_keys(shingles: np.ndarray, place: np.ndarray, rare: int) -> tuple[np.ndarray, np.ndarray]:
+    """Index keys of a set, and for each the least number of its kind that a similar set shares.
+
+    Of n shingles a similar set has at least four fifths. So among the first n / 5 + k of each
+    set in a common order there are k common ones. Where all of these are of rare classes,
+    they are the keys. Otherwise the set adds the keys of :func:`prefix_keys`, by which it
+    meets other sets of that sort.
+    """
+    n = len(shingles)
+    least = -(-n * PERCENT // 100)
+    prefix = n - least + n // 32 + 1
+    shift = np.uint64(64 - CLASS_BITS)
+    ordered = place[(shingles >> shift).astype(np.int64)] << shift | shingles & ((np.uint64(1) << shift) - np.uint64(1))
+    first = ordered if prefix >= n else np.partition(ordered, prefix - 1)[:prefix]
+    single = np.unique(first[first >> shift < np.uint64(rare)] & ~np.uint64(63))
+    common = np.full(len(single), 1 + least // 32, np.int32)
+    if len(single) == len(first):
+        return single, common
+    combined, shared = prefix_keys(shingles)
+    return np.concatenate((single, combined)), np.concatenate((common, shared))
+
+
 def prefix_keys(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Index keys of a set, and for each the number of keys that any similar set shares with it.
+    """Combinations of shingles as keys, and for each the number of keys that any similar set shares with it.
 
-    Similar sets agree on all filled classes but as many as they have differing
+    The set is cut at fixed points of the hash range, and all shingles of a part make one
+    key. Similar sets agree on all filled parts but as many as they have differing
     shingles. In one common order of contents, those of most shingles first, a prefix
-    of that many classes and n / 32 + 1 more therefore holds about n / 32 common ones.
+    of that many parts and n / 32 + 1 more therefore holds about n / 32 common ones.
     A similar set has at least four fifths of the size, so the set is also cut into as
-    many classes as such sets use. Where too few classes are filled, it is cut more
-    finely too. The last six bits of a key tell the number of classes.
+    many parts as such sets use. Where too few parts are filled, it is cut more
+    finely too. The last six bits of a key tell the number of parts.
     """
     n = len(shingles)
     if not n:
@@ -79,8 +114,8 @@ def prefix_keys(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for bits in (_bits(n), _bits(least), *([_bits(SHORT)] if least <= SHORT < n else [])):
         while bits not in done:
             done.add(bits)
-            classes = shingles >> np.uint64(64 - bits)
-            starts = np.flatnonzero(np.concatenate(([True], classes[1:] != classes[:-1])))
+            parts = shingles >> np.uint64(64 - bits)
+            starts = np.flatnonzero(np.concatenate(([True], parts[1:] != parts[:-1])))
             filled = len(starts)
             contents = tx.mix(np.add.reduceat(shingles, starts)) >> np.uint64(8)
             sizes = np.diff(np.append(starts, n)).clip(max=255).astype(np.uint64)
@@ -107,20 +142,32 @@ def parity(shingles: np.ndarray) -> list[int]:
     return np.packbits((counts & 1).astype(np.uint8)).view(np.int64).tolist()
 
 
-def _describe(batches):
+def _class_counts(batches):
+    counts = np.zeros(1 << CLASS_BITS, np.int64)
     for whole in batches:
         for batch in tx.batches(whole, "text"):
-            sizes, ids, bits, keys, common = [], [], [], [], []
-            for shingles in shingle_sets(batch.column(1)):
-                sizes.append(len(shingles))
-                ids.append(set_id(shingles) if len(shingles) else None)
-                bits.append(parity(shingles))
-                for out, values in zip((keys, common), prefix_keys(shingles)):
-                    out.append(values.tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                 pa.array(bits, pa.list_(pa.int64())), pa.array(keys, pa.binary()), pa.array(common, pa.binary())],
-                ["doc_id", "n_shingles", "set_id", "parity", "keys", "common"])
+            for shingles in shingle_sets(batch.column(0)):
+                counts += np.bincount((shingles >> np.uint64(64 - CLASS_BITS)).astype(np.int64), minlength=len(counts))
+    own = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(own.astype(np.int32)), pa.array(counts[own])], ["class", "n"])
+
+
+def _describe(place: np.ndarray, rare: int):
+    def describe(batches):
+        for whole in batches:
+            for batch in tx.batches(whole, "text"):
+                sizes, ids, bits, keys, common = [], [], [], [], []
+                for shingles in shingle_sets(batch.column(1)):
+                    sizes.append(len(shingles))
+                    ids.append(set_id(shingles) if len(shingles) else None)
+                    bits.append(parity(shingles))
+                    for out, values in zip((keys, common), index_keys(shingles, place, rare)):
+                        out.append(values.tobytes())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
+                     pa.array(bits, pa.list_(pa.int64())), pa.array(keys, pa.binary()), pa.array(common, pa.binary())],
+                    ["doc_id", "n_shingles", "set_id", "parity", "keys", "common"])
+    return describe
 
 
 def _index(batches):
@@ -207,11 +254,15 @@ def near_copy_components(docs: DataFrame, scratch: Scratch) -> DataFrame:
     Equal sets are compared once. Within a key only a few pivots are compared with
     the sets that are not yet in their component, and more pivots follow while a
     key still spans several components, so a large group of copies costs a number
-    of comparisons in proportion to its size, and no link is left out.
+    of comparisons in proportion to its size, and no link is left out. Of the tables in
+    ``scratch`` only the result stays.
     """
     bound_batches(docs.sparkSession)
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    described = scratch.save(source.mapInArrow(_describe, "doc_id long, n_shingles long, set_id long, parity array<long>, keys binary, common binary"))
+    counts = np.zeros(1 << CLASS_BITS, np.int64)
+    for r in source.select("text").mapInArrow(_class_counts, "class int, n long").groupBy("class").agg(F.sum("n")).collect():
+        counts[r[0]] = r[1]
+    described = scratch.save(source.mapInArrow(_describe(*class_order(counts)), "doc_id long, n_shingles long, set_id long, parity array<long>, keys binary, common binary"))
     base = scratch.save(described.drop("keys", "common"))
     first = scratch.save(base.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.first("parity").alias("parity")))
     keys = described.where("set_id is not null").select("set_id", "n_shingles", "keys", "common")
@@ -228,6 +279,7 @@ def near_copy_components(docs: DataFrame, scratch: Scratch) -> DataFrame:
     candidates = _with_shared_keys(rows, scratch, F.desc("reach"))
     scratch.drop(index)
     index = scratch.save(candidates.join(first.select("set_id", "parity"), "set_id"))
+    scratch.drop(candidates)
 
     involved = index.select("set_id").distinct().join(first, "set_id").select("set_id", F.col("first_id").alias("doc_id"))
     sets = source.join(involved, "doc_id").select("set_id", "text").mapInArrow(_sets, "set_id long, shingles binary")
@@ -266,4 +318,7 @@ def near_copy_components(docs: DataFrame, scratch: Scratch) -> DataFrame:
         first.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")))
     smallest = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
     groups = groups.join(smallest, "component").select("set_id", "component_id")
-    return base.join(groups, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    found = base.join(groups, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    found = scratch.save(found)
+    scratch.drop_all_but(found)
+    return found

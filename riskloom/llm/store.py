@@ -22,6 +22,7 @@ class Scratch:
         self.spark = spark
         self.root = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
         self._made = 0
+        self._kept: dict[str, DataFrame] = {}
 
     def new_path(self) -> str:
         self._made += 1
@@ -32,6 +33,7 @@ class Scratch:
         df.write.parquet(path)
         saved = self.spark.read.schema(df.schema).parquet(path)
         saved.scratch_path = path
+        self._kept[path] = saved
         return saved
 
     def drop(self, *tables: DataFrame) -> None:
@@ -42,3 +44,9 @@ class Scratch:
             if path and path.startswith(f"{self.root}/"):
                 target = jvm.org.apache.hadoop.fs.Path(path)
                 target.getFileSystem(conf).delete(target, True)
+                self._kept.pop(path, None)
+
+    def drop_all_but(self, *tables: DataFrame) -> None:
+        """Remove every table saved so far but ``tables``."""
+        stay = {table.scratch_path for table in tables}
+        self.drop(*[table for path, table in list(self._kept.items()) if path not in stay])

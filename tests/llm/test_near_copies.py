@@ -64,6 +64,21 @@ def test_copies_of_a_frequent_text_and_an_empty_table(spark):
     assert nc.near_copy_components(df.limit(0), Scratch(spark, "t")).count() == 0
 
 
+def classes(rng):
+    """An order of classes in which a random share is frequent."""
+    counts = np.where(np.random.default_rng(7).random(1 << nc.CLASS_BITS) < SHARES[rng.bit_generator.seed_seq.entropy % len(SHARES)], 10**6, 1)
+    return nc.class_order(counts)
+
+
+SHARES = (0.0, 0.02, 0.2, 0.3)
+
+
+def check_promise(keys):
+    shared = np.intersect1d(keys[0][0], keys[1][0])
+    levels = {int(k & np.uint64(63)): (shared & np.uint64(63) == k & np.uint64(63)).sum() for k in shared}
+    assert any(all((common[own & np.uint64(63) == level] <= count).all() for own, common in keys) for level, count in levels.items())
+
+
 @settings(max_examples=400, deadline=None)
 @given(st.integers(1, 700), st.integers(0, 10**6))
 def test_similar_sets_share_as_many_keys_as_promised(n, seed):
@@ -76,10 +91,8 @@ def test_similar_sets_share_as_many_keys_as_promised(n, seed):
         if not len(c) or 100 * len(np.intersect1d(a, c)) < 80 * len(np.union1d(a, c)):
             break
         b = c
-    keys = [nc.prefix_keys(x) for x in (a, b)]
-    shared = np.intersect1d(keys[0][0], keys[1][0])
-    levels = {int(k & np.uint64(63)): (shared & np.uint64(63) == k & np.uint64(63)).sum() for k in shared}
-    assert any(all((common[own & np.uint64(63) == level] <= count).all() for own, common in keys) for level, count in levels.items())
+    for keys_of in (nc.prefix_keys, lambda x: nc.index_keys(x, *classes(rng))):
+        check_promise([keys_of(x) for x in (a, b)])
 
 
 def test_shared_keys_do_not_depend_on_batches():
