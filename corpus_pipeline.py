@@ -33,7 +33,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
     Of rows with the same id and text one stays.
     """
     scratch = Scratch(spark, "pipeline-near-copies")
-    groups = scratch.save(near_copies.near_copy_components(docs, scratch))
+    groups = near_copies.near_copy_components(docs, scratch)
     kept = docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
     repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
     once = kept.join(repeated, "doc_id", "left_anti")
