@@ -125,11 +125,13 @@ def _take(pieces: list[tuple], size: int) -> tuple[list[tuple], list[tuple]]:
     return taken, pieces[::-1]
 
 
-def pack_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048, end_id: int = 1) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048, end_id: int = 1, with_ids: bool = False) -> DataFrame:
     """Pack ``doc_id, text`` into sequences of at most ``capacity`` tokens (a power of two).
 
     Returns a row for each piece of a document: where it starts in its document and
-    in its sequence, its length and checksum. Every sequence is full or has a length
+    in its sequence, its length and checksum, and ``with_ids`` the token ids themselves as
+    little-endian unsigned 32-bit integers. The pieces of a sequence, put together by
+    ``offset``, are the sequence to train on. Every sequence is full or has a length
     that is a power of two, so none needs padding. A null or empty text is its end
     token alone; repeated rows are packed as often as they occur; other columns are
     ignored. Each task packs the rows of its own partition, without a shuffle.
@@ -148,9 +150,14 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 2048
             for number, sequence in enumerate(sequences()):
                 offset, length = 0, sum(len(p[2]) for p in sequence) // 4
                 for doc_id, start, ids, total in sequence:
-                    yield doc_id, start, len(ids) // 4, zlib.crc32(ids), total, first + number, offset, length
+                    piece = doc_id, start, len(ids) // 4, zlib.crc32(ids), total, first + number, offset, length
+                    yield (*piece, ids) if with_ids else piece
                     offset += len(ids) // 4
 
-        yield from in_record_batches(rows(), _NAMES, [pa.int64()] * len(_NAMES))
+        if with_ids:
+            yield from in_record_batches(rows(), [*_NAMES, "ids"], [*[pa.int64()] * len(_NAMES), pa.binary()], 500)
+        else:
+            yield from in_record_batches(rows(), _NAMES, [pa.int64()] * len(_NAMES))
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(pack, SCHEMA)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
+        pack, f"{SCHEMA}, ids binary" if with_ids else SCHEMA)

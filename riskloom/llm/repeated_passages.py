@@ -70,35 +70,34 @@ def _runs(batches):
             for j in range(int(size.max(initial=0))):
                 live = size > j
                 run[live] = run[live] * _P + hashes[low[live] + j]
-            ids = batch.column(0).to_numpy(zero_copy_only=False)[owner]
+            ids, texts = (batch.column(i).to_numpy(zero_copy_only=False)[owner] for i in (0, 2))
             low, high, run = low - bounds[owner], high - bounds[owner], tx.mix(run + size.astype(np.uint64))
             # Of a run that occurs several times here, only the first place can be the first of
             # all. The others are known to go and are dealt out evenly.
-            order = np.lexsort((low, ids, run))
-            low, high, run, ids = low[order], high[order], run[order], ids[order]
+            order = np.lexsort((low, texts, ids, run))
+            low, high, run, ids, texts = low[order], high[order], run[order], ids[order], texts[order]
             first = np.maximum.accumulate(np.where(np.append(True, run[1:] != run[:-1])[:len(run)], np.arange(len(run)), 0))
-            known = (ids != ids[first]) | (low != low[first])
+            known = (ids != ids[first]) | (texts != texts[first]) | (low != low[first])
             run = np.where(known, tx.mix(ids.astype(np.uint64) + (low.astype(np.uint64) << np.uint64(40))), run)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(run.view(np.int64)), pa.array(ids, pa.int64()), pa.array(low.astype(np.int32)), pa.array(high.astype(np.int32)), pa.array(known)],
-                ["run", "doc_id", "low", "high", "known"])
+                [pa.array(run.view(np.int64)), pa.array(ids, pa.int64()), pa.array(texts, pa.int32()), pa.array(low.astype(np.int32)), pa.array(high.astype(np.int32)), pa.array(known)],
+                ["run", "doc_id", "text_id", "low", "high", "known"])
 
 
 def _later(batches):
     """From runs sorted by hash and place: all but the first place of each."""
-    last = (None, None, None)
+    last = (None, 0, 0, 0)
     for batch in batches:
-        known = batch.column(4).to_numpy(zero_copy_only=False)
-        run, doc_id, low, high = (c.to_numpy() for c in batch.columns[:4])
+        known = batch.column(5).to_numpy(zero_copy_only=False)
+        run, doc_id, text_id, low, high = (c.to_numpy() for c in batch.columns[:5])
         if not len(run):
             continue
         opens = np.concatenate(([run[0] != last[0]], run[1:] != run[:-1]))
         first = np.maximum.accumulate(np.where(opens, np.arange(len(run)), -1))
-        first_doc = np.where(first < 0, last[1] if last[1] is not None else 0, doc_id[first])
-        first_low = np.where(first < 0, last[2] if last[2] is not None else 0, low[first])
-        later = known | (doc_id != first_doc) | (low != first_low)
-        yield pa.RecordBatch.from_arrays([pa.array(c[later]) for c in (doc_id, low, high)], ["doc_id", "low", "high"])
-        last = (run[-1], first_doc[-1], first_low[-1])
+        firsts = [np.where(first < 0, before, c[first]) for before, c in zip(last[1:], (doc_id, text_id, low))]
+        later = known | (doc_id != firsts[0]) | (text_id != firsts[1]) | (low != firsts[2])
+        yield pa.RecordBatch.from_arrays([pa.array(c[later]) for c in (doc_id, text_id, low, high)], ["doc_id", "text_id", "low", "high"])
+        last = (run[-1], *(c[-1] for c in firsts))
 
 
 def _remove(batches):
@@ -136,12 +135,16 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     ``docs`` needs ``doc_id`` (integer, not null) and ``text``. Returns all rows and
     columns of ``docs`` with the new texts, and ``n_removed``, the number of sentences cut
     (a column of that name is replaced). Texts without repeated runs, null and empty ones
-    come back unchanged. Rows of equal id count as one document.
+    come back unchanged. Rows of equal id and text count as one document; of rows of equal id
+    and different texts either may come first.
     """
     bound_batches(docs.sparkSession)
     docs = docs.drop("n_removed").withColumn("text", F.col("text").cast("string"))
-    runs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_runs, "run long, doc_id long, low int, high int, known boolean")
-    later = runs.repartition("run").sortWithinPartitions("run", "doc_id", "low").mapInArrow(_later, "doc_id long, low int, high int")
-    spans = later.groupBy("doc_id").agg(F.collect_set(F.struct("low", "high")).alias("spans")).withColumnRenamed("doc_id", "span_doc_id")
-    joined = docs.join(spans, F.col("doc_id") == F.col("span_doc_id"), "left").select(*(docs[c] for c in docs.columns), spans["spans"])
+    text_id = F.xxhash64("text").bitwiseAND((1 << 31) - 1).cast("int")
+    runs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", text_id.alias("text_id")).mapInArrow(
+        _runs, "run long, doc_id long, text_id int, low int, high int, known boolean")
+    later = runs.repartition("run").sortWithinPartitions("run", "doc_id", "text_id", "low").mapInArrow(_later, "doc_id long, text_id int, low int, high int")
+    spans = later.groupBy(F.col("doc_id").alias("span_doc_id"), F.col("text_id").alias("span_text_id")).agg(F.collect_set(F.struct("low", "high")).alias("spans"))
+    same = (docs["doc_id"] == spans["span_doc_id"]) & (text_id == spans["span_text_id"])
+    joined = docs.join(spans, same, "left").select(*(docs[c] for c in docs.columns), spans["spans"])
     return joined.mapInArrow(_remove, StructType([*docs.schema.fields]).add("n_removed", LongType()))

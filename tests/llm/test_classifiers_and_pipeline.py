@@ -1,7 +1,9 @@
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from riskloom.llm import jobs, quality, toxicity
@@ -58,7 +60,32 @@ def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark, tmp_path, fold
     assert kept["repeated_passages"][4]["text"] == text("c") and kept["repeated_passages"][4]["n_chars"] == len(text("c"))
     assert kept["repeated_passages"][3]["text"] == docs[2][1]
     assert set(kept["benchmark"]) == {1, 3, 4, 6}
-    assert {r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {1, 3, 4, 6}
+    packed = sorted(corpus_pipeline.run(spark, str(tmp_path)).collect(), key=lambda r: (r["sequence_id"], r["offset"]))
+    assert {r["doc_id"] for r in packed} == {1, 3, 4, 6}
+    sequences = {}
+    for r in packed:
+        assert sequences.get(r["sequence_id"], b"") == sequences.get(r["sequence_id"], b"")[:4 * r["offset"]]
+        sequences[r["sequence_id"]] = sequences.get(r["sequence_id"], b"") + r["ids"]
+    for doc_id, row in kept["benchmark"].items():
+        encoder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        ids = np.array([*encoder.encode(row["text"], add_special_tokens=False).ids, 1], "<u4").tobytes()
+        pieces = sorted((r["start"], r["sequence_id"], r["offset"], r["length"]) for r in packed if r["doc_id"] == doc_id)
+        assert b"".join(sequences[s][4 * o:4 * (o + n)] for _, s, o, n in pieces) == ids
+
+
+def test_stages_with_equal_ids_clashing_columns_and_no_rows(spark, tmp_path):
+    text = lambda name, n=12: " ".join(f"{name}{i * i % 97}x{i}" for i in range(n)) + "."
+    passage = " ".join(text(f"p{k}") for k in range(8))
+    rows = [(1, passage, 5, 6), (2, f"{text('a')} {passage}", 5, 6), (2, text("b"), 5, 6), (2, f"{text('c')} {text('d')} {passage}", 5, 6), (3, None, 5, 6), (4, "", 5, 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, score int, n_removed int")
+    spark.createDataFrame([(1, "one two three")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, str(tmp_path)).collect()
+    assert sorted((r["doc_id"], r["text"] or "") for r in cut) == sorted([(1, passage), (2, text("a")), (2, text("b")), (2, f"{text('c')} {text('d')}"), (3, ""), (4, "")])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        assert {(r["score"], r["n_removed"]) for r in stage(spark, docs, str(tmp_path)).collect()} == {(5, 6)}
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
 
 
 def test_rows_delivered_twice_are_kept_once(spark):
