@@ -2,7 +2,9 @@
 
 ``run`` applies the stages to the table ``documents`` of a folder. Each stage gets what
 the one before it kept, written and read again, so that a lost executor costs no more
-than the work of its stage.
+than the work of its stage. Null and empty texts are judged like any other, rows with the
+same id and text count once, an empty table gives an empty result, and further columns of
+``documents`` pass through, whatever their names.
 """
 
 from __future__ import annotations
@@ -20,11 +22,20 @@ from riskloom.llm.tokens import Vocabulary
 LEAST_QUALITY = 0.7
 
 
+def _set_aside(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with its column ``name``, if there is one, under a free name, since a stage adds its own."""
+    free = name
+    while free in docs.columns:
+        free = f"_{free}"
+    return docs.withColumnRenamed(name, free)
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects; it learns from the table ``labels``."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    scored = quality.score_quality(docs, quality.fit_quality(docs, labels, F.lit(True)))
-    return scored.where(F.col("score") >= LEAST_QUALITY).select(*docs.columns)
+    rows = _set_aside(docs, "score")
+    scored = quality.score_quality(rows, quality.fit_quality(docs, labels, F.lit(True)))
+    return scored.where(F.col("score") >= LEAST_QUALITY).select(*rows.columns).toDF(*docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,11 +53,12 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut the passages that an earlier document has; ``n_chars`` follows the new texts."""
-    cut = repeated_passages.remove_repeated_passages(docs)
+    rows = _set_aside(docs, "n_removed")
+    cut = repeated_passages.remove_repeated_passages(rows)
     if "n_chars" in docs.columns:
         changed = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
         cut = cut.withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType))
-    return cut.select(*docs.columns)
+    return cut.select(*rows.columns).toDF(*docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -57,8 +69,8 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents into training sequences; one row for each piece of a document."""
-    return packing.pack_documents(docs, Vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+    """Pack the documents into training sequences; one row with its token ids for each piece of a document."""
+    return packing.pack_documents(docs, Vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), with_ids=True)
 
 
 STAGES = [
