@@ -36,6 +36,11 @@ def path(url: Column) -> Column:
     return F.regexp_extract(_rest(url), r"^[^/?#]*([^?#]*)", 1)
 
 
+def address(url: Column) -> Column:
+    """What tells pages apart: host, path and query string, without scheme and fragment."""
+    return F.concat(host(url), path(url), F.regexp_extract(_rest(url), r"^[^?#]*(\?[^#]*)", 1))
+
+
 def _resolve(source: str, base: str, target: str) -> str | None:
     """The full address of a link; None if it has none."""
     if _ABSOLUTE.match(target):
@@ -69,7 +74,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], links: DataFrame, scratc
 
     A rule fits its host and all subdomains where the path starts with the rule's path;
     the longest fitting rule decides. ``links (source, target)`` are pairs of addresses of
-    the same page. Addresses are equal if host and path are. Returns ``page_id, host,
+    the same page. Addresses are equal if host, path and query string are. Returns ``page_id, host,
     path, rule, verdict``; ``rule`` is null where none fits, and the verdict then comes
     from the aliases, or is ``allow``. A null address or one without ``://`` has an empty
     host and path and no aliases.
@@ -80,15 +85,15 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], links: DataFrame, scratc
         fits = ((F.col("host") == name) | F.col("host").endswith(f".{name}")) & F.col("path").startswith(slash + start)
         rule = F.when(fits, text).otherwise(rule)
     blocked = [r for r, v in rules.items() if v == BLOCK]
-    known = pages.select("page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path")).withColumn("rule", rule)
-    key = lambda column: F.concat(host(column), path(column))
-    edges = scratch.save(links.select(key(F.col("source")).alias("a"), key(F.col("target")).alias("b")).where("a <> b").distinct())
+    url = F.col("url")
+    known = pages.select("page_id", host(url).alias("host"), path(url).alias("path"), address(url).alias("node")).withColumn("rule", rule)
+    edges = scratch.save(links.select(address(F.col("source")).alias("a"), address(F.col("target")).alias("b")).where("a <> b").distinct())
     groups = connected_components(edges, scratch)
     groups = groups.unionByName(groups.select(F.col("component").alias("node"), "component").distinct())
-    members = groups.withColumn("host", F.regexp_extract("node", "^[^/]*", 0)).withColumn("path", F.regexp_extract("node", "^[^/]*(.*)", 1)).withColumn("rule", rule)
+    members = groups.withColumn("host", F.regexp_extract("node", "^[^/?]*", 0)).withColumn("path", F.regexp_extract("node", "^[^/?]*([^?]*)", 1)).withColumn("rule", rule)
     judged = members.groupBy("component").agg(
         F.max(F.col("rule").isin(blocked)).alias("any_blocked"), F.max(~F.col("rule").isin(blocked)).alias("any_allowed"))
     aliases = groups.join(judged.where("any_blocked and not coalesce(any_allowed, false)"), "component").select("node", F.lit(BLOCK).alias("inherited"))
-    known = known.withColumn("node", F.concat("host", "path")).join(aliases, "node", "left")
+    known = known.join(aliases, "node", "left")
     own = F.when(F.col("rule").isin(blocked), BLOCK).when(F.col("rule").isNotNull(), ALLOW)
     return known.select("page_id", "host", "path", "rule", F.coalesce(own, "inherited", F.lit(ALLOW)).alias("verdict"))

@@ -48,7 +48,8 @@ def test_rules_and_aliases(spark):
     refresh = '<meta http-equiv="refresh" content="0; url=http://a.org/fr/1">'
     rows = [(1, "http://A.Example.NET/en/x?q#f", ""), (2, "http://example.net/de", None), (3, "https://notnet/", ""), (4, None, ""), (5, "no scheme", ""),
             (6, "http://alias.org/1", canonical), (7, "http://alias.org/2", canonical.replace("bad.net/x", "alias.org/1")), (8, "http://x.net", ""),
-            (9, "http://two.org/1", refresh), (10, "http://two.org/1?b", canonical.replace("bad", "worse")), (11, "http://a.org/fr/1", ""), (11, "http://a.org/fr/1", ""), (12, "http://y?u=http://b.net/", "")]
+            (9, "http://two.org/1", refresh), (10, "http://two.org/1#b", canonical.replace("bad", "worse")), (11, "http://a.org/fr/1", ""), (11, "http://a.org/fr/1", ""), (12, "http://y?u=http://b.net/", ""),
+            (13, "http://forum.org/view?id=1", canonical), (14, "https://forum.org/view?id=1#top", ""), (15, "http://forum.org/view?id=2", ""), (16, "http://forum.org/view", "")]
     pages = spark.createDataFrame([(*r, 0) for r in rows], "page_id long, url string, html string, rule int")
     rules = {"net/": "block", "example.net/en/": "allow", "org/fr/": "allow"}
     got = {r[0]: tuple(r)[1:] for r in uf.judge_urls(pages, rules, uf.page_links(pages), Scratch(spark, "t")).collect()}
@@ -56,7 +57,8 @@ def test_rules_and_aliases(spark):
         1: ("a.example.net", "/en/x", "example.net/en/", "allow"), 2: ("example.net", "/de", "net/", "block"), 3: ("notnet", "/", None, "allow"),
         4: ("", "", None, "allow"), 5: ("", "", None, "allow"), 6: ("alias.org", "/1", None, "block"), 7: ("alias.org", "/2", None, "block"),
         8: ("x.net", "", None, "allow"), 9: ("two.org", "/1", None, "allow"), 10: ("two.org", "/1", None, "allow"),
-        11: ("a.org", "/fr/1", "org/fr/", "allow"), 12: ("y", "", None, "allow")}
+        11: ("a.org", "/fr/1", "org/fr/", "allow"), 12: ("y", "", None, "allow"),
+        13: ("forum.org", "/view", None, "block"), 14: ("forum.org", "/view", None, "block"), 15: ("forum.org", "/view", None, "allow"), 16: ("forum.org", "/view", None, "allow")}
 
 
 def test_vector_groups_match_brute_force(spark, monkeypatch):
