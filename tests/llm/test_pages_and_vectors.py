@@ -33,6 +33,14 @@ def test_wrappers_named_after_what_stands_beside_the_article_are_kept():
     assert mt.main_text(long_talk, {}) == "Short news."
 
 
+def test_text_of_an_article_stays_whatever_its_class_or_id():
+    inside = ('<h1 id="notice-period">Notice period</h1><p class="social-policy">Policy for all of us.</p><h2 id="related-work">Related work</h2>'
+              '<table class="menu"><tr><td>Soup of the day</td></tr></table><my-box><p>More.</p></my-box>')
+    text = "Notice period\nPolicy for all of us.\nRelated work\nSoup of the day\nMore."
+    assert mt.main_text(f'<body><p class="menu">Home</p><article>{inside}<div class="related">Read on</div></article></body>', {}) == text
+    assert mt.main_text('<body><div><h2 id="related-work">Related work</h2><p>It is old.</p></div></body>', {}) == "Related work\nIt is old."
+
+
 def test_relative_links_are_resolved(spark):
     link = '<link rel="canonical" href="{}">'
     rows = [("http://a.org/x/1?q", link.format("/en/page")), ("https://a.org/x/2", link.format("//b.org/page")), ("http://a.org/x/3", link.format("../up")),
@@ -62,7 +70,8 @@ def test_rules_and_aliases(spark):
 
 
 def test_vector_groups_match_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(vc, "TILE", 16)
+    monkeypatch.setattr(vc, "BLOCK", 16)
+    monkeypatch.setattr(vc, "WINDOW", 32)
     rng = np.random.default_rng(5)
     centres = rng.standard_normal((60, 24))
     vectors = [c + rng.normal(0, 0.2, 24) for c, n in zip(centres, [90, 20, *[2] * 58]) for _ in range(n)]
