@@ -31,8 +31,19 @@ MARKS = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs com
 #: Elements that do not end a block of text.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup "
                    "time tt u var wbr".split())
+#: Other elements of pages; names that pages make up are scored as one.
+BLOCKS = frozenset("address article audio blockquote body canvas caption center colgroup dd details dialog dir div dl dt fieldset figcaption figure "
+                   "h1 h2 h3 h4 h5 h6 hgroup html legend li main map meter ol optgroup option output p picture pre progress rp rt ruby search section "
+                   "slot summary table tbody td tfoot th thead tr ul video".split())
+#: Elements that an article's own text consists of, whatever their class or id: a heading may have the id "related-work".
+TEXT = frozenset("blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 p pre table tbody td tfoot th thead tr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLES = frozenset(["article", "main"])
+_KNOWN = LEFT_OUT | INLINE | BLOCKS | _VOID
+
+
+def _scored(name: str) -> str:
+    return name if name in _KNOWN or not name else "other"
 
 
 def tokens(page: str) -> list[tuple]:
@@ -42,7 +53,8 @@ def tokens(page: str) -> list[tuple]:
     what the score depends on: the tag, or for text the innermost block around it, with
     a mark if it is part of an element to leave out. ``text`` is None for the latter.
     An element is not left out for its class, id or role if it is wrapped around most
-    words of the page's articles or, on a page without them, of its paragraphs.
+    words of the page's articles or, on a page without them, of its paragraphs. Nor are
+    headings, or the paragraphs and tables within an article.
     """
     found, wrappers = _scan(page, frozenset())
     return _scan(page, wrappers)[0] if wrappers else found
@@ -70,12 +82,13 @@ def _scan(page: str, shown: frozenset[int]) -> tuple[list[tuple], frozenset[int]
                 if stack[i][0] == name:
                     leave(i)
                     break
-            found.append((-1, f"/{name}", 0, None))
+            found.append((-1, f"/{_scored(name)}", 0, None))
         elif name:
             named = any(MARKS.intersection(_WORD.findall(m.lower())) for m in _NAMED.findall(match[3]))
-            named_out = named and name not in LEFT_OUT and name not in ("html", "body", *ARTICLES) and match.start() not in shown
+            own = name in TEXT and (articles or name[0] == "h")
+            named_out = named and not own and name not in LEFT_OUT and name not in ("html", "body", *ARTICLES) and match.start() not in shown
             marked = name in LEFT_OUT or named_out
-            found.append((1, f"{name}!" if marked else name, 0, None))
+            found.append((1, f"{_scored(name)}!" if marked else _scored(name), 0, None))
             if name in _RAW_END:
                 end = _RAW_END[name].search(page, at)
                 at = end.end() if end else len(page)
@@ -92,7 +105,7 @@ def _scan(page: str, shown: frozenset[int]) -> tuple[list[tuple], frozenset[int]
             words = len(text.split())
             in_articles += words if articles else 0
             in_paragraphs += words if block == "p" else 0
-            found.append((0, f"#{block}!" if hidden else f"#{block}", words, None if hidden else text))
+            found.append((0, f"#{_scored(block)}!" if hidden else f"#{_scored(block)}", words, None if hidden else text))
     leave(0)
     return found, frozenset(place for place, a, p in closed if 2 * (a if in_articles else p) > (in_articles or in_paragraphs))
 
@@ -112,16 +125,13 @@ def _counts(batches):
             [pa.array(list(total), pa.string()), *(pa.array([v[i] for v in total.values()], pa.int64()) for i in (0, 1))], ["name", "outside", "inside"])
 
 
-def learn_weights(pages: DataFrame, names: int = 10_000) -> dict[str, float]:
-    """Scores of words by their block and of tags, from all pages with exactly one article element.
-
-    Only the ``names`` most frequent names get a score of their own.
-    """
+def learn_weights(pages: DataFrame) -> dict[str, float]:
+    """Scores of words by their block and of tags, from all pages with exactly one article element."""
     bound_batches(pages.sparkSession)
     rows = pages.select(F.col("html").cast("string").alias("html")).mapInArrow(_counts, "name string, outside long, inside long")
     rows = rows.groupBy("name").agg(F.sum("outside").alias("outside"), F.sum("inside").alias("inside"))
     weights = {}
-    for name, outside, inside in rows.orderBy(F.desc(F.col("outside") + F.col("inside")), "name").limit(names).collect():
+    for name, outside, inside in rows.collect():
         odds = math.log((inside + 0.5) / (outside + 0.5))
         weights[name] = odds if name.startswith("#") else min(0.0, 5 * odds)
     return weights
