@@ -26,7 +26,7 @@ WINDOW = 512
 #: Bytes of unit vectors in a sorted partition, and the least number of partitions, which spreads small tables.
 PARTITION_BYTES, PARTITIONS = 1 << 26, 8
 #: Vectors of a component that are multiplied with as many others at once to count their links.
-BLOCK = 2048
+BLOCK = 512
 #: Tasks that a label which many rows share is spread over.
 SALTS = 16
 
