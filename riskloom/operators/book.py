@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,3 +90,62 @@ def forecast_balances(snaps: DataFrame, as_of, months: int = 12, learn_months: i
         rows += [(horizon, _month_end(last, horizon), b, balance[b], balance[b] / total if total else None) for b in BUCKETS]
         balance = [sum(balance[i] * rates[i][j] for i in BUCKETS) for j in BUCKETS]
     return snaps.sparkSession.createDataFrame(rows, "horizon int, month_end date, bucket int, balance double, share double")
+
+
+def yearly_rate(lent: float, days: np.ndarray, paid: np.ndarray) -> float | None:
+    """The rate r > -1 nearest 0 at which the payments, each worth (1 + r)^(-days / 365), equal ``lent``; None without one."""
+    if not len(days):
+        return None
+    # Steps in log(1 + r): even around 0, then ever longer, as far as no power overflows.
+    far = 600 / max(1.0, np.abs(days).max() / 365)
+    steps = np.concatenate([np.arange(0, min(3, far), 0.002), np.geomspace(3, far, 4000) if far > 3 else []])
+    x = np.unique(np.concatenate([-steps, steps]))
+
+    def gap(at):
+        return np.exp(np.multiply.outer(at, -days / 365)) @ paid - lent
+
+    signs = np.sign(np.concatenate([gap(part) for part in np.array_split(x, 64)]))
+    roots = list(x[signs == 0])
+    for i in np.flatnonzero(signs[1:] * signs[:-1] < 0):
+        low, high = x[i], x[i + 1]
+        for _ in range(60):
+            middle = (low + high) / 2
+            low, high = (middle, high) if np.sign(gap(middle)) == signs[i] else (low, middle)
+        roots.append((low + high) / 2)
+    rates = [float(r) for r in np.expm1(roots) if r > -1]
+    return min(rates, key=abs, default=None)
+
+
+def return_by_grade(loans: DataFrame, installments: DataFrame, ledger: DataFrame, grades: DataFrame, as_of) -> DataFrame:
+    """Yearly return after losses of the loans whose last due date has passed, by risk grade.
+
+    ``grades (app_id, grade)`` has one row per application. One row per grade and one named
+    ``_all``, which also has the loans without a grade: ``loans, lent_cents, received_cents``,
+    ``contract_rate`` (weighted by principal) and ``annual_return``, the rate at which what was
+    paid by ``as_of`` is worth what was lent. What is still unpaid counts as lost.
+
+    Payments are summed by grade and days since opening first, so a grade has at most as many
+    sums as its loans have days.
+    """
+    ended = installments.groupBy("loan_id").agg(F.max("due_date").alias("last")).where(F.col("last") <= as_date(as_of)).select("loan_id")
+    groups = F.explode(F.array_compact(F.array(F.lit("_all"), F.col("grade")))).alias("grade")
+    done = loans.join(ended, "loan_id", "left_semi").join(grades.select("app_id", "grade"), "app_id", "left").select(
+        "loan_id", "open_date", "principal_cents", "annual_rate", groups)
+    weighted = F.try_divide(F.sum(F.col("annual_rate") * F.col("principal_cents")), F.sum("principal_cents"))
+    terms = done.groupBy("grade").agg(F.count(F.lit(1)).alias("loans"), F.coalesce(F.sum("principal_cents"), F.lit(0)).alias("lent_cents"),
+                                      weighted.alias("contract_rate"))
+    flows = done.join(ledger.select("loan_id", "paid_date", "amount_cents"), "loan_id").groupBy("grade", F.datediff("paid_date", "open_date").alias("day")).agg(
+        F.sum("amount_cents").alias("cents"))
+    flows = flows.groupBy("grade").agg(F.sum("cents").alias("received_cents"), F.collect_list("day").alias("days"), F.collect_list("cents").alias("paid"))
+
+    @F.pandas_udf("double")
+    def rate(lent: pd.Series, days: pd.Series, paid: pd.Series) -> pd.Series:
+        return pd.Series([yearly_rate(float(v), np.asarray(d, float), np.asarray(p, float)) for v, d, p in zip(lent, days, paid)], dtype="float64")
+
+    received = F.coalesce("received_cents", F.lit(0))
+    empty = F.array().cast("array<long>")
+    solved = rate("lent_cents", F.coalesce(F.col("days").cast("array<long>"), empty), F.coalesce("paid", empty))
+    # A column of pandas holds a missing rate as NaN.
+    return terms.join(flows, "grade", "left").withColumn("annual_return", solved).select(
+        "grade", "loans", "lent_cents", received.alias("received_cents"), "contract_rate",
+        F.when((F.col("lent_cents") > 0) & (received > 0) & ~F.isnan("annual_return"), F.col("annual_return")).alias("annual_return"))

@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import binning as bn
+from riskloom.operators import book
 from riskloom.operators import encoding as enc
 from riskloom.operators import selection as sel
+from riskloom.operators.decline_rules import mine_rules, range_counts
 from riskloom.operators.logit import compress, fit_compressed, stepwise
 from riskloom.operators.prepare import (CATEGORICAL_FEATURES, NUMERIC_FEATURES, SPECIAL_VALUES,
                                         distinct_applications, normalised_codes)
@@ -288,5 +290,24 @@ def infer_rejects_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_rejects(p.training, scored, odds_factor=2.0)
 
 
+def return_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly return that the ended loans of each risk grade earned after losses, beside their contract rate."""
+    p = _portfolio(spark, data_dir)
+    grades = scored_applications(p, CardBuilder(p).card)
+    return book.return_by_grade(p.t.loans, p.t.installments, p.ledger, grades, p.as_of)
+
+
+RULE_FEATURES = ["amount", "term_months", "income", "employment_years", "inquiries_6m", "bureau_score", "debt_to_income"]
+
+
+def mine_decline_rules(spark: SparkSession, data_dir: str, later_from: str = "2023-07-01") -> DataFrame:
+    """Decline rules of one or two conditions found on earlier loans, and how they hold on later ones."""
+    p = _portfolio(spark, data_dir)
+    known = p.labels.where("bad is not null").select("app_id", "bad").join(distinct_applications(p.applications), "app_id")
+    rows = known.withColumn("later", ~F.coalesce(F.col("submitted_at") < F.lit(later_from).cast("timestamp_ntz"), F.lit(False)))
+    counts, cuts = range_counts(p.materialize(rows.select("bad", "later", *RULE_FEATURES)), RULE_FEATURES, "bad", "later", SPECIAL_VALUES)
+    return mine_rules(p.materialize(counts), cuts)
+
+
 def normalised_applications(p: Portfolio) -> DataFrame:
     return normalised_codes(distinct_applications(p.t.applications))

@@ -115,6 +115,12 @@ def contact_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     return ct.contact_effectiveness(p.t.collection_actions, p.ledger, 7)
 
 
+def contact_uplift(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """How much more often contacted overdue accounts cure than untouched ones of the same month end and bucket."""
+    p = Portfolio(spark, data_dir, as_of)
+    return ct.contact_uplift(_all_snapshots(spark, data_dir, as_of), p.t.collection_actions, p.ledger, as_of)
+
+
 SAMPLE_FEATURES = ["dpd", "worst_dpd_6", "months_late_6", "late_streak", "balance_ratio", "actions_30",
                    "promises_30", "broken_promises"]
 

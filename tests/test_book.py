@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,3 +115,29 @@ def test_overdue_accounts_are_scored_by_the_saved_card(spark, tiny, tmp_path):
     month = max(queues)[0]
     assert run(months=(str(month), str(month))) == {k: r for k, r in every.items() if k[1] == month}
     assert spark.read.parquet(f"{tmp_path}/scores").count() == len(every)
+
+
+def test_yearly_rate():
+    rate = lambda lent, *flows: book.yearly_rate(lent, np.array([float(d) for d, _ in flows]), np.array([float(c) for _, c in flows]))
+    assert rate(100, (365, 110)) == pytest.approx(0.1) and rate(100, (730, 25)) == pytest.approx(-0.5)
+    assert rate(100, (0, 40), (365, 72)) == pytest.approx(0.2) and rate(100, (365, 100)) == pytest.approx(0, abs=1e-9)
+    assert rate(100, (0, 90)) is None and rate(100) is None
+    # 230 / q - 132 / q^2 = 100 has the rates 10% and 20%.
+    assert rate(100, (365, 230), (730, -132)) == pytest.approx(0.1)
+
+
+def test_return_by_grade(spark):
+    day = dt.date
+    loans = spark.createDataFrame([(1, 11, day(2022, 1, 1), 1000, 0.2), (2, 12, day(2022, 1, 1), 3000, 0.1), (3, None, day(2022, 1, 1), 1000, 0.3),
+                                   (4, 11, day(2024, 6, 1), 9000, 0.9), (5, 13, day(2022, 1, 1), 500, 0.5)],
+                                  "loan_id long, app_id long, open_date date, principal_cents long, annual_rate double")
+    due = spark.createDataFrame([(1, day(2022, 6, 1)), (1, day(2024, 12, 31)), (2, day(2023, 1, 1)), (3, day(2023, 1, 1)), (4, day(2025, 1, 1)), (5, day(2023, 1, 1))],
+                                "loan_id long, due_date date")
+    paid = spark.createDataFrame([(1, day(2023, 1, 1), 1100), (2, day(2023, 1, 1), 1500), (3, day(2023, 1, 1), 1300), (4, day(2024, 7, 1), 100),
+                                  (5, day(2022, 2, 1), 70), (5, day(2022, 2, 2), -70)], "loan_id long, paid_date date, amount_cents long")
+    grades = spark.createDataFrame([(11, "A"), (12, "A"), (13, "B"), (14, "C")], "app_id long, grade string")
+    got = {r["grade"]: tuple(r)[1:] for r in book.return_by_grade(loans, due, paid, grades, AS_OF).collect()}
+    assert got["A"] == (2, 4000, 2600, pytest.approx(0.125), pytest.approx(-0.35))
+    assert got["B"] == (1, 500, 0, 0.5, None) and set(got) == {"_all", "A", "B"}
+    assert got["_all"] == (4, 5500, 3900, pytest.approx((200 + 300 + 300 + 250) / 5500), pytest.approx(book.yearly_rate(
+        5500.0, np.array([365.0, 31, 32]), np.array([3900.0, 70, -70]))))
