@@ -12,10 +12,12 @@ from riskloom.functions.ranks import rank_all
 from riskloom.operators import book
 from riskloom.operators import contacts as ct
 from riskloom.operators import delinquency as dq
+from riskloom.operators import early_warning as ew
 from riskloom.operators import tables as mt
 from riskloom.operators.autocard import LOG_SCHEMA, CardEstimator
 from riskloom.operators.ledger import settle_installments
 from riskloom.operators.card import read_card, store_card
+from riskloom.operators.prepare import SPECIAL_VALUES
 from riskloom.plans.common import AS_OF, Portfolio
 from riskloom.sources.sinks import default_path, exists, upsert, write_partitions
 
@@ -195,6 +197,28 @@ def fit_collection_card(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
         .withColumn("pd", card.pd_expr(F.col("score")))
 
 
+def fit_behaviour_card(spark: SparkSession, data_dir: str, as_of: str = AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Fit and save a card that warns which accounts in good standing will be over 60 days late within six months.
+
+    It learns from the month ends of the train loans whose six months are over, by
+    repayment behaviour, loan terms and application. Returns every month end with a balance
+    and nothing overdue, its outcome where known, score (higher is safer) and PD.
+    """
+    p = Portfolio(spark, data_dir, as_of)
+    rows = ew.with_origin(ew.accounts_in_good_standing(_all_snapshots(spark, data_dir, as_of), as_of), p.t.loans, p.applications)
+    part = F.when(F.pmod(F.col("loan_id"), F.lit(10)) < 7, "train").otherwise("test")
+    rows = p.materialize(rows.withColumn("part", part))
+    # Most accounts were never late, so a feature may hold one value in nearly all rows.
+    model = CardEstimator(labelCol="target", numericCols=ew.BEHAVIOUR + ew.TERMS + ew.APPLICATION, categoricalCols=ew.LEVELS,
+                          specialValues={k: [float(v) for v in vs] for k, vs in SPECIAL_VALUES.items()},
+                          maxBins=8, maxTop=0.995, maxMissing=0.99).fit(rows.filter("part = 'train' and target is not null"))
+    root = default_path(spark, "behaviour_card", out_dir, data_dir)
+    store_card(model.card, spark, os.path.join(root, "card"))
+    spark.createDataFrame(model.log or [], LOG_SCHEMA).coalesce(1).write.mode("overwrite").parquet(os.path.join(root, "decisions"))
+    scored = rows.select("loan_id", "snapshot_date", "part", "target", model.card.score_expr().alias("score"))
+    return scored.withColumn("pd", model.card.pd_expr(F.col("score")))
+
+
 def score_overdue_accounts(spark: SparkSession, data_dir: str, as_of: str = AS_OF, card_dir: str | None = None,
                            out_dir: str | None = None, months: tuple[str, str] | None = None) -> DataFrame:
     """Month-end job: score all accounts with 1-90 DPD by a saved card and rank each bucket's queue.
