@@ -43,10 +43,8 @@ from riskloom.sources.tables import read_table
 # amount always kept.
 AUTO_OVERRIDES = dict(manualCuts={"bureau_score": [550.0, 600.0, 650.0, 700.0]}, forceDrop=["channel"],
                       forceKeep=["amount"])
-# The one-call card merges fine bins by ChiMerge into at most six bins of at
-# least 5% each, which keeps noise in small bins out of the WOE; on held-out
-# rows it beat ten quantile bins, five quantile bins and monotone pooling.
-AUTO_BINNING = dict(binning="chimerge", maxBins=6)
+# Binnings among which the one-call card chooses by its AUC on folds of the train part.
+AUTO_BINNINGS = [dict(binning="chimerge", maxBins=6), dict(binning="quantile", maxBins=5), dict(binning="quantile", maxBins=10)]
 CARD_ROW_COLUMNS = ["feature", "bin_id", "lo", "hi", "levels", "woe", "points"]
 PARTS = ("train", "test", "oot")
 
@@ -131,11 +129,38 @@ def _grade(score):
 
 # -- fitting in one call ---------------------------------------------------------
 
+def _fold_rows(p: Portfolio, k: int) -> DataFrame:
+    """The labelled train part in ``k`` folds; all applications of a customer share a fold."""
+    return (p.labelled.filter(F.col("part") == "train")
+            .withColumn("fold", F.pmod(F.col("customer_id"), F.lit(k)).cast("int"))
+            .withColumn("label", F.col("bad").cast("double")))
+
+
+def _fit_by_folds(rows: DataFrame, est: CardEstimator, grid: list, k: int, parallelism: int):
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="pd", labelCol="label", metricName="areaUnderROC", numBins=0)
+    return CrossValidator(estimator=est, estimatorParamMaps=grid, evaluator=evaluator, numFolds=k,
+                          foldCol="fold", parallelism=parallelism).fit(rows)
+
+
 def auto_fit_card(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit the application card on the train part with manual overrides; save it and its decision log."""
+    """Fit the application card on the train part with manual overrides; save it and its decision log.
+
+    The binning is the one with the best mean AUC over customer folds of the train part; the
+    first of :data:`AUTO_BINNINGS` wins ties, and is taken where a fold lacks goods or bads.
+    """
     p = Portfolio(spark, data_dir)
-    train = p.labelled.filter(F.col("part") == "train")
-    model = application_estimator(**AUTO_OVERRIDES, **AUTO_BINNING).fit(train)
+    est = application_estimator(**AUTO_OVERRIDES)
+    grid = [{est.getParam(name): value for name, value in binning.items()} for binning in AUTO_BINNINGS]
+    k = 3
+    rows = _fold_rows(p, k)
+    if rows.select("fold", "bad").distinct().count() == 2 * k:
+        fitted = _fit_by_folds(rows, est, grid, k, k)
+        model, scores = fitted.bestModel, fitted.avgMetrics
+    else:
+        model, scores = est.fit(rows, grid[0]), []
+    for binning, auc in zip(AUTO_BINNINGS, scores):
+        reason = f"{binning['binning']} bins, at most {binning['maxBins']}: mean AUC over folds"
+        model.log.append(dict(step="choice", feature=None, decision="compared", reason=reason, value=float(auc)))
     root = sinks.default_path(spark, "auto_card", out_dir, data_dir)
     store_card(model.card, spark, os.path.join(root, "card"))
     _write_log(spark, model.log, os.path.join(root, "decisions"))
@@ -189,18 +214,10 @@ def cross_validate(spark: SparkSession, data_dir: str, parallelism: int = 5) ->
     The whole card (bins, WOE, selection, coefficients) is refitted on the
     other folds in each fold, by ``CrossValidator`` over the estimator.
     """
-    p = Portfolio(spark, data_dir)
-    rows = (p.labelled.filter(F.col("part") == "train")
-            .withColumn("fold", F.pmod(F.col("customer_id"), F.lit(5)).cast("int"))
-            .withColumn("label", F.col("bad").cast("double")))
     est = application_estimator()
     grid = ParamGridBuilder().addGrid(est.maxBins, [4, 6, 8]).build()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="pd", labelCol="label",
-                                              metricName="areaUnderROC", numBins=0)
-    cv = CrossValidator(estimator=est, estimatorParamMaps=grid, evaluator=evaluator, numFolds=5,
-                        foldCol="fold", parallelism=parallelism)
-    fitted = cv.fit(rows)
     k = 5
+    fitted = _fit_by_folds(_fold_rows(Portfolio(spark, data_dir), k), est, grid, k, parallelism)
     out = []
     for pm, avg, std in zip(grid, fitted.avgMetrics, fitted.stdMetrics):
         params = ",".join(f"{param.name}={value}" for param, value in sorted(pm.items(), key=lambda t: t[0].name))

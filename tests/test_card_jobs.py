@@ -24,3 +24,26 @@ def test_shifts_of_the_features_add_up_to_that_of_the_score(spark, tiny):
     assert len(months) > 12
     for m in months:
         assert m["score"] == pytest.approx(m["features"], abs=1e-6)
+
+
+def test_binning_of_the_automatic_card_is_chosen_on_the_train_part(spark, data_root, tmp_path, monkeypatch):
+    good, useless = dict(binning="chimerge", maxBins=6), dict(binning="quantile", maxBins=5, forceDrop=["bureau_score", "channel", *cards.MODEL_NUMERIC])
+    monkeypatch.setattr(cards, "AUTO_BINNINGS", [useless, good])
+    monkeypatch.setattr(cards, "AUTO_OVERRIDES", {"forceDrop": ["channel"]})
+    rows = cards.auto_fit_card(spark, f"{data_root}/sf0.1", str(tmp_path)).collect()
+    scores = [r["value"] for r in spark.read.parquet(f"{tmp_path}/decisions").filter("step = 'choice'").collect()]
+    assert len(scores) == 2 and max(scores) != min(scores)
+    assert ("bureau_score" in {r["feature"] for r in rows}) == (max(scores) == scores[1])
+
+
+def test_automatic_card_of_few_rows_takes_the_first_binning(spark, tiny, tmp_path):
+    rows = {r["feature"] for r in cards.auto_fit_card(spark, tiny, str(tmp_path)).collect()}
+    log = spark.read.parquet(f"{tmp_path}/decisions")
+    assert {"amount", "_base"} <= rows and "channel" not in rows
+    assert log.filter("step = 'choice'").count() == 0 and log.filter("decision = 'chimerge'").count() > 0
+
+
+def test_cross_validation_reports_each_number_of_bins(spark, data_root):
+    rows = cards.cross_validate(spark, f"{data_root}/sf0.01").collect()
+    assert {r["params"] for r in rows} == {"maxBins=4", "maxBins=6", "maxBins=8"}
+    assert all(0 < r["mean_auc"] < 1 and r["std_auc"] >= 0 and r["n_folds"] == 5 for r in rows)
