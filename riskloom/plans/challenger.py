@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from riskloom.operators import challenger as ch
 from riskloom.operators import history as hx
 from riskloom.operators import metrics as mt
 from riskloom.operators.backtest import in_parallel
+from riskloom.operators.explain import explain_rows
 from riskloom.operators.prepare import CATEGORICAL_FEATURES
 from riskloom.plans.cards import application_estimator
 from riskloom.plans.common import Portfolio
@@ -61,6 +63,18 @@ def fit_challenger(spark: SparkSession, data_dir: str, kind: str = "gbt", seed:
                                         ch.predict_pd(model, held).alias("pd"))
 
 
+def explain_challenger(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Effect of each feature on the PD of every test and out-of-time application, against the labelled train part.
+
+    ``model_dir`` holds boosted trees that :func:`fit_challenger` saved; without one the same
+    model is fitted again.
+    """
+    p = Portfolio(spark, data_dir)
+    rows = challenger_rows(p)
+    model = PipelineModel.load(model_dir) if model_dir else _fit(p, rows, "gbt")
+    return explain_rows(model, rows.filter(F.col("part").isin(*EVAL_PARTS)), rows.filter((F.col("part") == "train") & F.col("bad").isNotNull()))
+
+
 def challenger_comparison(spark: SparkSession, data_dir: str, kind: str = "gbt", approval: float = 0.7,
                           out_dir: str | None = None) -> DataFrame:
     """Card against challenger on test and out-of-time rows: AUC, KS, Brier and the approval swap.
