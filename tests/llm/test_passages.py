@@ -49,6 +49,14 @@ def test_benchmark_text_matches_brute_force(spark, monkeypatch, block):
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(expected(docs, items), key=repr)
 
 
+def test_capitals_belong_to_the_words_of_benchmark_and_documents(spark):
+    docs = [(1, "A plain Answer"), (2, "so a PLAIN answer, I say"), (3, "nswer plain")]
+    items = [(1, "a Plain answer"), (2, "I")]
+    got = dc.find_benchmark_text(spark.createDataFrame(docs, "doc_id long, text string"),
+                                 spark.createDataFrame(items, "item_id long, text string"), Scratch(spark, "t"))
+    assert sorted(tuple(r)[:4] for r in got.collect()) == [(1, 3, 3, 1), (2, 6, 4, 2), (3, 2, 0, 0)]
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     got = dc.find_benchmark_text(docs, spark.createDataFrame([], "item_id long, text string"), Scratch(spark, "t")).collect()
