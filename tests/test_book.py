@@ -117,6 +117,19 @@ def test_overdue_accounts_are_scored_by_the_saved_card(spark, tiny, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/scores").count() == len(every)
 
 
+def test_card_scores_outlive_a_later_run(spark, tmp_path, monkeypatch):
+    n, late = F.col("id"), (F.xxhash64("id") % 5 > 0).cast("int")
+    rows = spark.range(3000).select(
+        (n % 500).alias("loan_id"), F.date_add(F.lit("2024-01-31").cast("date"), (n / 500).cast("int")).alias("snapshot_date"),
+        *[(n * k % 17 + 9 * late).cast("double").alias(f) for k, f in enumerate(collections.SAMPLE_FEATURES, 2)],
+        F.when(n % 7 == 0, 1 - late).otherwise(late).alias("target"), F.when(n % 10 < 7, "train").otherwise("test").alias("part"))
+    monkeypatch.setattr(collections, "collections_sample_frame", lambda p: rows)
+    spark.range(1).write.parquet(f"{tmp_path}/tables/applications.parquet")
+    first, second = [collections.fit_collection_card(spark, f"{tmp_path}/tables", out_dir=f"{tmp_path}/card") for _ in range(2)]
+    assert sorted(first.collect()) == sorted(second.collect()) and first.count() == 900
+    assert spark.read.parquet(f"{tmp_path}/card/sample").count() == 3000
+
+
 def test_yearly_rate():
     rate = lambda lent, *flows: book.yearly_rate(lent, np.array([float(d) for d, _ in flows]), np.array([float(c) for _, c in flows]))
     assert rate(100, (365, 110)) == pytest.approx(0.1) and rate(100, (730, 25)) == pytest.approx(-0.5)
