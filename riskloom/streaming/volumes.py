@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.clean import level
+from riskloom.session import checkpoint_root
 from riskloom.sources.sinks import append_new, upsert
 from riskloom.streaming.ledger import read_stream
 
@@ -36,6 +37,7 @@ def _late(days: int):
 def start_volume_streams(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                          lateness_days: int = 15, max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Start the on-time volume stream and the late-arrival stream (``availableNow`` triggers)."""
+    checkpoint_root(spark)
     apps = read_stream(spark, "applications", source_dir, max_files_per_trigger)
     # Watermarks need a zoned timestamp; the session time zone maps the local wall clock one to one.
     on_time = (apps.filter(~_late(lateness_days))
@@ -51,14 +53,15 @@ def start_volume_streams(spark: SparkSession, source_dir: str, out_dir: str, che
         start = F.col("w.start").cast("timestamp_ntz")
         rows = batch.select(F.to_date(start).alias("day"), "channel", "n", "declines", "approvals",
                             F.trunc(start, "month").alias("month"))
-        upsert(rows, os.path.join(out_dir, "volumes"), ["day", "channel"], "month")
+        # Computed once: every further read of the batch would update the state again.
+        upsert(rows.checkpoint(eager=True), os.path.join(out_dir, "volumes"), ["day", "channel"], "month")
 
     late = apps.filter(_late(lateness_days)).select(
         "app_id", F.to_date("submitted_at").alias("day"), _channel().alias("channel"),
         F.trunc("submitted_at", "month").alias("month"))
 
     def late_rows(batch: DataFrame, _id) -> None:
-        append_new(batch, os.path.join(out_dir, "late"), ["app_id"], "month")
+        append_new(batch.checkpoint(eager=True), os.path.join(out_dir, "late"), ["app_id"], "month")
 
     q1 = (on_time.writeStream.outputMode("update").foreachBatch(volumes)
           .option("checkpointLocation", os.path.join(checkpoint_dir, "volumes")).trigger(availableNow=True).start())

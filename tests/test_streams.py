@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from riskloom.sources.tables import SCHEMAS
-from riskloom.streaming import positions
+from riskloom.streaming import positions, volumes
 
 
 def deliver(spark, table, folder, rows):
@@ -42,3 +42,13 @@ def test_each_delivery_updates_the_positions_once(spark, tmp_path):
     assert sorted(map(tuple, got)) == [(1, 300, 21, 1, at(day(4, 1))), (2, 0, 81, 3, at(day(1, 9))), (3, 0, 0, 0, None)]
     changes = spark.read.parquet(f"{out}/bucket_changes").select("loan_id", "seq", "from_bucket", "to_bucket").collect()
     assert sorted(map(tuple, changes)) == [(1, 1, None, 2), (1, 2, 2, 1), (2, 1, None, 0), (2, 2, 0, 3)]
+
+
+def test_each_delivery_is_counted_in_one_pass(spark, tmp_path):
+    at = lambda n: dt.datetime(2024, 1, n, 12)
+    app = lambda key, sent, came, decision: dict(app_id=key, channel="web", decision=decision, submitted_at=at(sent), received_at=at(came))
+    source, out = f"{tmp_path}/applications", f"{tmp_path}/out"
+    deliver(spark, "applications", source, [app(1, 1, 2, "approve"), app(1, 1, 2, "approve"), app(2, 1, 3, "decline"), app(3, 1, 30, "decline")])
+    # Two streams read the delivery: one for the volumes, one for late rows.
+    assert rows_read(volumes.start_volume_streams(spark, source, out, f"{tmp_path}/state")) == 8
+    assert [tuple(r) for r in volumes.daily_volumes(spark, out).collect()] == [(dt.date(2024, 1, 1), "web", 2, 1, 0.5, 1)]
