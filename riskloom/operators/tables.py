@@ -40,6 +40,8 @@ def changed_rows(rows: DataFrame, path: str, partition_col: str) -> DataFrame:
         stored = spark.read.parquet(path)
     except AnalysisException:  # no table yet: every row is new
         return rows
+    checkpoint_root(spark)
+    rows = rows.checkpoint(eager=True)  # read for its partitions and again for the comparison
     values = [r[0] for r in rows.select(partition_col).distinct().collect()]
     same = stored.filter(F.col(partition_col).isin(values)).select(*rows.columns)
     # Null-safe comparison of every column: rows equal to the stored ones are dropped.
@@ -54,8 +56,17 @@ def _latest_snapshot(spark: SparkSession, path: str) -> dt.date | None:
         return None
 
 
+def first_arrivals(payments: DataFrame) -> DataFrame:
+    """One row per payment with the time it first arrived, for runs that each see what had arrived by their day."""
+    first = payments.groupBy("payment_id").agg(
+        F.min("received_at").alias("received_at"),
+        F.min_by(F.struct("loan_id", F.to_date("paid_at").alias("paid_date"), "amount_cents"), "received_at").alias("_first"))
+    return first.select("payment_id", "received_at", "_first.*")
+
+
 def snapshot_month_run(loans: DataFrame, installments: DataFrame, payments: DataFrame, month_end: dt.date,
-                       path: str, grace_days: int = 5, previous_month_end: dt.date | None = None) -> int:
+                       path: str, grace_days: int = 5, previous_month_end: dt.date | None = None,
+                       unique: bool = False) -> int:
     """One monthly run of the snapshot table; returns the number of rows written.
 
     Sees payments received up to ``month_end + grace_days``, or up to that day of
@@ -63,10 +74,11 @@ def snapshot_month_run(loans: DataFrame, installments: DataFrame, payments: Data
     later payments have restated. Writes the
     snapshots of ``month_end`` and restates months from the earliest paid
     day of payments that arrived since the previous run, for those loans.
+    ``unique`` says that ``payments`` come from :func:`first_arrivals`.
     """
     last_run = max(month_end, _latest_snapshot(loans.sparkSession, path) or month_end)
     cutoff = dt.datetime.combine(last_run + dt.timedelta(days=grace_days), dt.time.max)
-    ledger = distinct_payments(payments, received_by=cutoff)
+    ledger = payments.filter(F.col("received_at") <= F.lit(cutoff)) if unique else distinct_payments(payments, received_by=cutoff)
     opened = loans.filter(F.col("open_date") <= as_date(month_end))
     points = opened.select("loan_id", as_date(month_end).alias("s"),
                            (F.year(F.lit(month_end)) * 12 + F.month(F.lit(month_end))
@@ -141,4 +153,4 @@ def loan_status(loans: DataFrame, installments: DataFrame, payments: DataFrame,
                     "state", F.coalesce(F.col("_changed"), since).alias("last_change")))
 
 
-__all__ = ["SNAPSHOT_COLUMNS", "changed_rows", "loan_status", "month_ends", "snapshot_month_run"]
+__all__ = ["SNAPSHOT_COLUMNS", "changed_rows", "first_arrivals", "loan_status", "month_ends", "snapshot_month_run"]

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from riskloom.operators.tables import loan_status
+from riskloom.operators.tables import first_arrivals, loan_status, snapshot_month_run
 from riskloom.sources.sinks import append_new, upsert
 from test_ledger import _brute_position, _frames
 
@@ -50,6 +50,23 @@ def test_loan_status_equals_daily_merges(spark):
             (m["dpd"], m["bal"], m["state"], m["last_change"]), loan
 
 
+def test_monthly_runs_over_first_arrivals(spark, tmp_path):
+    at = lambda month, n: dt.datetime(2023, month, n, 12)
+    loans = spark.createDataFrame([(1, D(2023, 1, 5)), (2, D(2023, 1, 20))], "loan_id long, open_date date")
+    inst = spark.createDataFrame([(k, n, D(2023, n + 1, 5), 100) for k in (1, 2) for n in (1, 2)], "loan_id long, term int, due_date date, due_cents long")
+    # Payment 1 is delivered twice and payment 2 arrives after the run of its month.
+    pays = first_arrivals(spark.createDataFrame(
+        [(1, 1, at(2, 4), at(4, 20), 100), (1, 1, at(2, 4), at(2, 5), 100), (2, 2, at(2, 4), at(3, 20), 100)],
+        "payment_id long, loan_id long, paid_at timestamp_ntz, received_at timestamp_ntz, amount_cents long"))
+    assert pays.count() == 2
+    ends = [D(2023, 2, 28), D(2023, 3, 31)]
+    run = lambda k: snapshot_month_run(loans, inst, pays, ends[k], f"{tmp_path}/t", previous_month_end=ends[k - 1] if k else None, unique=True)
+    late = lambda: sorted(map(tuple, spark.read.parquet(f"{tmp_path}/t").select("snapshot_date", "loan_id", "dpd").collect()))
+    assert run(0) == 2 and late() == [(ends[0], 1, 0), (ends[0], 2, 23)]
+    assert run(1) == 3 and late() == [(ends[0], 1, 0), (ends[0], 2, 0), (ends[1], 1, 26), (ends[1], 2, 26)]
+    assert run(1) == 0
+
+
 def test_upsert_and_append_are_idempotent(spark, tmp_path):
     path = str(tmp_path / "t")
     a = spark.createDataFrame([(1, "x", 1), (2, "y", 1), (3, "z", 2)], "k long, v string, p int")
