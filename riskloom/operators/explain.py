@@ -89,16 +89,22 @@ class Effects:
     """Effects of groups of input columns; ``owner`` gives the group of each column."""
 
     def __init__(self, trees: Trees, owner: np.ndarray, references: np.ndarray, base: float, seed: int = 7):
-        self.trees, self.groups = trees, int(owner.max()) + 1
+        self.trees, self.all_groups = trees, int(owner.max()) + 1
         rnd = np.random.default_rng(seed)
-        forth = np.argsort(rnd.random((len(references), self.groups)), axis=1)
-        self.rank = np.concatenate((forth, self.groups - 1 - forth))  # pair, group -> step at which it is switched
+        forth = np.argsort(rnd.random((len(references), self.all_groups)), axis=1)
+        back = self.all_groups - 1 - forth
+        # Switching a group that no tree uses changes nothing, so only the others take a step.
+        self.used = np.union1d([0], owner[trees.feature[trees.feature >= 0]])
+        self.groups = len(self.used)
+        self.rank = np.argsort(np.argsort(np.concatenate((forth, back))[:, self.used], axis=1), axis=1)  # pair, group -> its step
         self.turns = np.tile(trees.turns(references), (2, 1, 1))
         # Steps at which each tree changes, in order; padding never does.
-        node = np.where(trees.feature >= 0, owner[np.maximum(trees.feature, 0)], -1)
+        node = np.where(trees.feature >= 0, np.searchsorted(self.used, owner[np.maximum(trees.feature, 0)]), -1)
         self.step = np.where(node >= 0, self.rank[:, np.maximum(node, 0)], self.groups)
         self.changes = np.sort(self.step, axis=2)
-        self.cells = (np.arange(len(self.rank))[:, None, None] * (self.groups + 1) + self.changes).transpose(1, 0, 2).ravel()
+        pairs = np.arange(len(self.rank))
+        self.cells = (pairs[:, None, None] * (self.groups + 1) + self.changes).transpose(1, 0, 2).ravel()
+        self.credits = pairs[:, None] * self.groups + self.rank  # pair, group -> place of its step
         self.start = sum(trees.values(tree, self.turns[:, tree]) for tree in range(len(trees.leaves)))
         p = _probability(self.start)
         spread = p.var()
@@ -125,9 +131,11 @@ class Effects:
             parts.append(known[key])
         size = (len(self.rank), self.groups + 1)
         steps = np.bincount(self.cells, np.concatenate(parts), size[0] * size[1]).reshape(size)[:, :-1]
-        margin = self.start[:, None] + np.cumsum(steps, axis=1)
-        credit = np.diff(_probability(np.column_stack((self.start, margin))), axis=1)
-        return self.weights @ np.take_along_axis(credit, self.rank, axis=1)
+        margin = np.column_stack((self.start, steps)).cumsum(axis=1)
+        credit = np.diff(_probability(margin), axis=1)
+        effects = np.zeros(self.all_groups)
+        effects[self.used] = self.weights @ credit.ravel()[self.credits]
+        return effects
 
 
 def explain_rows(model: PipelineModel, rows: DataFrame, references: DataFrame, id_col: str = "app_id", sample: int = 256) -> DataFrame:
@@ -150,14 +158,17 @@ def explain_rows(model: PipelineModel, rows: DataFrame, references: DataFrame, i
         for batch in batches:
             if not len(batch):
                 continue
-            for key, turns in zip(batch[id_col], effects.trees.turns(np.stack(batch["x"].to_list()))):
-                effect = effects.of(turns, known)
-                rank = np.empty(len(names), np.int64)
-                rank[np.argsort(-effect, kind="stable")] = np.arange(1, len(names) + 1)
-                yield pd.DataFrame({id_col: key, "feature": features, "effect": [*effect, base], "rank": pd.array([*rank, None], "Int32")})
+            found = np.array([effects.of(turns, known) for turns in effects.trees.turns(np.stack(batch["x"].to_list()))])
+            rank = np.argsort(np.argsort(-found, axis=1, kind="stable"), axis=1) + 1
+            none = np.zeros((len(batch), 1), np.int64)
+            no_rank = np.tile(np.array(features) == BASE, len(batch))
+            yield pd.DataFrame({
+                id_col: batch[id_col].repeat(len(features)).array, "feature": features * len(batch),
+                "effect": np.hstack((found, none + base)).ravel(),
+                "rank": pd.arrays.IntegerArray(np.hstack((rank, none)).ravel().astype("int32"), no_rank)})
 
     kind = rows.schema[id_col].dataType.simpleString()
-    # A row takes about a millisecond, so even a small table is spread over all tasks.
+    # Rows take long to explain, so even a small table is spread over all tasks.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     vectors = model.transform(rows).select(id_col, vector_to_array("features").alias("x")).repartition(tasks, id_col)
     return vectors.mapInPandas(explain, f"{id_col} {kind}, feature string, effect double, rank int")

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from riskloom.operators import challenger as ch
-from riskloom.operators.explain import explain_rows
+from riskloom.operators.explain import Effects, Trees, explain_rows
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +58,12 @@ def test_effects_match_all_orders_and_references(spark, fitted):
 def test_no_rows_have_no_effects(fitted):
     df, model = fitted
     assert explain_rows(model, df.limit(0), df).count() == 0
+
+
+def test_features_that_no_tree_uses_take_no_step():
+    stump = Trees(np.array([[3]]), np.array([[0.5]]), {}, np.array([[-1.0, 1.0]]))
+    references, rows = np.zeros((4, 50)), np.ones((1, 50))
+    effects = Effects(stump, np.arange(50), references, base=1 / (1 + np.exp(2)))
+    found = effects.of(stump.turns(rows)[0], {})
+    assert effects.groups == 2  # the first feature is always there
+    assert found[3] == pytest.approx(1 / (1 + np.exp(-2)) - 1 / (1 + np.exp(2))) and np.count_nonzero(found) == 1
