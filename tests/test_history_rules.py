@@ -62,6 +62,28 @@ def test_window_maxima(spark, filed):
     assert {tuple(r) for r in history.window_max(apps, events, F.col("v"), (7, 60), "top").collect()} == expected
 
 
+def test_distinct_values_in_a_window(filed):
+    rows, apps = filed
+    events = apps.select("customer_id", F.col("submitted_at").alias("known_at"), "product_code")
+    expected = {(r[0], *[len({o[2] for o in rows if o[1] == r[1] and o[2] and r[3] - n * DAY <= o[3] < r[3]}) for n in (7, 60)]) for r in rows}
+    assert {tuple(r) for r in history.window_distinct(apps, events, "product_code", (7, 60), "products").collect()} == expected
+
+
+def test_a_busy_day_changes_the_distinct_values_once(spark):
+    start = dt.datetime(2023, 5, 1)
+    events = spark.createDataFrame([(1, start + dt.timedelta(minutes=m), "A") for m in range(1000)], "customer_id long, known_at timestamp_ntz, lender string")
+    changes = {tuple(r) for r in history.distinct_changes(events, "lender", (30,), "n").collect()}
+    assert changes == {(1, start, 1), (1, start + dt.timedelta(minutes=999) + 30 * DAY, -1)}
+
+
+def test_amounts_add_up_exactly(spark, filed):
+    rows, apps = filed
+    events = apps.select("customer_id", F.col("submitted_at").alias("known_at"), F.lit(-0.1).alias("v"))
+    found = history.window_sums(apps, events, history.exact_parts("v", F.col("v")), (60,)).select("app_id", history.exact_total("v", 60).cast("double"))
+    expected = {(r[0], -sum(o[1] == r[1] and r[3] - 60 * DAY <= o[3] < r[3] for o in rows) / 10) for r in rows}
+    assert {tuple(r) for r in found.collect()} == expected
+
+
 def test_rerunning_an_earlier_month_changes_nothing(spark, tmp_path):
     loans, installments, payments = _frames(spark)
     late = spark.createDataFrame([(9, 3, dt.datetime(2023, 3, 5), dt.datetime(2023, 4, 20), 30, "posted")], payments.schema)
