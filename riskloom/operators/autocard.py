@@ -6,8 +6,8 @@ lists, and logs every decision. Because it is an ``Estimator`` the whole
 flow (including binning and WOE) is refitted inside each fold of
 ``pyspark.ml.tuning.CrossValidator``, so no fold ever sees its own labels.
 
-Every step reads the training rows in aggregate only: one quantile job for
-all numeric features, one grouped count for all bin statistics, one
+Every step reads the training rows in aggregate only: one count of the distinct
+values of all features, which gives bins and screening, one grouped count for all bin statistics, one
 aggregate for the correlation matrix and one pass per Newton iteration for
 the logistic fit. What reaches the driver is bounded by the number of
 features and bins, never by the number of rows.
@@ -119,6 +119,7 @@ class CardEstimator(Estimator, _CardParams):
 
         rows = (df.filter(F.col(y).isNotNull()).select(*features, y, *([weight] if weight else []))
                 .persist(StorageLevel.MEMORY_AND_DISK))
+        counts = bn.value_counts(rows, features, specials, categorical).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             auto = [f for f in numeric if f not in manual]
             auto_specials = {f: specials.get(f, []) for f in auto}
@@ -126,7 +127,7 @@ class CardEstimator(Estimator, _CardParams):
             if not auto:
                 bins = {}
             elif method == "quantile":
-                bins = bn.bin_quantile(rows, auto, g("maxBins"), auto_specials)
+                bins = bn.bin_quantile(rows, auto, g("maxBins"), auto_specials, counts=counts)
             else:
                 bins, _ = bn.supervised_bins(rows, auto, y, method, auto_specials, max_bins=g("maxBins"))
             for f in numeric:
@@ -138,15 +139,16 @@ class CardEstimator(Estimator, _CardParams):
                     log.append(dict(step="binning", feature=f, decision=method,
                                     reason=f"{method} bins, at most {g('maxBins')}", value=float(len(bins[f].cuts) + 1)))
             if categorical:
-                bins.update(bn.level_bins(rows, categorical))
+                bins.update(bn.level_bins(rows, categorical, counts))
                 for f in categorical:
                     log.append(dict(step="binning", feature=f, decision="levels", reason="one bin per level",
                                     value=float(len(bins[f].levels))))
 
             stats = enc.bin_stats(rows, bins, y, weight=weight)
+            stats = df.sparkSession.createDataFrame(stats.collect(), stats.schema)  # a row per bin, read three times
             woe = enc.woe_map(stats)
             iv = {r["feature"]: float(r["iv"]) for r in sel.information_value(stats).collect()}
-            prof = sel.missing_and_top(rows, features, numeric)
+            prof = sel.missing_and_top_of(counts, F.col("state") == bn.MISSING)
             screen = {r["feature"]: r for r in sel.screen_features(
                 prof, sel.information_value(stats), g("maxMissing"), g("maxTop"), g("minIv")).collect()}
             kept = []
@@ -206,6 +208,7 @@ class CardEstimator(Estimator, _CardParams):
             for f, c in fit.coefficients().items():
                 log.append(dict(step="fit", feature=f, decision="keep", reason=None, value=float(c)))
         finally:
+            counts.unpersist()
             rows.unpersist()
 
         card = PointsCard({f: bins[f] for f in model}, {f: woe.get(f, {}) for f in model}, fit.coefficients(),

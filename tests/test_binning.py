@@ -75,3 +75,13 @@ def test_monotonic_bins_are_monotone(spark):
     up = all(a <= b for a, b in zip(rates, rates[1:]))
     down = all(a >= b for a, b in zip(rates, rates[1:]))
     assert (up and extra["x"] == "up") or (down and extra["x"] == "down")
+
+
+def test_counted_values_give_the_bins_of_the_rows(spark):
+    values = [None, float("nan"), -1.0, *[float(i * i % 37) for i in range(500)]]
+    df = spark.createDataFrame([(v, "xyz"[i % 3] if i % 7 else None) for i, v in enumerate(values)], "v double, level string")
+    counts = bn.value_counts(df, ["v", "level"], {"v": [-1.0]}, ["level"])
+    assert counts.filter("feature = 'v'").count() < 40
+    empty = df.limit(0)
+    assert bn.bin_quantile(empty, ["v"], 7, {"v": [-1.0]}, counts=counts) == bn.bin_quantile(df, ["v"], 7, {"v": [-1.0]})
+    assert bn.level_bins(empty, ["level"], counts) == bn.level_bins(df, ["level"])
