@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -30,6 +31,28 @@ def test_quality_on_held_out_labels(spark, folder):
     assert (rows.predicted == rows.quality).mean() > 0.97
 
 
+def test_word_vectors_need_little_memory_beyond_the_texts():
+    def peak(words):
+        texts = [(np.arange(1000) * i % 50_021).astype(np.uint16) for i in range(words // 1000)]
+        tracemalloc.start()
+        quality.word_vectors(texts)
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    assert peak(2_000_000) - peak(500_000) < 8 * 1_500_000
+
+
+def test_neighbours_count_across_blocks_but_not_across_texts(monkeypatch):
+    texts = [np.array(t, np.uint16) for t in ([1, 2, 3, 1, 4], [5], [], [6, 2])]
+    whole = quality.word_vectors(texts)
+    monkeypatch.setattr(quality, "BLOCK", 2)
+    assert (quality.word_vectors(texts) == whole).all()
+    alone = quality.word_vectors([])
+    changed = np.flatnonzero((whole != alone).any(axis=1))
+    assert changed.tolist() == [1, 2, 3, 4, 6]
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1)], [(1, 0), (2, 1), (None, 1), (3, None), (99, 1)]])
 def test_odd_texts_and_few_labels_give_scores(spark, labels):
     docs = spark.createDataFrame([(1, None, 7), (2, "", 7), (3, "\n\n", 7), (3, "a " * 70_000, 7), (4, "é!", 7)], "doc_id long, text string, score int")
