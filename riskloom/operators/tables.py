@@ -13,8 +13,8 @@ The loan master holds each loan's paid amount, outstanding balance, DPD,
 state and the last day any of state, DPD bucket or balance changed. Those
 values only change on payment days, on the days an unpaid installment
 crosses a bucket boundary (due date plus 1, 31, 61 and 91 days) and on the
-last due date, so the last change is found by comparing positions on those
-candidate days with the day before, which equals merging every single day.
+last due date, so the last change is found by comparing the position on each of
+those candidate days with the one before it, which equals merging every single day.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.delinquency import SNAPSHOT_COLUMNS
@@ -124,30 +124,28 @@ def loan_status(loans: DataFrame, installments: DataFrame, payments: DataFrame,
     ledger = distinct_payments(payments, as_of=day)
     opened = loans.filter(F.col("open_date") <= d).select("loan_id", "customer_id", "open_date")
     since = F.greatest(F.col("open_date"), start)
-    due = installments.join(opened.select("loan_id", "open_date"), "loan_id")
+    last_due = installments.groupBy("loan_id").agg(F.max("due_date").alias("_last_due"))
     cand = (ledger.select("loan_id", F.col("paid_date").alias("c"))
-            .unionByName(due.select("loan_id", F.explode(F.array(
-                *[F.date_add("due_date", k) for k in BUCKET_EDGES], F.col("due_date"))).alias("c")))
+            .unionByName(installments.select("loan_id", F.explode(F.array(*[F.date_add("due_date", k) for k in BUCKET_EDGES])).alias("c")))
+            .unionByName(last_due.select("loan_id", F.col("_last_due").alias("c")))
             .distinct()
             .join(opened, "loan_id")
             .filter((F.col("c") > since) & (F.col("c") <= d)))
-    points = (cand.select("loan_id", F.col("c").alias("s"), F.col("c").alias("c"))
-              .unionByName(cand.select("loan_id", F.date_sub("c", 1).alias("s"), F.col("c").alias("c")))
-              .unionByName(opened.select("loan_id", d.alias("s"), d.alias("c"))).distinct())
-    last_due = installments.groupBy("loan_id").agg(F.max("due_date").alias("_last_due"))
+    points = (cand.select("loan_id", F.col("c").alias("s"))
+              .unionByName(opened.filter(since < d).select("loan_id", since.alias("s")))
+              .unionByName(opened.select("loan_id", d.alias("s"))).distinct())
     pos = loan_positions(points, installments, ledger, day_col="s").join(last_due, "loan_id", "left")
     state = (F.when((F.col("balance_cents") == 0) & (F.coalesce(F.col("_last_due"), F.col("s")) <= F.col("s")),
                     "closed")
              .when(F.col("dpd") > 0, "overdue").otherwise("current"))
-    tagged = pos.select("loan_id", "s", "c", "paid_cents", "balance_cents", "dpd",
-                        state.alias("state"), dpd_bucket("dpd").alias("_b"))
-    sig = F.struct("state", "_b", "balance_cents")
-    at = tagged.filter(F.col("s") == F.col("c")).select("loan_id", "c", sig.alias("_now"))
-    before = tagged.filter(F.col("s") < F.col("c")).select("loan_id", "c", sig.alias("_before"))
-    changes = (at.join(before, ["loan_id", "c"]).filter(F.col("_now") != F.col("_before"))
-               .groupBy("loan_id").agg(F.max("c").alias("_changed")))
-    today = tagged.filter(F.col("s") == d).select("loan_id", "paid_cents", "balance_cents", "dpd", "state")
-    return (opened.join(today, "loan_id").join(changes, "loan_id", "left")
+    now = F.struct(state.alias("state"), dpd_bucket("dpd").alias("_b"), "balance_cents")
+    by_day = Window.partitionBy("loan_id").orderBy("s")
+    compared = pos.select("loan_id", "s", "paid_cents", "dpd", now.alias("_now")).withColumn("_before", F.lag("_now").over(by_day))
+    latest = compared.groupBy("loan_id").agg(
+        F.max(F.when(F.col("_now") != F.col("_before"), F.col("s"))).alias("_changed"),
+        F.max(F.when(F.col("s") == d, F.struct("paid_cents", "dpd", "_now"))).alias("_today"))
+    today = latest.select("loan_id", "_changed", "_today.paid_cents", "_today.dpd", "_today._now.state", "_today._now.balance_cents")
+    return (opened.join(today, "loan_id")
             .select("loan_id", "customer_id", F.col("paid_cents").cast("long").alias("paid_cents"),
                     F.col("balance_cents").cast("long").alias("outstanding_cents"), F.col("dpd").cast("int"),
                     "state", F.coalesce(F.col("_changed"), since).alias("last_change")))

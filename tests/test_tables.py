@@ -50,6 +50,13 @@ def test_loan_status_equals_daily_merges(spark):
             (m["dpd"], m["bal"], m["state"], m["last_change"]), loan
 
 
+def test_loan_status_settles_the_loans_once(spark):
+    loans, inst, pays = _frames(spark)
+    status = loan_status(loans.withColumn("customer_id", F.col("loan_id")), inst, pays, "2023-08-31")
+    plan = status._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("AS oldest_unpaid_due") == 1
+
+
 def test_monthly_runs_over_first_arrivals(spark, tmp_path):
     at = lambda month, n: dt.datetime(2023, month, n, 12)
     loans = spark.createDataFrame([(1, D(2023, 1, 5)), (2, D(2023, 1, 20))], "loan_id long, open_date date")
