@@ -15,6 +15,8 @@ features and bins, never by the number of rows.
 
 from __future__ import annotations
 
+from threading import Lock
+
 from pyspark import StorageLevel
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -90,6 +92,26 @@ def _grade(score):
     return grade_expr(score)
 
 
+#: Settings that decide which values a fit reads.
+READ_BY = {"labelCol", "weightCol", "numericCols", "categoricalCols", "specialValues", "forceDrop"}
+
+
+class _TrainingValues:
+    """Labelled rows and the counts of their distinct values, kept until the last of ``fits`` has read them."""
+
+    def __init__(self, rows: DataFrame, counts: DataFrame, fits: int = 1):
+        self.rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        self.counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+        self._fits, self._lock = fits, Lock()
+
+    def release(self) -> None:
+        with self._lock:
+            self._fits -= 1
+            if not self._fits:
+                self.counts.unpersist()
+                self.rows.unpersist()
+
+
 class CardEstimator(Estimator, _CardParams):
     """Bin, screen, encode, select, fit and scale a points card.
 
@@ -105,21 +127,40 @@ class CardEstimator(Estimator, _CardParams):
     def __init__(self, **kwargs):
         super().__init__()
         self._set(**kwargs)
+        self._values: _TrainingValues | None = None
+
+    def _features(self) -> tuple[list[str], list[str]]:
+        """Numeric and categorical features that are not dropped by force."""
+        drop = set(self.getOrDefault("forceDrop"))
+        return tuple([f for f in self.getOrDefault(cols) if f not in drop] for cols in ("numericCols", "categoricalCols"))
+
+    def _read(self, df: DataFrame, fits: int = 1) -> _TrainingValues:
+        g = self.getOrDefault
+        numeric, categorical = self._features()
+        weight = [g("weightCol")] if self.isSet("weightCol") else []
+        rows = df.filter(F.col(g("labelCol")).isNotNull()).select(*numeric, *categorical, g("labelCol"), *weight)
+        return _TrainingValues(rows, bn.value_counts(rows, numeric + categorical, dict(g("specialValues")), categorical), fits)
+
+    def fitMultiple(self, dataset: DataFrame, paramMaps):
+        """Fit with each of several settings; where all read the same values, these are counted once."""
+        if not paramMaps or any(param.name in READ_BY for settings in paramMaps for param in settings):
+            return super().fitMultiple(dataset, paramMaps)
+        that = self.copy()
+        that._values = self._read(dataset, len(paramMaps))
+        return super(CardEstimator, that).fitMultiple(dataset, paramMaps)
 
     def _fit(self, df: DataFrame) -> CardModel:
         g = self.getOrDefault
         y, weight = g("labelCol"), (g("weightCol") if self.isDefined("weightCol") and self.isSet("weightCol") else None)
         drop, keep, manual = set(g("forceDrop")), set(g("forceKeep")), dict(g("manualCuts"))
         specials = dict(g("specialValues"))
-        numeric = [f for f in g("numericCols") if f not in drop]
-        categorical = [f for f in g("categoricalCols") if f not in drop]
+        numeric, categorical = self._features()
         features = numeric + categorical
         log = [dict(step="override", feature=f, decision="drop", reason="forced drop", value=None)
                for f in g("numericCols") + g("categoricalCols") if f in drop]
 
-        rows = (df.filter(F.col(y).isNotNull()).select(*features, y, *([weight] if weight else []))
-                .persist(StorageLevel.MEMORY_AND_DISK))
-        counts = bn.value_counts(rows, features, specials, categorical).persist(StorageLevel.MEMORY_AND_DISK)
+        values = self._values or self._read(df)
+        rows, counts = values.rows, values.counts
         try:
             auto = [f for f in numeric if f not in manual]
             auto_specials = {f: specials.get(f, []) for f in auto}
@@ -208,8 +249,7 @@ class CardEstimator(Estimator, _CardParams):
             for f, c in fit.coefficients().items():
                 log.append(dict(step="fit", feature=f, decision="keep", reason=None, value=float(c)))
         finally:
-            counts.unpersist()
-            rows.unpersist()
+            values.release()
 
         card = PointsCard({f: bins[f] for f in model}, {f: woe.get(f, {}) for f in model}, fit.coefficients(),
                          fit.intercept, Scaling(g("base"), g("odds"), g("pdo")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.operators import autocard
 from riskloom.plans import cards, monitoring
 from riskloom.plans.common import Portfolio
 
@@ -47,3 +48,20 @@ def test_cross_validation_reports_each_number_of_bins(spark, data_root):
     rows = cards.cross_validate(spark, f"{data_root}/sf0.01").collect()
     assert {r["params"] for r in rows} == {"maxBins=4", "maxBins=6", "maxBins=8"}
     assert all(0 < r["mean_auc"] < 1 and r["std_auc"] >= 0 and r["n_folds"] == 5 for r in rows)
+
+
+def test_settings_that_read_the_same_values_count_them_once(spark, monkeypatch):
+    rows = spark.range(400).select((F.col("id") % 40).cast("double").alias("a"), (F.col("id") * 7 % 31).cast("double").alias("b"),
+                                   ((F.col("id") % 40 + F.col("id") * 11 % 29) > 40).cast("int").alias("bad"))
+    counted, count = [], autocard.bn.value_counts
+    monkeypatch.setattr(autocard.bn, "value_counts", lambda *args: counted.append(args) or count(*args))
+    est = autocard.CardEstimator(numericCols=["a", "b"])
+    settings = [{est.maxBins: n} for n in (3, 8)]
+    together = dict(est.fitMultiple(rows, settings))
+    assert len(counted) == 1
+    for i, setting in enumerate(settings):
+        alone = est.fit(rows, setting)
+        assert together[i].card.frame(spark).collect() == alone.card.frame(spark).collect() and together[i].log == alone.log
+    assert len(counted) == 3
+    dropped = dict(est.fitMultiple(rows, [{est.forceDrop: ["a"]}]))[0]
+    assert "a" not in dropped.card.bins
