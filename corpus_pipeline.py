@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import decontamination, near_copies, packing, quality, repeated_passages
+from riskloom.llm.lookup import split_by_ids
 from riskloom.llm.store import Scratch
 from riskloom.llm.tokens import Vocabulary
 
@@ -45,10 +46,13 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
     """
     scratch = Scratch(spark, "pipeline-near-copies")
     groups = near_copies.near_copy_components(docs, scratch)
-    kept = docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
+    copies = groups.where("doc_id <> component_id").select("doc_id")
     repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    doubtful, alone = split_by_ids(docs, copies.unionByName(repeated))
+    kept = doubtful.join(copies, "doc_id", "left_anti")
     once = kept.join(repeated, "doc_id", "left_anti")
-    return once.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(*docs.columns)
+    again = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return alone.unionByName(once.select(*docs.columns)).unionByName(again.select(*docs.columns))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
